@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.models.classifier import with_probability
+from tabscore.models.leaf_masks import LeafMasks
 from tabscore.operators.arrays import map_rows
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.tables import read_table
@@ -84,21 +85,21 @@ class Forest:
         nodes = self.nodes().drop_columns("is_leaf").append_column("is_leaf", is_leaf)
         return Forest(self.features, nodes.filter(kept))
 
-    def leaves(self, root: int, matrix: np.ndarray) -> np.ndarray:
-        """The leaf of one tree that each row of a feature matrix reaches."""
+    def walk(self, matrix: np.ndarray) -> np.ndarray:
+        """The probabilities for a feature matrix, by taking all its rows down each tree together."""
         cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        node = np.full(len(matrix), root)
-        for _ in range(self.depth):
-            values = cells.take(row_starts + self.column.take(node))
-            node = self.left.take(node) + (values > self.threshold.take(node))
-        return node
-
-    def probabilities(self, matrix: np.ndarray) -> np.ndarray:
-        votes = sum(self.value.take(self.leaves(root, matrix)) for root in self.roots)
+        votes = np.zeros(len(matrix))
+        for root in self.roots:
+            node = np.full(len(matrix), root)
+            for _ in range(self.depth):
+                values = cells.take(row_starts + self.column.take(node))
+                node = self.left.take(node) + (values > self.threshold.take(node))
+            votes += self.value.take(node)
         return votes / len(self.roots)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        return with_probability(rows, map_rows(self.probabilities, self.features, "double"))
+        compute = LeafMasks(self).probabilities if LeafMasks.suit(self) else self.walk
+        return with_probability(rows, map_rows(compute, self.features, "double"))
 
 
 def fetch_nodes(nodes: DataFrame) -> pa.Table:

@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.explain.contributions import (
-    add_linear_contributions,
-    contribution_rows,
-    mean_absolute_contributions,
-)
+from tabscore.explain.contributions import add_linear_contributions, mean_absolute_contributions
 from tabscore.explain.importance import impurity_importance, permutation_importance
 from tabscore.models.classifier import Classifier
 from tabscore.models.forest import TREES_TABLE
@@ -19,7 +15,7 @@ from tabscore.operators import metrics, roc
 from tabscore.operators.joins import attach
 from tabscore.session import concurrently
 from tabscore.sources.feature_store import load_features
-from tabscore.sources.inputs import Source, load_table
+from tabscore.sources.inputs import Source, load_rows, load_table
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import checkpoint, stage
@@ -90,7 +86,7 @@ def evaluate_model(
 
     Rows with a category value that the model has not seen are counted, not scored.
     """
-    folder, rows = OutputFolder(output), load_table(spark, surveys)
+    folder, rows = OutputFolder(output), load_rows(spark, surveys, spec)
     scored = Model.load(spark, model, stored_as).score(with_actual(rows, spec), unseen="null")
     counts, steps = write_reports(scored, folder)
     results = with_roc_auc(metrics.binary_metrics(counts), steps).select(
@@ -114,7 +110,7 @@ def audit_model(
     """
     folder, saved = OutputFolder(output), Model.load(spark, model, LogisticModel)
     names, weights = saved.features.names, saved.classifier
-    given = with_actual(load_table(spark, surveys), spec)
+    given = with_actual(load_rows(spark, surveys, spec), spec)
     rows = stage(saved.features.scorable_rows(given).select(*spec.keys, "actual", *names))
 
     def write_importances() -> None:
@@ -134,7 +130,7 @@ def audit_model(
         """stack(5, 'accuracy', accuracy, 'precision', weighted_precision, 'recall',
             weighted_recall, 'f1', weighted_f1, 'roc_auc', roc_auc) AS (name, value)""",
     )
-    means = mean_absolute_contributions(contribution_rows(explained, names, spec.keys), names)
+    means = mean_absolute_contributions(explained, names)
     means = means.selectExpr(
         "'contribution'", "feature", "if(n_explained > 0, mean_abs_contribution, NULL)"
     )

@@ -27,7 +27,7 @@ from tabscore.operators.preparation import fit_preparation
 from tabscore.operators.sampling import TEST_SHARE, stratified_folds, stratified_split
 from tabscore.plans.evaluation import quality, saved_forest_importance, with_actual
 from tabscore.session import concurrently
-from tabscore.sources.inputs import Source, load_table
+from tabscore.sources.inputs import Source, load_rows
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.tables import small_table
 from tabscore.spec import SEED, SURVEYS, TableSpec
@@ -88,7 +88,7 @@ def train_model(
 
     For a forest or a tree, ``feature_importance`` is written too.
     """
-    rows = hold_out(load_table(spark, surveys), spec, test_share, seed)
+    rows = hold_out(load_rows(spark, surveys, spec), spec, test_share, seed)
     folder = model_folder(output, learner.name)
     model = publish_model(spark, train(rows.where("split = 'train'"), spec, learner), folder)
     if isinstance(model.classifier, Forest):
@@ -107,7 +107,7 @@ def fit_weights(
 
     Without both classes the objective has no minimum; nothing is then saved or returned.
     """
-    features, examples = prepare_examples(spec.label.apply(load_table(spark, surveys)), spec)
+    features, examples = prepare_examples(spec.label.apply(load_rows(spark, surveys, spec)), spec)
     if not examples.has_both_classes:
         return small_table(spark, [], "term string, weight double, n_rows bigint, objective double")
     weights = learner.fit(examples)
@@ -158,7 +158,7 @@ def tune_model(
 
     Writes and returns the ``candidates``; the best one carries its accuracy on the test rows.
     """
-    rows = hold_out(load_table(spark, surveys), spec, test_share, seed)
+    rows = hold_out(load_rows(spark, surveys, spec), spec, test_share, seed)
     model, trials, examples = search_and_refit(rows.where("split = 'train'"), spec, tuning)
     model = publish_model(spark, model, model_folder(output, tuning.model_type))
     tested = model.score(with_actual(rows.where("split = 'test'"), spec))
@@ -180,7 +180,7 @@ def tune_on_all_rows(
 
     If a class has fewer rows than there are folds, the folds cannot be compared: no rows.
     """
-    labelled = spec.label.apply(load_table(spark, surveys))
+    labelled = spec.label.apply(load_rows(spark, surveys, spec))
     model, trials, examples = search_and_refit(labelled, spec, tuning)
     model.save(spark, model_folder(output, tuning.model_type))
     comparable = min(examples.n_positive, examples.n_rows - examples.n_positive) >= tuning.n_folds
@@ -204,7 +204,7 @@ def cross_validate(
 ) -> DataFrame:
     """Write and return every row's ``out_of_fold`` score; also ``fold_metrics`` and ``mean_metrics``."""
     folder, label = OutputFolder(output), spec.label.name
-    rows = stratified_folds(spec.label.apply(load_table(spark, surveys)), label, spec.keys, n_folds)
+    rows = stratified_folds(spec.label.apply(load_rows(spark, surveys, spec)), label, spec.keys, n_folds)
     scores = folder.parquet("out_of_fold", out_of_fold_scores(rows, spec, learner, n_folds))
     per_fold = quality(scores.withColumnRenamed(label, "actual"), ["fold"])
     per_fold = folder.json("fold_metrics", per_fold)
@@ -222,7 +222,7 @@ def compare_learners(
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the learners side by side on one split; write and return their test ``comparison``."""
-    rows = hold_out(load_table(spark, surveys), spec, test_share, seed)
+    rows = hold_out(load_rows(spark, surveys, spec), spec, test_share, seed)
     features, examples = prepare_examples(rows.where("split = 'train'"), spec)
     fitted = concurrently(spark, [partial(learner.fit, examples) for learner in learners])
     prepared = features.apply(rows.where("split = 'test'"), unseen="extra")

@@ -10,7 +10,7 @@ from tabscore.models.linear import LogisticModel
 from tabscore.models.model import Model
 from tabscore.plans.evaluation import N_TOP_FEATURES, saved_forest_importance, with_actual
 from tabscore.plans.explanation import explain_model, rows_to_explain
-from tabscore.queries.preparation import distinct_applications
+from tabscore.queries.given import all_surveys, distinct_applications
 from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import new_folder
 from tabscore.spec import APPLICATIONS, SURVEYS
@@ -21,7 +21,7 @@ def _applications(spark: SparkSession, tables: str, model: Model) -> DataFrame:
 
 
 def _surveys(spark: SparkSession, tables: str, model: Model) -> DataFrame:
-    return model.features.scorable_rows(with_actual(read_table(spark, tables, "surveys"), SURVEYS))
+    return model.features.scorable_rows(with_actual(all_surveys(spark, tables), SURVEYS))
 
 
 def explanation_job(spark: SparkSession, tables: str) -> DataFrame:

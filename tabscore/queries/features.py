@@ -11,6 +11,7 @@ from tabscore.operators.profiles import segment_shares
 from tabscore.operators.rollups import approximate_num_unique
 from tabscore.operators.synthesis import date_features, raw_numbers, synthesize
 from tabscore.plans import features, ledger
+from tabscore.queries.given import all_surveys, delivered_entries
 from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import new_folder
 from tabscore.spec import MEASURES, SURVEYS
@@ -58,18 +59,18 @@ def _pair_arrays(surveys: DataFrame, arrays: dict[str, str], element_type: str)
 def pair_arithmetic(spark: SparkSession, tables: str) -> DataFrame:
     """The sum, difference and product of every pair of measures."""
     arrays = {"sums": "add", "differences": "subtract", "products": "multiply"}
-    return _pair_arrays(read_table(spark, tables, "surveys"), arrays, "double")
+    return _pair_arrays(all_surveys(spark, tables), arrays, "double")
 
 
 def pair_comparisons(spark: SparkSession, tables: str) -> DataFrame:
     """Which measure is the greater, for every ordered pair of them."""
     arrays = {"is_greater": "greater_than", "is_less": "less_than"}
-    return _pair_arrays(read_table(spark, tables, "surveys"), arrays, "boolean")
+    return _pair_arrays(all_surveys(spark, tables), arrays, "boolean")
 
 
 def synthesize_features(spark: SparkSession, tables: str) -> DataFrame:
     """Each survey's fifty training features, built from the saved and reloaded list."""
-    surveys = read_table(spark, tables, "surveys")
+    surveys = all_surveys(spark, tables)
     fitted = features.fit_generated_features(surveys, SURVEYS)
     saved = features.publish_features(spark, fitted, new_folder(spark, "features"))
     return saved.apply(surveys).select("survey_id", saved.as_array().alias("features"))
@@ -84,13 +85,13 @@ def auto_features_job(spark: SparkSession, tables: str) -> DataFrame:
 def ledger_rollups(spark: SparkSession, tables: str) -> DataFrame:
     """Every business with the nine aggregates of its ledger entries."""
     businesses = read_table(spark, tables, "businesses").select("business_id")
-    return ledger.with_ledger_rollups(businesses, read_table(spark, tables, "ledger_entries"))
+    return ledger.with_ledger_rollups(businesses, delivered_entries(spark, tables))
 
 
 def stacked_rollups(spark: SparkSession, tables: str) -> DataFrame:
     """Every district with aggregates of its businesses' aggregates."""
     businesses = read_table(spark, tables, "businesses")
-    return ledger.district_rollups(businesses, read_table(spark, tables, "ledger_entries"))
+    return ledger.district_rollups(businesses, delivered_entries(spark, tables))
 
 
 def distinct_payers_approx(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,9 +8,8 @@ from tabscore.operators import sampling, uploads
 from tabscore.operators.cleaning import clean_values, drop_incomplete
 from tabscore.operators.ordering import number_rows
 from tabscore.plans import ingestion
-from tabscore.plans.validation import load_rules
-from tabscore.sources.inputs import load_renames
-from tabscore.sources.tables import read_table, table_path
+from tabscore.queries.given import all_surveys, field_rules, header_renames, upload_lines
+from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import new_folder
 from tabscore.spec import QUALIFIED, SURVEYS
 
@@ -19,10 +18,6 @@ PREVIEW_SIZE = 10
 N_FOLDS = 3
 
 
-def header_renames(spark: SparkSession, tables: str) -> dict[str, str]:
-    return load_renames(spark, table_path(tables, "column_aliases"))
-
-
 def survey_csv_scan(spark: SparkSession, tables: str) -> DataFrame:
     """All uploaded files as one typed table, whatever their headers."""
     lines, renames = read_table(spark, tables, "survey_lines"), header_renames(spark, tables)
@@ -38,19 +33,19 @@ def survey_ingest_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def csv_type_inference(spark: SparkSession, tables: str) -> DataFrame:
     """The type that each column of each upload turns out to have."""
-    return uploads.infer_types(read_table(spark, tables, "survey_lines"))
+    return uploads.infer_types(upload_lines(spark, tables))
 
 
 def header_check(spark: SparkSession, tables: str) -> DataFrame:
     """Where each upload has each required column, if at all."""
-    fields = [rule.field_name for rule in load_rules(spark, table_path(tables, "field_rules"))]
+    fields = [rule.field_name for rule in field_rules(spark, tables)]
     lines = read_table(spark, tables, "survey_lines")
     return uploads.check_headers(lines, fields, header_renames(spark, tables))
 
 
 def numeric_text_offenders(spark: SparkSession, tables: str) -> DataFrame:
     """The texts that uploads hold where a number belongs."""
-    lines, renames = read_table(spark, tables, "survey_lines"), header_renames(spark, tables)
+    lines, renames = upload_lines(spark, tables), header_renames(spark, tables)
     return uploads.unreadable_numbers(uploads.parse_lines(lines, SURVEYS, renames))
 
 
@@ -62,7 +57,7 @@ def labelled_csv_export(spark: SparkSession, tables: str) -> DataFrame:
 
 def complete_surveys(spark: SparkSession, tables: str) -> DataFrame:
     """The surveys that answer every question, trimmed and labelled."""
-    answers = read_table(spark, tables, "surveys").select(*SURVEYS.keys, *SURVEYS.answers)
+    answers = all_surveys(spark, tables).select(*SURVEYS.keys, *SURVEYS.answers)
     return QUALIFIED.apply(drop_incomplete(clean_values(answers)))
 
 

@@ -7,17 +7,13 @@ from tabscore.operators import preparation
 from tabscore.operators.cleaning import drop_redeliveries
 from tabscore.operators.encoding import encode
 from tabscore.plans.features import publish_codes, publish_features, transform_table
-from tabscore.plans.scoring import load_applications
+from tabscore.queries.given import all_surveys, delivered_entries, distinct_applications
 from tabscore.sources.feature_store import load_features
-from tabscore.sources.tables import read_table, table_path
+from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import new_folder
 from tabscore.spec import CATEGORIES, MEASURES, SURVEYS
 
 
-def distinct_applications(spark: SparkSession, tables: str) -> DataFrame:
-    return load_applications(spark, table_path(tables, "applications"))
-
-
 def survey_transform_job(spark: SparkSession, tables: str) -> DataFrame:
     """All surveys as a numeric table with their label."""
     surveys = read_table(spark, tables, "surveys")
@@ -38,21 +34,21 @@ def standard_scale(spark: SparkSession, tables: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """The saved code table of the categories."""
-    surveys = read_table(spark, tables, "surveys")
+    surveys = all_surveys(spark, tables)
     codes = publish_codes(surveys, CATEGORIES, new_folder(spark, "vocabulary"))
     return codes.withColumn("code", F.col("code").cast("int"))
 
 
 def encode_high_cardinality(spark: SparkSession, tables: str) -> DataFrame:
     """Each ledger entry with the code of its payer, of whom there may be billions."""
-    payers = read_table(spark, tables, "ledger_entries").select("entry_id", "payer_ref")
+    payers = delivered_entries(spark, tables).select("entry_id", "payer_ref")
     codes = publish_codes(payers, ["payer_ref"], new_folder(spark, "payers"))
     return encode(drop_redeliveries(payers, ["entry_id"]), "payer_ref", codes, "payer_code")
 
 
 def transform_new_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Applications prepared with the state that was fitted on the surveys, saved and reloaded."""
-    fitted = preparation.fit_preparation(read_table(spark, tables, "surveys"), SURVEYS)
+    fitted = preparation.fit_preparation(all_surveys(spark, tables), SURVEYS)
     features = publish_features(spark, fitted, new_folder(spark, "preparation"))
     return features.apply(distinct_applications(spark, tables)).select(
         "application_id", *features.names, (~features.is_scorable()).alias("has_unseen")

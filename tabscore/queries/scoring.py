@@ -7,7 +7,7 @@ from tabscore.models.forest import Forest
 from tabscore.models.linear import LogisticModel
 from tabscore.models.model import Model
 from tabscore.plans import scoring
-from tabscore.queries.preparation import distinct_applications
+from tabscore.queries.given import distinct_applications
 from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import new_folder
 from tabscore.spec import APPLICATIONS

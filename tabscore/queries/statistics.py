@@ -8,6 +8,7 @@ from tabscore.operators import correlation, information, statistics
 from tabscore.operators.preparation import fit_encoders
 from tabscore.operators.selection import rank_features
 from tabscore.plans.features import fit_generated_features
+from tabscore.queries.given import all_surveys
 from tabscore.sources.tables import read_table
 from tabscore.spec import CATEGORIES, MEASURES, QUALIFIED, SURVEYS
 
@@ -20,7 +21,7 @@ LABEL_RULES = (
 
 
 def _labelled_surveys(spark: SparkSession, tables: str) -> DataFrame:
-    return QUALIFIED.apply(read_table(spark, tables, "surveys"))
+    return QUALIFIED.apply(all_surveys(spark, tables))
 
 
 def class_distribution(spark: SparkSession, tables: str) -> DataFrame:
@@ -35,19 +36,19 @@ def describe_measures(spark: SparkSession, tables: str) -> DataFrame:
 
 def quartiles_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated quartiles of every measure per business type."""
-    surveys = read_table(spark, tables, "surveys")
+    surveys = all_surveys(spark, tables)
     typed = surveys.withColumn("business_type", filled_category("business_type"))
     return statistics.approximate_quartiles(typed, MEASURES, ["business_type"])
 
 
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """The correlation of every two measures over the surveys that have both."""
-    return correlation.correlation_matrix(read_table(spark, tables, "surveys"), MEASURES)
+    return correlation.correlation_matrix(all_surveys(spark, tables), MEASURES)
 
 
 def feature_correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """The correlation of every two of the fifty training features."""
-    surveys = read_table(spark, tables, "surveys")
+    surveys = all_surveys(spark, tables)
     features = fit_generated_features(surveys, SURVEYS)
     return correlation.dense_correlation_matrix(features.apply(surveys), features.names)
 

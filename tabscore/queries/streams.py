@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.models.forest import Forest
 from tabscore.models.model import Model
-from tabscore.queries.ingestion import header_renames
-from tabscore.queries.validation import field_rules
+from tabscore.queries.given import field_rules, header_renames
 from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import new_folder
 from tabscore.spec import QUALIFIED, SURVEYS
@@ -37,7 +36,8 @@ def stream_score_applications(spark: SparkSession, tables: str) -> DataFrame:
     """Every application once: scored by the saved forest, or quarantined."""
     stream = replay(read_table(spark, tables, "applications"), "received_at")
     model = Model.load(spark, tables, Forest)
-    return scoring.score_applications(stream, model, new_folder(spark, "scores")).result()
+    job = scoring.score_applications(stream, model, new_folder(spark, "scores"))
+    return job.result().drop("answers")
 
 
 def latest_score_upsert(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tabscore.operators.preparation import fit_scalers
 from tabscore.plans import ledger, training
 from tabscore.plans.end_to_end import train_and_score
 from tabscore.queries.features import AS_OF
-from tabscore.queries.preparation import distinct_applications
+from tabscore.queries.given import all_surveys, delivered_entries, distinct_applications
 from tabscore.settings import DEFAULT_SETTINGS, load_settings, run_job
 from tabscore.sources.tables import read_table, table_path
 from tabscore.sources.workspace import new_folder, stage
@@ -74,7 +74,7 @@ def train_linear_svm(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_naive_bayes(spark: SparkSession, tables: str) -> DataFrame:
     """Applications classified by naive Bayes over all surveys; null where a category is unseen."""
-    surveys, output = _surveys_and_output(spark, tables)
+    surveys, output = all_surveys(spark, tables), new_folder(spark, "training")
     model = train(QUALIFIED.apply(surveys), SURVEYS, learners.NaiveBayes())
     model.save(spark, training.model_folder(output, learners.NaiveBayes.name))
     prepared = model.features.apply(distinct_applications(spark, tables))
@@ -111,7 +111,7 @@ def learner_comparison(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_on_ledger_features(spark: SparkSession, tables: str) -> DataFrame:
     """Businesses scored for high value by a forest over their profile and ledger features."""
-    businesses, entries = (read_table(spark, tables, n) for n in ("businesses", "ledger_entries"))
+    businesses, entries = read_table(spark, tables, "businesses"), delivered_entries(spark, tables)
     rows = stage(ledger.business_value_table(businesses, entries, AS_OF))
     output = new_folder(spark, "training")
     return training.train_model(spark, rows, output, spec=ledger.BUSINESS_VALUE)

@@ -4,21 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.operators import validation
 from tabscore.operators.duplicates import find_copies
-from tabscore.plans.validation import (
-    load_rules,
-    quarantine_invalid,
-    validate_table,
-    validate_uploads,
-)
+from tabscore.plans.validation import quarantine_invalid, validate_table, validate_uploads
+from tabscore.queries.given import all_surveys, field_rules
 from tabscore.sources.tables import read_table, table_path
 from tabscore.sources.workspace import new_folder
 from tabscore.spec import SURVEYS
 
 
-def field_rules(spark: SparkSession, tables: str) -> list[validation.FieldRule]:
-    return load_rules(spark, table_path(tables, "field_rules"))
-
-
 def survey_validation_job(spark: SparkSession, tables: str) -> DataFrame:
     """Each uploaded file's verdict, first error and warning counts."""
     return validate_uploads(
@@ -38,7 +30,7 @@ def validation_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def duplicate_surveys(spark: SparkSession, tables: str) -> DataFrame:
     """The surveys that were sent before under another id, each with its original."""
-    return find_copies(read_table(spark, tables, "surveys"), "survey_id")
+    return find_copies(all_surveys(spark, tables), "survey_id")
 
 
 def range_offenders(spark: SparkSession, tables: str) -> DataFrame:
@@ -49,7 +41,7 @@ def range_offenders(spark: SparkSession, tables: str) -> DataFrame:
 
 def domain_offenders(spark: SparkSession, tables: str) -> DataFrame:
     """Every category value that is not allowed, with how often it occurs."""
-    surveys = read_table(spark, tables, "surveys")
+    surveys = all_surveys(spark, tables)
     return validation.domain_offenders(surveys, field_rules(spark, tables), "survey_id")
 
 

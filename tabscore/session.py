@@ -17,6 +17,8 @@ def session_builder(app_name: str = "tabscore") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(
         map={
             "spark.sql.session.timeZone": "UTC",
+            # Larger generated methods are never compiled by the JVM.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         }

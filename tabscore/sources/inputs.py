@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tabscore.functions.csv_fields import FIELD_TYPES
 from tabscore.operators.joins import attach
 from tabscore.operators.uploads import LINE_KEYS, infer_types, read_fields
-from tabscore.sources.tables import collect_at_most
+from tabscore.sources.tables import collect_at_most, require_columns, spread
 from tabscore.sources.workspace import checkpoint
+from tabscore.spec import TableSpec
 
 Source = DataFrame | str
 Renames = Source | Mapping[str, str] | None
@@ -29,10 +30,17 @@ def load_table(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.parquet(source) if _is_parquet(source) else scan_csv(spark, source)
 
 
+def load_rows(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
+    """``load_table`` for a job that works on every row: it must have the spec's keys."""
+    rows = load_table(spark, source)
+    require_columns(rows, spec.keys)
+    return spread(rows, spec.keys)
+
+
 def load_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Uploads as a table of lines, from CSV files (a file, folder or glob) or such a table."""
     if isinstance(source, DataFrame) or _is_parquet(source):
-        return load_table(spark, source)
+        return spread(load_table(spark, source), LINE_KEYS)
     return number_lines(locate_lines(spark.read.text(source, recursiveFileLookup=True)))
 
 

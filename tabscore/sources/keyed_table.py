@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.sources.files import matching_paths
 from tabscore.sources.tables import small_table
 
 _COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -46,10 +47,9 @@ class KeyedTable:
 
     def _live_batches(self, spark: SparkSession) -> dict[int, str]:
         """The folders of the complete batches, from the last whole table on."""
-        markers = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers)
         live: dict[int, str] = {}
-        for name in sorted(status.getPath().getParent().getName() for status in found or ()):
+        for marker in matching_paths(spark, f"{self.path}/*/_SUCCESS"):
+            name = marker.split("/")[-2]
             batch_id, kind = name.split("-")
             if kind == "whole":
                 live.clear()

@@ -6,6 +6,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from tabscore.sources.files import file_size
+
+_MIN_BYTES_TO_SPREAD = 768 << 10
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -16,6 +21,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal a mid-sized table out to all cores, ahead of costly work on every row.
+
+    One task reads a whole Parquet row group, so a few files of modest size leave most cores
+    idle. A table that fills the cores by itself, or is too small to matter, is left alone.
+    """
+    spark = scan.sparkSession
+    files, cores = scan.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return scan
+    size = sum(file_size(spark, uri) for uri in files)
+    is_mid_sized = _MIN_BYTES_TO_SPREAD < size < cores * _ROW_GROUP_BYTES / 2
+    return scan.repartition(cores, *keys) if is_mid_sized else scan
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few literal rows. Going through Arrow spares it a trip to Python workers."""
     struct = StructType.fromDDL(schema)

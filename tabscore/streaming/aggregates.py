@@ -27,7 +27,7 @@ def _keep_current(
     table = KeyedTable(OutputFolder(output).location(name), schema, (key,))
     writer = aggregated.writeStream.outputMode("update").foreachBatch(table.upsert)
     query = start(writer, output, name, interval)
-    return StreamingJob([query], lambda: table.read(aggregated.sparkSession))
+    return StreamingJob(query, lambda: table.read(aggregated.sparkSession))
 
 
 def track_ledger_rollups(
@@ -80,4 +80,4 @@ def track_model_metrics(
         table.upsert(changed, batch_id)
 
     query = start(log.writeStream.foreachBatch(add_batch), output, "daily_metrics", interval)
-    return StreamingJob([query], lambda: table.read(log.sparkSession))
+    return StreamingJob(query, lambda: table.read(log.sparkSession))

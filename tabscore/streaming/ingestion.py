@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 
 from tabscore.operators.cleaning import clean_values
 from tabscore.operators.uploads import parse_lines, rejected_lines
-from tabscore.operators.validation import FieldRule, route_rows
+from tabscore.operators.validation import FieldRule, route_cleaned_rows
 from tabscore.plans.ingestion import labelled_records, load_report
 from tabscore.session import concurrently
 from tabscore.sources.inputs import number_lines
 from tabscore.sources.tables import small_table, table_path
 from tabscore.sources.workspace import checkpoint
 from tabscore.spec import SURVEYS, TableSpec
-from tabscore.streaming.running import StreamingJob, append_to_tables, start
+from tabscore.streaming.running import StreamingJob, append_by, start
 
 _LOAD_COUNTS = "n_rejected bigint, n_dropped bigint, n_loaded bigint, n_qualified bigint"
 
@@ -27,10 +27,12 @@ def ingest_surveys(
     spec: TableSpec = SURVEYS,
     interval: str | None = None,
 ) -> StreamingJob:
-    """Clean and label each survey and append it to ``accepted`` or, with reasons, to ``quarantine``."""
-    routed = route_rows(spec.label.apply(clean_values(surveys)), rules)
-    streams = {name: routed.where(routed.destination == name) for name in ("accepted", "quarantine")}
-    return append_to_tables(streams, output, interval)
+    """Clean and label each survey and append it to ``surveys``, under its ``destination``.
+
+    That is ``accepted``, or ``quarantine`` with the failed fields as the reasons.
+    """
+    routed = route_cleaned_rows(spec.label.apply(clean_values(surveys)), rules)
+    return append_by(routed, "destination", output, "surveys", interval)
 
 
 def ingest_uploads(
@@ -71,4 +73,4 @@ def ingest_uploads(
             return small_table(spark, [], schema)
 
     query = start(uploads.writeStream.foreachBatch(load_batch), output, "uploads", interval)
-    return StreamingJob([query], read_report)
+    return StreamingJob(query, read_report)

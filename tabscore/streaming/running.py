@@ -1,13 +1,13 @@
 """Starting streaming queries and reading what they have produced."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabscore.functions.sql_text import quoted
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.tables import table_path
 
@@ -22,24 +22,16 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A job's running queries; ``read`` gives its result as of now."""
+    """A running query, and ``read``, which gives what it has stored so far."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
         """Wait for a job without an ``interval`` to run out of input, and read its result."""
-        try:
-            for query in self.queries:
-                query.awaitTermination()
-        finally:
-            self.stop()
+        self.query.awaitTermination()
         return self.read()
 
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
 
 def start(writer: DataStreamWriter, output: str, name: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs every ``interval``, or without one works off what is there and ends."""
@@ -61,18 +53,15 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(setting)
 
 
-def append_to_tables(streams: Mapping[str, DataFrame], output: str, interval: str | None) -> StreamingJob:
-    """Append each stream exactly once to the Parquet table of its name; the result is their union."""
-    queries = [
-        start(stream.writeStream.format("parquet").option("path", table_path(output, name)), output, name, interval)
-        for name, stream in streams.items()
-    ]
-
-    def read() -> DataFrame:
-        tables = (
-            stream.sparkSession.read.schema(stream.schema).parquet(table_path(output, name))
-            for name, stream in streams.items()
-        )
-        return reduce(DataFrame.union, tables)
+def append_by(
+    stream: DataFrame, column: str, output: str, name: str, interval: str | None
+) -> StreamingJob:
+    """Append each row exactly once to the Parquet table ``name``, in the folder of its ``column``.
 
-    return StreamingJob(queries, read)
+    The folders share one commit log. Read them through the table, with a filter on the column.
+    """
+    path = table_path(output, name)
+    writer = stream.writeStream.format("parquet").partitionBy(column).option("path", path)
+    reader = stream.sparkSession.read.schema(stream.schema)
+    query = start(writer, output, name, interval)
+    return StreamingJob(query, lambda: reader.parquet(path).select(*map(quoted, stream.columns)))

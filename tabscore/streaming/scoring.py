@@ -9,7 +9,7 @@ from tabscore.operators.cleaning import drop_redeliveries
 from tabscore.sources.keyed_table import KeyedTable
 from tabscore.sources.outputs import OutputFolder
 from tabscore.spec import APPLICATIONS
-from tabscore.streaming.running import StreamingJob, append_to_tables, start, state_on_disk
+from tabscore.streaming.running import StreamingJob, append_by, start, state_on_disk
 
 _CARRIED = ("application_id", "business_id", "received_at")
 _RECENCY = ("submitted_at", "application_id")
@@ -18,24 +18,26 @@ _RECENCY = ("submitted_at", "application_id")
 def score_applications(
     applications: DataFrame, model: Model, output: str, interval: str | None = None
 ) -> StreamingJob:
-    """Append each application once to ``scores`` or, if a category is unseen, to ``quarantine``.
+    """Append each application once to ``scores``, under the ``status`` scored or quarantined.
 
-    A redelivery may come at any time, so the ids seen are kept for good, on disk.
+    One with a category that the model has not seen is quarantined, with its ``answers`` in place
+    of a score. A redelivery may come at any time, so the ids seen are kept for good, on disk.
     """
-    prepared, scorable = model.features.apply(applications), model.features.is_scorable()
-    scored = model.classifier.transform(drop_redeliveries(prepared.where(scorable), APPLICATIONS.keys))
-    refused = drop_redeliveries(prepared.where(~scorable), APPLICATIONS.keys)
-    streams = {
-        "scores": scored.selectExpr(*_CARRIED, "'scored' AS status", "probability", "prediction"),
-        "quarantine": refused.selectExpr(
-            *_CARRIED,
-            "'quarantined' AS status",
-            "double(NULL) AS probability",
-            "int(NULL) AS prediction",
-        ),
-    }
+    fresh = drop_redeliveries(applications, APPLICATIONS.keys)
+    answers = F.struct(*map(quoted, model.features.source_columns))
+    scorable = F.col("scorable")
+    prepared = model.features.apply(fresh.withColumn("answers", answers))
+    prepared = prepared.withColumn("scorable", model.features.is_scorable())
+    # Both kinds of rows share one pass, so the unscorable ones are given stand-in features.
+    scored = model.classifier.transform(prepared.fillna(0, list(map(quoted, model.features.names))))
+    results = scored.select(
+        *_CARRIED,
+        F.when(scorable, "scored").otherwise("quarantined").alias("status"),
+        *(F.when(scorable, F.col(name)).alias(name) for name in ("probability", "prediction")),
+        F.when(~scorable, F.col("answers")).alias("answers"),
+    )
     with state_on_disk(applications.sparkSession):
-        return append_to_tables(streams, output, interval)
+        return append_by(results, "status", output, "scores", interval)
 
 
 def latest_scores_table(output: str) -> KeyedTable:
@@ -62,4 +64,4 @@ def track_latest_scores(
         table.upsert(scored.select("business_id", *_RECENCY, "probability", "prediction"), batch_id)
 
     query = start(applications.writeStream.foreachBatch(merge), output, "latest_scores", interval)
-    return StreamingJob([query], lambda: table.read(applications.sparkSession))
+    return StreamingJob(query, lambda: table.read(applications.sparkSession))
