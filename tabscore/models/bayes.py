@@ -15,7 +15,7 @@ from tabscore.sources.tables import collect_at_most, read_table, small_table
 NORMALS_TABLE = "saved_normals"
 
 # Standardised distances are held to this, so that their squares cannot overflow.
-_FARTHEST = 1e150
+_FARTHEST = double_literal(1e150)
 
 
 @dataclass(frozen=True)
@@ -32,7 +32,8 @@ class ClassNormal:
         """SQL for the log density, without the constant that all classes share."""
         deviation = double_literal(math.sqrt(self.variance))
         distance = f"abs({quoted(self.feature)} - {double_literal(self.mean)}) / {deviation}"
-        return f"(-ln({deviation}) - pow(least({distance}, {double_literal(_FARTHEST)}), 2) / 2)"
+        held = f"if({distance} > {_FARTHEST}, {_FARTHEST}, {distance})"
+        return f"(-ln({deviation}) - pow({held}, 2) / 2)"
 
 
 @dataclass(frozen=True)

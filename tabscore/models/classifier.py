@@ -13,7 +13,7 @@ from tabscore.functions.sql_text import quoted
 from tabscore.sources.workspace import checkpoint
 
 # Every iteration of a learner pays per partition, so partitions are few and full.
-_MIN_ROWS_PER_PARTITION = 8_000
+_MIN_ROWS_PER_PARTITION = 3_000
 _MAX_ROWS_PER_PARTITION = 500_000
 
 

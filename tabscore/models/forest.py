@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from tabscore.functions.barriers import computed_once
 from tabscore.models.classifier import with_probability
 from tabscore.models.leaf_masks import LeafMasks
 from tabscore.operators.arrays import map_rows
@@ -99,7 +100,7 @@ class Forest:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         compute = LeafMasks(self).probabilities if LeafMasks.suit(self) else self.walk
-        return with_probability(rows, map_rows(compute, self.features, "double"))
+        return with_probability(rows, computed_once(map_rows(compute, self.features, "double")))
 
 
 def fetch_nodes(nodes: DataFrame) -> pa.Table:

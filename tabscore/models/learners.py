@@ -2,6 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, Self
 
@@ -34,7 +35,11 @@ class Learner(ABC):
     @abstractmethod
     def _fit(self, examples: Examples) -> Classifier: ...
 
-    def shared_fit(self, candidates: list[Self], n_features: int) -> Self:
+    def normalized(self, n_features: int) -> Self:
+        """The same settings, written so that those with the same effect are equal."""
+        return self
+
+    def shared_fit(self, candidates: Sequence[Self]) -> Self:
         """The settings to fit when tuning; candidates with the same answer share that one fit."""
         return self
 
@@ -73,14 +78,17 @@ class RandomForest(Learner):
         model = estimator.fit(examples.vectors())
         return export_forest(examples.rows.sparkSession, model, examples.features)
 
-    def shared_fit(self, candidates: list[Self], n_features: int) -> Self:
-        """The largest forest among the candidates holds the smaller and shallower ones."""
+    def normalized(self, n_features: int) -> Self:
         tried = {name: math.ceil(count(n_features)) for name, count in _FEATURES_PER_SPLIT.items()}
+        subset = next(name for name in tried if tried[name] == tried[self.feature_subset])
+        return replace(self, feature_subset=subset)
+
+    def shared_fit(self, candidates: Sequence[Self]) -> Self:
+        """The largest forest among the candidates holds the smaller and shallower ones."""
         return replace(
             self,
             n_trees=max(candidate.n_trees for candidate in candidates),
             max_depth=max(candidate.max_depth for candidate in candidates),
-            feature_subset=next(name for name in tried if tried[name] == tried[self.feature_subset]),
         )
 
     def take_from(self, fitted: Forest) -> Forest:

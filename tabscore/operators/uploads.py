@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.functions.barriers import computed_once
 from tabscore.functions.csv_fields import (
     FIELD_TYPES,
     field_values,
@@ -26,13 +27,8 @@ from tabscore.spec import TableSpec
 LINE_KEYS = ("file_id", "line_no")
 
 
-def _computed_once(value: Column) -> Column:
-    """The value behind a one-row generator, so that later filters cannot each repeat its work."""
-    return F.explode(F.array(value))
-
-
 def _headers(lines: DataFrame) -> DataFrame:
-    names = _computed_once(split_fields(F.col("line_text"))).alias("names")
+    names = computed_once(split_fields(F.col("line_text"))).alias("names")
     return lines.where("line_no = 1").select("file_id", names)
 
 
@@ -49,7 +45,7 @@ def _split_body(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """The non-blank lines below the headers, split, with the columns of their file's layout."""
     body = lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))
     split = attach(body, layouts, ["file_id"], "inner").withColumn(
-        "fields", _computed_once(split_fields(F.col("line_text")))
+        "fields", computed_once(split_fields(F.col("line_text")))
     )
     return split.withColumn("rejected", F.expr("size(fields) > width"))
 
@@ -84,7 +80,7 @@ def read_fields(lines: DataFrame, fields: Sequence[str], renames: Mapping[str, s
     )
     texts = field_values(F.expr("transform(places, place -> get(fields, place - 1))"))
     return _split_body(lines, checkpoint(layouts)).select(
-        *LINE_KEYS, "line_text", "rejected", _computed_once(texts).alias("texts")
+        *LINE_KEYS, "line_text", "rejected", computed_once(texts).alias("texts")
     )
 
 

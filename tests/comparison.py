@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 
 RELATIVE_TOLERANCE = 1e-9
@@ -48,3 +49,9 @@ def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows, not {expected.num_rows}"
     for row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert _same(row, expected_row), f"{row} is not {expected_row}"
+
+
+def rank_area(labels: pd.Series, scores: pd.Series) -> float:
+    """The area under the ROC curve, by the rank-sum formula."""
+    n_positive = labels.sum()
+    return (scores.rank()[labels == 1].mean() - (n_positive + 1) / 2) / (len(labels) - n_positive)
