@@ -11,12 +11,17 @@ from tabscore.plans import (
     explanation,
     features,
     ingestion,
+    neighbours,
     scoring,
     training,
     validation,
 )
 from tabscore.session import session_builder
 from tabscore.settings import DEFAULT_SETTINGS, load_settings, parameters_of, run_job
+from tabscore.streaming import aggregates
+from tabscore.streaming import ingestion as arriving
+from tabscore.streaming import scoring as live_scoring
+from tabscore.streaming.running import StreamingJob
 
 JOBS = {
     "train-and-score": end_to_end.train_and_score,
@@ -31,6 +36,7 @@ JOBS = {
     "generate-features": features.generate_features,
     "train": training.train_model,
     "tune": training.tune_model,
+    "tune-neighbours": neighbours.tune_neighbours,
     "cross-validate": training.cross_validate,
     "compare": training.compare_learners,
     "evaluate": evaluation.evaluate_model,
@@ -38,6 +44,13 @@ JOBS = {
     "dashboard": evaluation.refresh_dashboard,
     "explain": explanation.explain_model,
     "score": scoring.score_applications,
+    "watch-uploads": arriving.ingest_uploads,
+    "watch-surveys": arriving.ingest_surveys,
+    "watch-applications": live_scoring.score_applications,
+    "track-latest-scores": live_scoring.track_latest_scores,
+    "track-rollups": aggregates.track_ledger_rollups,
+    "track-scaler": aggregates.track_scaler_state,
+    "track-metrics": aggregates.track_model_metrics,
 }
 
 # The settings that can also be given as options.
@@ -48,6 +61,7 @@ PATHS = {
     "businesses": "table of business profiles",
     "applications": "table of applications to score",
     "prediction_log": "table of logged predictions",
+    "ledger": "table of ledger entries",
     "model": "folder of a saved model",
     "output": "folder for the job's results",
 }
@@ -82,5 +96,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"missing settings: {', '.join(absent)}")
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    run_job(session_builder().getOrCreate(), job, settings)
+    outcome = run_job(session_builder().getOrCreate(), job, settings)
+    if isinstance(outcome, StreamingJob):
+        outcome.query.awaitTermination()
     print(f"Results are in {settings['output']}")

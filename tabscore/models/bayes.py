@@ -64,7 +64,8 @@ class GaussianBayes:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> "GaussianBayes":
-        rows = collect_at_most(read_table(spark, folder, NORMALS_TABLE), 2 * len(features), "normals")
+        table = read_table(spark, folder, NORMALS_TABLE)
+        rows = collect_at_most(table, 2 * len(features), "class distributions")
         rows.sort(key=lambda row: (row.label, features.index(row.feature)))
         return cls(tuple(ClassNormal(**row.asDict()) for row in rows))
 

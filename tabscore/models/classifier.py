@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import Protocol, Self
 
 from pyspark.ml.feature import VectorAssembler
@@ -36,7 +37,7 @@ def with_probability(rows: DataFrame, probability: Column) -> DataFrame:
 
 
 def with_log_odds(rows: DataFrame, log_odds: Column) -> DataFrame:
-    """The three result columns from log-odds, which still rank rows where probabilities saturate."""
+    """The three result columns from log-odds, which still rank where probabilities saturate."""
     scored = rows.withColumn("score", log_odds)
     return scored.selectExpr(
         "*", "1 / (1 + exp(-score)) AS probability", "int(score > 0) AS prediction"
@@ -53,49 +54,45 @@ def with_vector(rows: DataFrame, features: Sequence[str], name: str = "features"
 
 @dataclass(frozen=True)
 class Examples:
-    """Training rows, checkpointed once for all the passes and fits that will read them.
-
-    ``rows`` has the feature columns, without gaps, and the 0/1 class in ``actual``.
-    """
+    """Training rows: the feature columns, without gaps, and the 0/1 class in ``actual``."""
 
     rows: DataFrame
     features: tuple[str, ...]
-    n_rows: int
-    n_positive: int
 
-    @classmethod
-    def gather(
-        cls,
-        rows: DataFrame,
-        features: Sequence[str],
-        label: str,
-        keys: Sequence[str],
-        keep: Sequence[str] = (),
-    ) -> "Examples":
-        """Lay the rows out by key: MLlib's random draws follow the layout, not only the seed."""
-        rows = rows.selectExpr(*keys, *keep, *map(quoted, features), f"{label} AS actual")
-        n_rows, n_positive = _count_classes(rows)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            math.ceil(n_rows / _MAX_ROWS_PER_PARTITION),
-            min(cores, n_rows // _MIN_ROWS_PER_PARTITION),
-            1,
-        )
-        arranged = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).drop(*keys)
-        return cls(checkpoint(arranged), tuple(features), n_rows, n_positive)
+    @cached_property
+    def _class_counts(self) -> tuple[int, int]:
+        return tuple(self.rows.agg(F.count("*"), F.expr("count_if(actual = 1)")).first())
+
+    @property
+    def n_rows(self) -> int:
+        return self._class_counts[0]
+
+    @property
+    def n_positive(self) -> int:
+        return self._class_counts[1]
 
     @property
     def has_both_classes(self) -> bool:
         return 0 < self.n_positive < self.n_rows
 
+    def arranged(self, keys: Sequence[str]) -> "Examples":
+        """The rows laid out by key and checkpointed, for the many passes that will read them.
+
+        MLlib's random draws follow the layout as well as the seed.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        partitions = max(
+            math.ceil(self.n_rows / _MAX_ROWS_PER_PARTITION),
+            min(cores, self.n_rows // _MIN_ROWS_PER_PARTITION),
+            1,
+        )
+        rows = self.rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+        return replace(self, rows=checkpoint(rows.drop(*keys)))
+
     def where(self, condition: Column) -> "Examples":
-        rows = self.rows.where(condition)
-        return Examples(rows, self.features, *_count_classes(rows))
+        return replace(self, rows=self.rows.where(condition))
 
     def vectors(self) -> DataFrame:
         """The rows as MLlib's ``features`` and ``label``."""
-        return with_vector(self.rows, self.features).selectExpr("features", "double(actual) AS label")
-
-
-def _count_classes(rows: DataFrame) -> tuple[int, int]:
-    return tuple(rows.agg(F.count("*"), F.expr("count_if(actual = 1)")).first())
+        assembled = with_vector(self.rows, self.features)
+        return assembled.selectExpr("features", "double(actual) AS label")

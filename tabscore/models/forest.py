@@ -87,7 +87,7 @@ class Forest:
         return Forest(self.features, nodes.filter(kept))
 
     def walk(self, matrix: np.ndarray) -> np.ndarray:
-        """The probabilities for a feature matrix, by taking all its rows down each tree together."""
+        """The probabilities for a feature matrix, by taking its rows down each tree together."""
         cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
         votes = np.zeros(len(matrix))
         for root in self.roots:

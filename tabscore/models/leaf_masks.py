@@ -36,7 +36,8 @@ class LeafMasks:
 
         self.tree_starts = np.arange(n_trees) << forest.depth
         self.votes = np.zeros(n_trees << forest.depth)
-        self.votes[(self.tree_starts[tree] + first_bit)[forest.is_leaf]] = forest.value[forest.is_leaf]
+        slots = self.tree_starts[tree] + first_bit
+        self.votes[slots[forest.is_leaf]] = forest.value[forest.is_leaf]
         self.thresholds, self.tables = [], []
         for column in range(len(forest.features)):
             splits = np.flatnonzero(~forest.is_leaf & (forest.column == column))

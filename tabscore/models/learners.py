@@ -25,6 +25,7 @@ class Learner(ABC):
     """A model type with its settings."""
 
     name: ClassVar[str]
+    is_iterative: ClassVar[bool] = True
 
     def fit(self, examples: Examples) -> Classifier:
         """Without both classes there is nothing to tell apart, and the model is a constant."""
@@ -131,14 +132,14 @@ class GradientBoosting(Learner):
 
 @dataclass(frozen=True)
 class _PenalisedLinear(Learner):
-    """Minimises half the squared weights plus ``c`` times the summed loss; the intercept is free."""
+    """Minimises half the squared weights, without the intercept, plus ``c`` times the loss."""
 
     estimator: ClassVar[type]
     model: ClassVar[type[LinearModel]]
 
     c: float = 1.0
     max_iterations: int = 1000
-    tolerance: float = 1e-8
+    tolerance: float = 1e-7
 
     def _fit(self, examples: Examples) -> LinearModel:
         # MLlib averages the loss instead of summing it, which divides the penalty by c * n.
@@ -171,6 +172,7 @@ class LinearSvm(_PenalisedLinear):
 @dataclass(frozen=True)
 class NaiveBayes(Learner):
     name = "naive_bayes"
+    is_iterative = False
 
     var_smoothing: float = 1e-9
 
@@ -184,7 +186,7 @@ class NaiveBayes(Learner):
 
 @dataclass(frozen=True)
 class NeuralNetwork(Learner):
-    """Sigmoid hidden layers. Training stops once the loss levels off, which also curbs overfitting."""
+    """Sigmoid hidden layers. Training stops once the loss levels off, which curbs overfitting."""
 
     name = "neural_network"
 
@@ -220,7 +222,7 @@ LEARNERS: dict[str, type[Learner]] = {
 def make_learner(model_type: str, **settings) -> Learner:
     """The learner of a type; an unknown type or setting is an error.
 
-    Values are taken as settings files write them: lists for tuples, and ``None`` for no depth limit.
+    Values may be as settings files write them: lists for tuples, ``None`` for no depth limit.
     """
     if model_type not in LEARNERS:
         raise ValueError(f"Unknown model type {model_type!r}; choose from {list(LEARNERS)}")

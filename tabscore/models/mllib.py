@@ -88,4 +88,5 @@ def export_forest(
         parents = children[left[children] >= 0]
 
     names = pa.array(features).take(nodes["feature_no"])
-    return Forest(features, nodes.append_column("node_no", [node_no]).append_column("feature", names))
+    numbered = nodes.append_column("node_no", [node_no])
+    return Forest(features, numbered.append_column("feature", names))

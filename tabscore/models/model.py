@@ -1,14 +1,16 @@
 """A classifier together with the feature list that feeds it: all that scoring raw rows needs."""
 
+import json
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabscore.functions.sql_text import quoted
 from tabscore.models.bayes import GaussianBayes
 from tabscore.models.classifier import Classifier, Examples
 from tabscore.models.forest import Forest
-from tabscore.models.learners import Learner
+from tabscore.models.learners import Learner, make_learner
 from tabscore.models.linear import LogisticModel, SupportVectorModel
 from tabscore.models.mllib import BoostedTreesModel, NetworkModel
 from tabscore.operators.features import FeatureList, Unseen
@@ -30,13 +32,17 @@ _FORMATS = {
     "boosted_trees": BoostedTreesModel,
     "network": NetworkModel,
 }
-_FORMAT_RECORD = "model_format"
+_RECORD = "model_record"
+_RECORD_SCHEMA = "format string, model_type string, settings string"
 
 
 @dataclass(frozen=True)
 class Model:
+    """``learner`` tells how the classifier was trained, where that is known."""
+
     features: FeatureList
     classifier: Classifier
+    learner: Learner | None = None
 
     def score(self, rows: DataFrame, unseen: Unseen = "extra") -> DataFrame:
         """Raw rows with their features, ``score``, ``probability`` and ``prediction``.
@@ -51,13 +57,16 @@ class Model:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         name = next(name for name, stored in _FORMATS.items() if stored is type(self.classifier))
-        record = small_table(spark, [(name,)], "format string")
+        made_by = (None, None)
+        if self.learner:
+            made_by = (self.learner.name, json.dumps(asdict(self.learner)))
+        record = small_table(spark, [(name, *made_by)], _RECORD_SCHEMA)
         concurrently(
             spark,
             [
                 lambda: save_features(spark, self.features, folder),
                 lambda: self.classifier.save(spark, folder),
-                lambda: OutputFolder(folder).json(_FORMAT_RECORD, record),
+                lambda: OutputFolder(folder).json(_RECORD, record),
             ],
         )
 
@@ -70,11 +79,14 @@ class Model:
         ``stored_as`` says which classifier to read from a folder that ``save`` did not write,
         or that holds several.
         """
+        learner = None
         if stored_as is None:
-            record = spark.read.json(OutputFolder(folder).location(_FORMAT_RECORD), "format string")
-            stored_as = _FORMATS[record.first().format]
+            record = spark.read.json(OutputFolder(folder).location(_RECORD), _RECORD_SCHEMA).first()
+            stored_as = _FORMATS[record.format]
+            if record.model_type:
+                learner = make_learner(record.model_type, **json.loads(record.settings))
         features = load_features(spark, folder)
-        return cls(features, stored_as.load(spark, folder, features.names))
+        return cls(features, stored_as.load(spark, folder, features.names), learner)
 
 
 def prepare_examples(
@@ -85,11 +97,15 @@ def prepare_examples(
 ) -> tuple[FeatureList, Examples]:
     """Fit features to the predictors of labelled training rows, and apply them to those rows."""
     features = fit_features(rows, spec.predictors())
-    prepared = features.apply(rows)
-    return features, Examples.gather(prepared, features.names, spec.label.name, spec.keys, keep)
+    prepared = features.apply(rows).selectExpr(
+        *spec.keys, *keep, *map(quoted, features.names), f"{spec.label.name} AS actual"
+    )
+    return features, Examples(prepared, tuple(features.names))
 
 
 def train(rows: DataFrame, spec: TableSpec, learner: Learner) -> Model:
     """Fit the preparation and the learner to labelled rows."""
     features, examples = prepare_examples(rows, spec)
-    return Model(features, learner.fit(examples))
+    if learner.is_iterative:
+        examples = examples.arranged(spec.keys)
+    return Model(features, learner.fit(examples), learner)

@@ -58,11 +58,16 @@ def one_hot_array(rows: DataFrame, column: str) -> DataFrame:
 
 
 def one_hot_columns(rows: DataFrame, column: str, prefix: str) -> DataFrame:
-    """The indicators of ``one_hot_array`` as columns, each named ``prefix`` plus its value."""
+    """The indicators of ``one_hot_array`` as columns, each named ``prefix`` plus its value.
+
+    Columns whose names differ only in case can be told apart with ``spark.sql.caseSensitive``.
+    """
     keyed = rows.withColumn("_value", text_or_null(column))
     found = collect_at_most(
         keyed.select("_value").dropna().distinct(), MAX_INDICATOR_COLUMNS, "indicator columns"
     )
-    return keyed.withColumns(
-        {prefix + value: F.expr(f"int(_value <=> {text_literal(value)})") for (value,) in sorted(found)}
-    ).drop("_value")
+    indicators = (
+        F.expr(f"int(_value <=> {text_literal(value)})").alias(prefix + value)
+        for (value,) in sorted(found)
+    )
+    return keyed.select("*", *indicators).drop("_value")

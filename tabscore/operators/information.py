@@ -86,7 +86,8 @@ def binned_information(
 def _digamma(x: str) -> str:
     """SQL for the digamma function at ``x >= 1``: six recurrence steps, then its series."""
     y = f"({x} + 6D)"
-    series = f"ln({y}) - 1 / (2 * {y}) - pow({y}, -2) / 12 + pow({y}, -4) / 120 - pow({y}, -6) / 252"
+    tail = f"pow({y}, -2) / 12 - pow({y}, -4) / 120 + pow({y}, -6) / 252"
+    series = f"ln({y}) - 1 / (2 * {y}) - ({tail})"
     return f"({series} - {' - '.join(f'1D / ({x} + {step})' for step in range(6))})"
 
 
@@ -102,7 +103,8 @@ def _neighbourhoods(points: DataFrame, k: int) -> DataFrame:
         F.expr("max(if(place = centre, n, NULL)) AS weight"),
         F.expr("collect_list(struct(value, n - int(place = centre) AS n)) AS near"),
     )
-    distances = f"flatten(transform(near, p -> array_repeat(abs(p.value - own), int(least(p.n, {k})))))"
+    copies = f"array_repeat(abs(p.value - own), int(least(p.n, {k})))"
+    distances = f"flatten(transform(near, p -> {copies}))"
     return (
         gathered.where("own IS NOT NULL")
         .selectExpr("*", f"array_max(slice(sort_array({distances}), 1, {k})) AS radius")

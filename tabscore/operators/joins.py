@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.sql_text import quoted
+from tabscore.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -32,8 +33,7 @@ def attach(
 
     key_hash = F.xxhash64(*keys)
     hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions).otherwise(1)
+    n_salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The salt must not depend on row order, or a task that is run again would route differently.
     row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
     salted = rows.withColumn("_salt", F.pmod(row_hash, n_salts).cast("int"))

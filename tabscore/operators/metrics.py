@@ -85,7 +85,7 @@ def weighted_metrics(counts: DataFrame) -> DataFrame:
 def classification_report(counts: DataFrame) -> DataFrame:
     """Per group, a row for each class that occurs, then accuracy, macro and weighted averages."""
     lines = [
-        *((str(no), *map(c.get, FIGURES), c["support"], c["occurs"]) for no, c in enumerate(_CLASSES)),
+        *((no, *map(c.get, FIGURES), c["support"], c["occurs"]) for no, c in enumerate(_CLASSES)),
         ("accuracy", "NULL", "NULL", _ACCURACY, _TOTAL, "true"),
         ("macro avg", *map(_macro, FIGURES), _TOTAL, "true"),
         ("weighted avg", *map(_weighted, FIGURES), _TOTAL, "true"),
@@ -120,6 +120,7 @@ def regression_metrics(
         f"{as_number(estimate)} - {as_number(actual)} AS error",
     )
     mse = "avg(error * error)"
+    unexplained = f"try_divide({mse}, var_pop(truth))"
     return (
         pairs.where("error IS NOT NULL")
         .groupBy(*groups)
@@ -128,7 +129,7 @@ def regression_metrics(
             F.expr("avg(abs(error)) AS mae"),
             F.expr(f"{mse} AS mse"),
             F.expr(f"sqrt({mse}) AS rmse"),
-            F.expr(f"if(min(truth) < max(truth), 1 - try_divide({mse}, var_pop(truth)), NULL) AS r2"),
+            F.expr(f"if(min(truth) < max(truth), 1 - {unexplained}, NULL) AS r2"),
         )
     )
 
@@ -141,7 +142,9 @@ def score_histogram(
         *groups, f"least(floor(probability * {n_bins}), {n_bins - 1}) AS bin"
     )
     sizes = ", ".join(f"count_if(bin = {number})" for number in range(n_bins))
-    totals = binned.groupBy(*groups).agg(F.expr(f"array({sizes}) AS sizes"), F.expr("count(*) AS n"))
+    totals = binned.groupBy(*groups).agg(
+        F.expr(f"array({sizes}) AS sizes"), F.expr("count(*) AS n")
+    )
     return totals.selectExpr("*", "posexplode(sizes) AS (bin, n_rows)").selectExpr(
         *groups, "bin", f"bin / {n_bins} AS lower_edge", "n_rows", "try_divide(n_rows, n) AS share"
     )

@@ -132,10 +132,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the narrowest type that holds all its values; null without any."""
     headers = checkpoint(_headers(lines))
     body = _split_body(lines, headers.select("file_id", F.size("names").alias("width")))
-    cells = body.select(
-        "file_id",
-        F.posexplode(F.when(~F.col("rejected"), field_values(F.col("fields")))).alias("pos", "text"),
-    )
+    texts = F.when(~F.col("rejected"), field_values(F.col("fields")))
+    cells = body.select("file_id", F.posexplode(texts).alias("pos", "text"))
     seen = cells.groupBy("file_id", "pos").agg(
         F.count("text").alias("n_values"), F.max(narrowest_type(F.col("text"))).alias("type_no")
     )

@@ -1,4 +1,4 @@
-"""Jobs that judge models against real labels: a saved model, or the predictions that others logged."""
+"""Jobs that judge a saved model, or the predictions that others logged, against real labels."""
 
 from collections.abc import Sequence
 
@@ -115,7 +115,8 @@ def audit_model(
 
     def write_importances() -> None:
         importances = permutation_importance(rows, weights, names, spec.keys).coalesce(1)
-        folder.json("permutation_importance", importances.sortWithinPartitions(F.desc("importance")))
+        largest_first = importances.sortWithinPartitions(F.desc("importance"), "feature")
+        folder.json("permutation_importance", largest_first)
 
     (counts, steps), explained, _ = concurrently(
         spark,
@@ -139,7 +140,8 @@ def audit_model(
 
 def saved_forest_importance(spark: SparkSession, model: str) -> DataFrame:
     """The impurity importance of every feature of the forest saved in a folder."""
-    return impurity_importance(read_table(spark, model, TREES_TABLE), load_features(spark, model).names)
+    nodes = read_table(spark, model, TREES_TABLE)
+    return impurity_importance(nodes, load_features(spark, model).names)
 
 
 def refresh_dashboard(

@@ -50,7 +50,7 @@ BUSINESS_VALUE = TableSpec(
 def with_ledger_rollups(
     businesses: DataFrame, ledger: DataFrame, only: set[str] | None = None
 ) -> DataFrame:
-    """Every business with all roll-ups of its entries, or ``only`` some; redeliveries count once."""
+    """Every business with all roll-ups of its entries, or ``only`` some. An entry counts once."""
     rollups = [rollup for rollup in BUSINESS_ROLLUPS if only is None or rollup.name in only]
     entries = drop_redeliveries(ledger.where("business_id IS NOT NULL"), ["entry_id"])
     return attach_rollups(businesses, clean_values(entries), "business_id", rollups)

@@ -17,7 +17,9 @@ from tabscore.spec import APPLICATIONS, TableSpec
 ORIGINAL_PREFIX = "original_"
 
 
-def load_applications(spark: SparkSession, source: Source, spec: TableSpec = APPLICATIONS) -> DataFrame:
+def load_applications(
+    spark: SparkSession, source: Source, spec: TableSpec = APPLICATIONS
+) -> DataFrame:
     """Each application once, however often the feed delivered it."""
     return drop_redeliveries(load_table(spark, source), spec.keys)
 

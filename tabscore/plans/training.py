@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabscore.functions.sql_text import quoted
 from tabscore.models.classifier import Examples
 from tabscore.models.forest import Forest
 from tabscore.models.learners import LEARNERS, Learner, LinearSvm, LogisticRegression, RandomForest
@@ -30,6 +31,7 @@ from tabscore.session import concurrently
 from tabscore.sources.inputs import Source, load_rows
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.tables import small_table
+from tabscore.sources.workspace import checkpoint
 from tabscore.spec import SEED, SURVEYS, TableSpec
 
 # The forest settings tried by default.
@@ -93,7 +95,8 @@ def train_model(
     model = publish_model(spark, train(rows.where("split = 'train'"), spec, learner), folder)
     if isinstance(model.classifier, Forest):
         OutputFolder(output).json("feature_importance", saved_forest_importance(spark, folder))
-    return model.score(rows).select(*spec.keys, spec.label.name, "split", "probability", "prediction")
+    scored = model.score(rows)
+    return scored.select(*spec.keys, spec.label.name, "split", "probability", "prediction")
 
 
 def fit_weights(
@@ -108,10 +111,11 @@ def fit_weights(
     Without both classes the objective has no minimum; nothing is then saved or returned.
     """
     features, examples = prepare_examples(spec.label.apply(load_rows(spark, surveys, spec)), spec)
+    examples = examples.arranged(spec.keys)
     if not examples.has_both_classes:
         return small_table(spark, [], "term string, weight double, n_rows bigint, objective double")
     weights = learner.fit(examples)
-    Model(features, weights).save(spark, model_folder(output, learner.name))
+    Model(features, weights, learner).save(spark, model_folder(output, learner.name))
     return weights.terms(spark).select(
         "*",
         F.lit(examples.n_rows).cast("bigint").alias("n_rows"),
@@ -120,13 +124,18 @@ def fit_weights(
 
 
 def search_and_refit(
-    labelled: DataFrame, spec: TableSpec, tuning: Tuning, fit_features: FitFeatures = fit_preparation
+    labelled: DataFrame,
+    spec: TableSpec,
+    tuning: Tuning,
+    fit_features: FitFeatures = fit_preparation,
 ) -> tuple[Model, list[Trial], Examples]:
     """Cross-validate every candidate on the same folds, then fit the best to all these rows."""
     folded = stratified_folds(labelled, spec.label.name, spec.keys, tuning.n_folds)
     features, examples = prepare_examples(folded, spec, fit_features, keep=("fold",))
+    examples = examples.arranged(spec.keys)
     trials = grid_search(examples, tuning.candidates(), tuning.n_folds, tuning.scoring)
-    return Model(features, best_trial(trials).learner.fit(examples)), trials, examples
+    best = best_trial(trials).learner
+    return Model(features, best.fit(examples), best), trials, examples
 
 
 def trial_table(spark: SparkSession, trials: Sequence[Trial], tuning: Tuning) -> DataFrame:
@@ -191,7 +200,8 @@ def tune_on_all_rows(
         if comparable
     ]
     schema = f"candidate_no int, fold int, n_test bigint, {tuning.scoring} double"
-    return small_table(spark, results, schema).join(trial_table(spark, trials, tuning), "candidate_no")
+    per_fold = small_table(spark, results, schema)
+    return per_fold.join(trial_table(spark, trials, tuning), "candidate_no")
 
 
 def cross_validate(
@@ -202,9 +212,10 @@ def cross_validate(
     spec: TableSpec = SURVEYS,
     n_folds: int = 5,
 ) -> DataFrame:
-    """Write and return every row's ``out_of_fold`` score; also ``fold_metrics`` and ``mean_metrics``."""
+    """Write and return all ``out_of_fold`` scores; also ``fold_metrics`` and ``mean_metrics``."""
     folder, label = OutputFolder(output), spec.label.name
-    rows = stratified_folds(spec.label.apply(load_rows(spark, surveys, spec)), label, spec.keys, n_folds)
+    labelled = spec.label.apply(load_rows(spark, surveys, spec))
+    rows = stratified_folds(labelled, label, spec.keys, n_folds)
     scores = folder.parquet("out_of_fold", out_of_fold_scores(rows, spec, learner, n_folds))
     per_fold = quality(scores.withColumnRenamed(label, "actual"), ["fold"])
     per_fold = folder.json("fold_metrics", per_fold)
@@ -224,11 +235,13 @@ def compare_learners(
     """Fit the learners side by side on one split; write and return their test ``comparison``."""
     rows = hold_out(load_rows(spark, surveys, spec), spec, test_share, seed)
     features, examples = prepare_examples(rows.where("split = 'train'"), spec)
+    examples = examples.arranged(spec.keys)
     fitted = concurrently(spark, [partial(learner.fit, examples) for learner in learners])
-    prepared = features.apply(rows.where("split = 'test'"), unseen="extra")
-    test = Examples.gather(prepared, features.names, spec.label.name, spec.keys)
+    prepared = features.apply(with_actual(rows.where("split = 'test'"), spec), unseen="extra")
+    test = checkpoint(prepared.select("actual", *map(quoted, features.names)))
     names = [learner.name for learner in learners]
-    results = quality(score_with_each(test.rows, dict(zip(names, fitted)), "model_name"), ["model_name"])
+    scored = score_with_each(test, dict(zip(names, fitted)), "model_name")
+    results = quality(scored, ["model_name"])
     listed = small_table(spark, [(name,) for name in names], "model_name string")
     counted = [name for name in results.columns if name != "roc_auc"]
     comparison = listed.join(results, "model_name", "left").fillna(0, counted)

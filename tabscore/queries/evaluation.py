@@ -82,9 +82,10 @@ def roc_auc_approx(spark: SparkSession, tables: str) -> DataFrame:
 
 def regression_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The errors of the models that estimate daily sales."""
-    log = read_table(spark, tables, "prediction_log").select(*BY_MODEL, "survey_id", "estimated_sales")
+    log = read_table(spark, tables, "prediction_log")
+    guesses = log.select(*BY_MODEL, "survey_id", "estimated_sales").dropna()
     sales = read_table(spark, tables, "surveys").select("survey_id", "daily_sales")
-    estimates = attach(log.dropna(), sales, SURVEYS.keys, "inner")
+    estimates = attach(guesses, sales, SURVEYS.keys, "inner")
     return metrics.regression_metrics(estimates, "daily_sales", "estimated_sales", BY_MODEL)
 
 
@@ -107,7 +108,9 @@ def district_weighted_metrics(spark: SparkSession, tables: str) -> DataFrame:
         "business_id", text_or_null("district").alias("district")
     )
     surveys = evaluation.with_actual(read_table(spark, tables, "surveys"), SURVEYS)
-    located = attach(surveys.select("survey_id", "business_id", "actual"), districts, ["business_id"])
+    labels = surveys.select("survey_id", "business_id", "actual")
+    located = attach(labels, districts, ["business_id"])
     log = read_table(spark, tables, "prediction_log").select(*BY_MODEL, "survey_id", "prediction")
     outcomes = attach(log, checkpoint(located.drop("business_id")), SURVEYS.keys, "inner")
-    return metrics.weighted_metrics(metrics.confusion_counts(outcomes, groups)).drop(*metrics.COUNTS)
+    counts = metrics.confusion_counts(outcomes, groups)
+    return metrics.weighted_metrics(counts).drop(*metrics.COUNTS)

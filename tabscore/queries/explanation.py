@@ -46,12 +46,13 @@ def permutation_importance(spark: SparkSession, tables: str) -> DataFrame:
 def tree_contributions(spark: SparkSession, tables: str) -> DataFrame:
     """Each feature's part in each application's forest probability."""
     model = Model.load(spark, tables, Forest)
-    rows = contributions.add_forest_contributions(_applications(spark, tables, model), model.classifier)
+    applications = _applications(spark, tables, model)
+    rows = contributions.add_forest_contributions(applications, model.classifier)
     return contributions.contribution_rows(rows, model.features.names, APPLICATIONS.keys)
 
 
 def background_contributions(spark: SparkSession, tables: str) -> DataFrame:
-    """As ``tree_contributions``, but measured against today's surveys instead of the training rows."""
+    """As ``tree_contributions``, but against today's surveys instead of the training rows."""
     model = Model.load(spark, tables, Forest)
     rows = contributions.add_background_contributions(
         _applications(spark, tables, model), model.classifier, _surveys(spark, tables, model)
@@ -79,7 +80,8 @@ def local_surrogate(spark: SparkSession, tables: str) -> DataFrame:
 def decline_reasons(spark: SparkSession, tables: str) -> DataFrame:
     """The three features that hurt each declined application most."""
     model = Model.load(spark, tables, Forest)
-    declined = model.classifier.transform(_applications(spark, tables, model)).where("prediction = 0")
+    scored = model.classifier.transform(_applications(spark, tables, model))
+    declined = scored.where("prediction = 0")
     explained = contributions.add_forest_contributions(declined, model.classifier)
     kept = ["application_id", "probability"]
     return contributions.adverse_reasons(explained, model.features.names, kept).select(

@@ -12,6 +12,7 @@ from tabscore.operators.rollups import approximate_num_unique
 from tabscore.operators.synthesis import date_features, raw_numbers, synthesize
 from tabscore.plans import features, ledger
 from tabscore.queries.given import all_surveys, delivered_entries
+from tabscore.sources.feature_store import feature_table
 from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import new_folder
 from tabscore.spec import MEASURES, SURVEYS
@@ -76,12 +77,25 @@ def synthesize_features(spark: SparkSession, tables: str) -> DataFrame:
     return saved.apply(surveys).select("survey_id", saved.as_array().alias("features"))
 
 
+def feature_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """The fifty training features in order, each with its definition and fitted state."""
+    fitted = features.fit_generated_features(all_surveys(spark, tables), SURVEYS)
+    return feature_table(spark, fitted)
+
+
 def auto_features_job(spark: SparkSession, tables: str) -> DataFrame:
     """The fifty generated features, ranked against the label, with the best twenty marked."""
     surveys = read_table(spark, tables, "surveys")
     return features.generate_features(spark, surveys, new_folder(spark, "selection"))
 
 
+def select_k_best(spark: SparkSession, tables: str) -> DataFrame:
+    """The surveys with their twenty most telling generated features and their label."""
+    output = new_folder(spark, "selection")
+    features.generate_features(spark, read_table(spark, tables, "surveys"), output)
+    return read_table(spark, output, "selected_features")
+
+
 def ledger_rollups(spark: SparkSession, tables: str) -> DataFrame:
     """Every business with the nine aggregates of its ledger entries."""
     businesses = read_table(spark, tables, "businesses").select("business_id")
@@ -104,6 +118,7 @@ def combine_features(spark: SparkSession, tables: str) -> DataFrame:
     """Survey measures and profile figures side by side, with every survey and every business."""
     figures = ("days_open", "monthly_sales", "inventory_value")
     surveys = read_table(spark, tables, "surveys").select("survey_id", "business_id", *MEASURES)
-    profiles = read_table(spark, tables, "businesses").select("business_id", "daily_sales", *figures)
+    businesses = read_table(spark, tables, "businesses")
+    profiles = businesses.select("business_id", "daily_sales", *figures)
     merged = side_by_side(clean_values(surveys), profiles, "business_id", ("survey", "business"))
     return merged.select(*surveys.columns, *figures, "origin")

@@ -1,8 +1,8 @@
 SELECT *
 FROM (
   PIVOT (SELECT * FROM survey_numbers JOIN scalers USING (field_name)) ON field_name IN (
-    'age', 'years_experience', 'years_location', 'weekday_hours', 'weekend_hours', 'total_inventory',
-    'monthly_purchases', 'daily_sales', 'monthly_revenue', 'total_employees')
+    'age', 'years_experience', 'years_location', 'weekday_hours', 'weekend_hours',
+    'total_inventory', 'monthly_purchases', 'daily_sales', 'monthly_revenue', 'total_employees')
   USING max(coalesce(value, mean)) GROUP BY survey_id)
 JOIN (
   PIVOT (SELECT * FROM survey_texts) ON field_name IN (

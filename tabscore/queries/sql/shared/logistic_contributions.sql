@@ -2,6 +2,7 @@
 SELECT form, id, feature, x, weight * (x - mean) AS contribution
 FROM form_features
 JOIN saved_weights ON term = feature
-JOIN (SELECT feature, avg(x) AS mean FROM form_features WHERE scorable AND form = 'survey' GROUP BY 1)
-  USING (feature)
+JOIN (
+  SELECT feature, avg(x) AS mean FROM form_features
+  WHERE scorable AND form = 'survey' GROUP BY feature) USING (feature)
 WHERE scorable

@@ -5,6 +5,6 @@ PIVOT (
   FROM survey_numbers
   WINDOW measure AS (PARTITION BY field_name)
 ) ON field_name IN (
-    'age', 'years_experience', 'years_location', 'weekday_hours', 'weekend_hours', 'total_inventory',
-    'monthly_purchases', 'daily_sales', 'monthly_revenue', 'total_employees')
+    'age', 'years_experience', 'years_location', 'weekday_hours', 'weekend_hours',
+    'total_inventory', 'monthly_purchases', 'daily_sales', 'monthly_revenue', 'total_employees')
 USING max(scaled)

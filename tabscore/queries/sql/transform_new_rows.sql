@@ -7,8 +7,8 @@ SELECT application_id,
   application_id IN (SELECT application_id FROM prepared_applications WHERE x IS NULL) AS has_unseen
 FROM (
   PIVOT (SELECT * FROM prepared_applications) ON field_name IN (
-    'age', 'years_experience', 'years_location', 'weekday_hours', 'weekend_hours', 'total_inventory',
-    'monthly_purchases', 'daily_sales', 'monthly_revenue', 'total_employees',
+    'age', 'years_experience', 'years_location', 'weekday_hours', 'weekend_hours',
+    'total_inventory', 'monthly_purchases', 'daily_sales', 'monthly_revenue', 'total_employees',
     'business_type', 'location_type', 'ownership_type', 'education_level', 'customer_segment',
     'payment_methods', 'business_registration')
   USING max(x))

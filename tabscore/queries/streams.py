@@ -1,21 +1,31 @@
-"""Backfills: each streaming job run over a stored table, replayed in the order it arrived."""
+"""Backfills: the streaming jobs run over a stored table, replayed in the order it arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.models.forest import Forest
 from tabscore.models.model import Model
-from tabscore.queries.given import field_rules, header_renames
+from tabscore.queries.given import all_surveys, delivered_entries, field_rules
+from tabscore.sources import schemas
 from tabscore.sources.tables import read_table
 from tabscore.sources.workspace import new_folder
-from tabscore.spec import QUALIFIED, SURVEYS
+from tabscore.spec import APPLICATIONS, QUALIFIED, SURVEYS
 from tabscore.streaming import aggregates, ingestion, scoring
-from tabscore.streaming.feeds import replay, replay_uploads
+from tabscore.streaming.feeds import replay
+
+
+def _surveys(spark: SparkSession, tables: str) -> DataFrame:
+    return replay(all_surveys(spark, tables), "survey_id", schemas.survey_schema(SURVEYS))
+
+
+def _applications(spark: SparkSession, tables: str) -> DataFrame:
+    delivered = read_table(spark, tables, "applications")
+    return replay(delivered, "received_at", schemas.application_schema(APPLICATIONS))
 
 
 def stream_ingest_surveys(spark: SparkSession, tables: str) -> DataFrame:
-    """Every survey, cleaned and labelled, from the accepted or the quarantine table."""
-    stream = replay(read_table(spark, tables, "surveys"), "survey_id")
-    job = ingestion.ingest_surveys(stream, field_rules(spark, tables), new_folder(spark, "ingest"))
+    """Every survey, cleaned and labelled, from among the accepted or the quarantined ones."""
+    rules, output = field_rules(spark, tables), new_folder(spark, "ingest")
+    job = ingestion.ingest_surveys(spark, _surveys(spark, tables), rules, output)
     return job.result().selectExpr(
         "survey_id",
         "date(submitted_at) AS submitted_day",
@@ -25,46 +35,34 @@ def stream_ingest_surveys(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def stream_survey_uploads(spark: SparkSession, tables: str) -> DataFrame:
-    """The load report of every uploaded file."""
-    stream = replay_uploads(read_table(spark, tables, "survey_lines"))
-    renames = header_renames(spark, tables)
-    return ingestion.ingest_uploads(stream, renames, new_folder(spark, "ingest")).result()
-
-
 def stream_score_applications(spark: SparkSession, tables: str) -> DataFrame:
     """Every application once: scored by the saved forest, or quarantined."""
-    stream = replay(read_table(spark, tables, "applications"), "received_at")
-    model = Model.load(spark, tables, Forest)
-    job = scoring.score_applications(stream, model, new_folder(spark, "scores"))
+    model, output = Model.load(spark, tables, Forest), new_folder(spark, "scores")
+    job = scoring.score_applications(spark, _applications(spark, tables), model, output)
     return job.result().drop("answers")
 
 
 def latest_score_upsert(spark: SparkSession, tables: str) -> DataFrame:
     """The score of each business's newest scorable application."""
-    stream = replay(read_table(spark, tables, "applications"), "received_at")
-    model = Model.load(spark, tables, Forest)
-    return scoring.track_latest_scores(stream, model, new_folder(spark, "latest")).result()
+    model, output = Model.load(spark, tables, Forest), new_folder(spark, "latest")
+    return scoring.track_latest_scores(spark, _applications(spark, tables), model, output).result()
 
 
 def stream_ledger_rollups(spark: SparkSession, tables: str) -> DataFrame:
     """The running roll-ups of every business in the ledger."""
-    entries = read_table(spark, tables, "ledger_entries").select(
-        "entry_id", "business_id", "received_at", "amount", "on_credit"
-    )
-    job = aggregates.track_ledger_rollups(replay(entries, "received_at"), new_folder(spark, "ledger"))
+    entries = replay(delivered_entries(spark, tables), "received_at", schemas.LEDGER_SCHEMA)
+    job = aggregates.track_ledger_rollups(spark, entries, new_folder(spark, "ledger"))
     return job.result().drop("amount_std")
 
 
 def stream_model_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """Each model's confusion counts, accuracy and F1, day by day."""
-    stream = replay(read_table(spark, tables, "prediction_log"), "log_id")
-    surveys = read_table(spark, tables, "surveys")
-    return aggregates.track_model_metrics(stream, surveys, new_folder(spark, "metrics")).result()
+    log, surveys = read_table(spark, tables, "prediction_log"), read_table(spark, tables, "surveys")
+    stream, output = replay(log, "log_id", schemas.PREDICTION_LOG_SCHEMA), new_folder(spark, "days")
+    return aggregates.track_model_metrics(spark, stream, surveys, output).result()
 
 
 def stream_scaler_state(spark: SparkSession, tables: str) -> DataFrame:
     """The fill value and deviation of every measure after the last survey."""
-    measures = read_table(spark, tables, "surveys").select("survey_id", *SURVEYS.measures)
-    stream = replay(measures, "survey_id")
-    return aggregates.track_scaler_state(stream, new_folder(spark, "scaler")).result()
+    job = aggregates.track_scaler_state(spark, _surveys(spark, tables), new_folder(spark, "scaler"))
+    return job.result()

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.models import learners
 from tabscore.models.model import train
-from tabscore.operators.neighbours import NeighbourSearch, nearest_neighbours, vote
-from tabscore.operators.preparation import fit_scalers
+from tabscore.operators.neighbours import NeighbourSearch, vote
 from tabscore.plans import ledger, training
 from tabscore.plans.end_to_end import train_and_score
+from tabscore.plans.neighbours import find_neighbours, tune_neighbours
 from tabscore.queries.features import AS_OF
 from tabscore.queries.given import all_surveys, delivered_entries, distinct_applications
 from tabscore.settings import DEFAULT_SETTINGS, load_settings, run_job
@@ -16,7 +16,7 @@ from tabscore.sources.workspace import new_folder, stage
 from tabscore.spec import QUALIFIED, SURVEYS
 
 LOGISTIC_TUNING = training.Tuning(learners.LogisticRegression.name, {"c": (0.1, 1.0, 10.0)})
-QUICK_SEARCH = NeighbourSearch(reach=0.6)
+QUICK_SEARCH = NeighbourSearch(reach=0.8)
 
 
 def train_to_score_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -36,7 +36,7 @@ def _surveys_and_output(spark: SparkSession, tables: str) -> tuple[DataFrame, st
 
 
 def model_training_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The 24 forest candidates with their cross-validated accuracy, and the best one's test result."""
+    """The 24 forest candidates with their cross-validated accuracy; the best one also tested."""
     return training.tune_model(spark, *_surveys_and_output(spark, tables))
 
 
@@ -85,7 +85,9 @@ def train_naive_bayes(spark: SparkSession, tables: str) -> DataFrame:
 def logistic_grid_search(spark: SparkSession, tables: str) -> DataFrame:
     """The accuracy of three strengths of regularisation on each of three folds."""
     folds = training.tune_on_all_rows(spark, *_surveys_and_output(spark, tables), LOGISTIC_TUNING)
-    return folds.select("candidate_no", "fold", "c", "n_test", "accuracy", "mean_accuracy", "is_best")
+    return folds.select(
+        "candidate_no", "fold", "c", "n_test", "accuracy", "mean_accuracy", "is_best"
+    )
 
 
 def forest_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,18 +120,8 @@ def train_on_ledger_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _neighbour_votes(spark: SparkSession, tables: str, search: NeighbourSearch) -> DataFrame:
-    surveys = QUALIFIED.apply(read_table(spark, tables, "surveys"))
-    scalers = fit_scalers(surveys, SURVEYS.predictors().measures)
-    found = nearest_neighbours(
-        candidates=scalers.apply(surveys),
-        queries=scalers.apply(distinct_applications(spark, tables)),
-        features=scalers.names,
-        candidate_key="survey_id",
-        query_key="application_id",
-        label=QUALIFIED.name,
-        search=search,
-    )
-    return vote(found)
+    surveys = read_table(spark, tables, "surveys")
+    return vote(find_neighbours(surveys, distinct_applications(spark, tables), search))
 
 
 def knn_classify(spark: SparkSession, tables: str) -> DataFrame:
@@ -148,3 +140,8 @@ def knn_classify_approx(spark: SparkSession, tables: str) -> DataFrame:
     return _neighbour_votes(spark, tables, QUICK_SEARCH).selectExpr(
         "application_id", "neighbours.id AS neighbour_ids", "probability", "prediction"
     )
+
+
+def knn_grid_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The cross-validated accuracy of the neighbour vote by metric, count and weighting."""
+    return tune_neighbours(spark, *_surveys_and_output(spark, tables))

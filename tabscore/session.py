@@ -25,6 +25,11 @@ def session_builder(app_name: str = "tabscore") -> SparkSession.Builder:
     )
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives a shuffle before it merges small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit the actions together, so that one's idle executors work on another.
 

@@ -1,6 +1,7 @@
-"""Streaming jobs. Each takes a streaming DataFrame and an output folder and starts its queries.
+"""Streaming jobs. Each takes a feed and an output folder, starts its query and returns a handle.
 
-Progress is checkpointed inside the output folder: starting a job again with the same folder
-carries on where it stopped, without losing or doubling a row. No job sets a watermark, because
-rows that are months late still count.
+A feed is a folder in which files arrive, or any streaming DataFrame. With an ``interval`` a job
+keeps running; without one it works off what is there and ends. Progress is checkpointed inside
+the output folder: starting a job again carries on where it stopped, without losing or doubling a
+row. No job sets a watermark, because rows that are months late still count.
 """

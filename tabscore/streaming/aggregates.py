@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.operators.cleaning import drop_redeliveries
@@ -11,9 +11,12 @@ from tabscore.operators.preparation import scaler_state
 from tabscore.operators.rollups import Rollup, roll_up
 from tabscore.plans.evaluation import logged_outcomes
 from tabscore.plans.ledger import BUSINESS_ROLLUPS
+from tabscore.sources.inputs import Source, load_table
 from tabscore.sources.keyed_table import KeyedTable
 from tabscore.sources.outputs import OutputFolder
+from tabscore.sources.schemas import LEDGER_SCHEMA, PREDICTION_LOG_SCHEMA, survey_schema
 from tabscore.spec import SURVEYS, TableSpec
+from tabscore.streaming.feeds import watch_rows
 from tabscore.streaming.running import StreamingJob, start, state_on_disk
 
 RUNNING_ROLLUPS = tuple(r for r in BUSINESS_ROLLUPS if r.primitive not in ("num_unique", "mode"))
@@ -31,45 +34,53 @@ def _keep_current(
 
 
 def track_ledger_rollups(
-    entries: DataFrame,
+    spark: SparkSession,
+    ledger: Source,
     output: str,
     rollups: Sequence[Rollup] = RUNNING_ROLLUPS,
     interval: str | None = None,
 ) -> StreamingJob:
     """Keep each business's roll-ups in ``ledger_rollups``, counting every entry id once."""
-    fresh = drop_redeliveries(entries.where("business_id IS NOT NULL"), ["entry_id"])
-    rolled_up = roll_up(fresh, "business_id", rollups)
-    with state_on_disk(entries.sparkSession):
+    entries = watch_rows(spark, ledger, LEDGER_SCHEMA).where("business_id IS NOT NULL")
+    rolled_up = roll_up(drop_redeliveries(entries, ["entry_id"]), "business_id", rollups)
+    with state_on_disk(spark):
         return _keep_current(rolled_up, "business_id", output, "ledger_rollups", interval)
 
 
 def track_scaler_state(
-    surveys: DataFrame, output: str, spec: TableSpec = SURVEYS, interval: str | None = None
+    spark: SparkSession,
+    surveys: Source,
+    output: str,
+    spec: TableSpec = SURVEYS,
+    interval: str | None = None,
 ) -> StreamingJob:
     """Keep ``scaler_state`` equal to what fitting on all surveys so far would give."""
-    state = scaler_state(surveys, spec.measures)
+    state = scaler_state(watch_rows(spark, surveys, survey_schema(spec)), spec.measures)
     return _keep_current(state, "field_name", output, "scaler_state", interval)
 
 
 def track_model_metrics(
-    log: DataFrame,
-    surveys: DataFrame,
+    spark: SparkSession,
+    prediction_log: Source,
+    surveys: Source,
     output: str,
     spec: TableSpec = SURVEYS,
     interval: str | None = None,
 ) -> StreamingJob:
-    """Keep each model's confusion counts, accuracy and F1 per day in ``daily_metrics``.
+    """Keep each logged model's confusion counts, accuracy and F1 per day in ``daily_metrics``.
 
-    The stored counts are the only state: a batch adds its own to those of the days it touches.
+    ``surveys`` is a stored table. The stored counts are the only state: a batch adds its own to
+    those of the days it touches.
     """
-    keys = ("model_name", "scored_day")
+    keys, known = ("model_name", "scored_day"), load_table(spark, surveys)
     schema = """model_name string, scored_day date, tp bigint, fp bigint, fn bigint, tn bigint,
         accuracy double, f1 double"""
     table = KeyedTable(OutputFolder(output).location("daily_metrics"), schema, keys)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        said = batch.selectExpr("model_name", "date(scored_at) AS scored_day", *spec.keys, "prediction")
-        counts = confusion_counts(logged_outcomes(said, surveys, spec), keys)
+        day = "date(scored_at) AS scored_day"
+        said = batch.selectExpr("model_name", day, *spec.keys, "prediction")
+        counts = confusion_counts(logged_outcomes(said, known, spec), keys)
         both = counts.withColumn("touched", F.lit(True)).unionByName(
             table.read(batch.sparkSession), allowMissingColumns=True
         )
@@ -79,5 +90,6 @@ def track_model_metrics(
         changed = binary_metrics(totals.where("touched")).select(*keys, *COUNTS, "accuracy", "f1")
         table.upsert(changed, batch_id)
 
-    query = start(log.writeStream.foreachBatch(add_batch), output, "daily_metrics", interval)
-    return StreamingJob(query, lambda: table.read(log.sparkSession))
+    stream = watch_rows(spark, prediction_log, PREDICTION_LOG_SCHEMA)
+    query = start(stream.writeStream.foreachBatch(add_batch), output, "daily_metrics", interval)
+    return StreamingJob(query, lambda: table.read(spark))

@@ -4,48 +4,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabscore.sources.inputs import locate_lines
+from tabscore.sources.inputs import Source, locate_lines
 from tabscore.sources.workspace import new_folder
 
 FILES_PER_BATCH = 1_000
 REPLAY_BATCHES = 3
 
 
-def watch_parquet(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
+def watch_rows(
+    spark: SparkSession,
+    feed: Source,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder, oldest file first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """A stream as given, or the rows of the Parquet files that appear in a folder, oldest first."""
+    if isinstance(feed, DataFrame):
+        return feed
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(feed)
 
 
-def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def watch_uploads(
+    spark: SparkSession, feed: Source, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The lines of the CSV files that appear in or below a folder. A file never spans batches."""
+    if isinstance(feed, DataFrame):
+        return feed
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return locate_lines(reader.text(folder, recursiveFileLookup=True))
+    return locate_lines(reader.text(feed, recursiveFileLookup=True))
 
 
-def replay(table: DataFrame, order: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(table: DataFrame, order: str, schema: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored table as a stream of at least ``n_batches``, by rising ``order``."""
     spark, folder = table.sparkSession, new_folder(table.sparkSession, "replay")
     shares = [number / n_batches for number in range(1, n_batches + 1)]
-    cuts = (table.select(F.percentile_approx(order, shares)).first()[0] or [])[:-1]
-    dtype = table.schema[order].dataType
-    batch_no = sum(
-        (F.when(F.col(order) > F.lit(str(cut)).cast(dtype), 1).otherwise(0) for cut in cuts), F.lit(0)
-    )
+    batch_ends = table.select(F.percentile_approx(order, shares)).first()[0] or []
+    batch_no = F.lit(0)
+    for end in batch_ends[:-1]:
+        is_later = F.col(order) > F.lit(str(end)).cast(table.schema[order].dataType)
+        batch_no += F.when(is_later, 1).otherwise(0)
     for number in range(n_batches):
         table.where(batch_no == number).write.mode("append").parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_parquet(spark, folder, table.schema, n_files // n_batches)
-
-
-def replay_uploads(lines: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Restore archived uploads, a table of lines, as CSV files and watch the folder they are in."""
-    spark, folder = lines.sparkSession, new_folder(lines.sparkSession, "uploads")
-    in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
-    in_order.select("file_id", "line_text").write.partitionBy("file_id").text(folder)
-    files_per_batch = max(-(-lines.where("line_no = 1").count() // n_batches), 1)
-    archived_id = F.regexp_extract("file_id", r"file_id=([^/]+)/[^/]+$", 1)
-    return watch_uploads(spark, folder, files_per_batch).withColumn(
-        "file_id", archived_id.cast(lines.schema["file_id"].dataType)
-    )
+    n_files = len(spark.read.schema(schema).parquet(folder).inputFiles())
+    return watch_rows(spark, folder, schema, n_files // n_batches)

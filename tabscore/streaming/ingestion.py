@@ -1,57 +1,62 @@
 """Taking in surveys as they arrive, as typed rows or as uploaded files."""
 
-from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.operators.cleaning import clean_values
 from tabscore.operators.uploads import parse_lines, rejected_lines
-from tabscore.operators.validation import FieldRule, route_cleaned_rows
+from tabscore.operators.validation import route_cleaned_rows
 from tabscore.plans.ingestion import labelled_records, load_report
+from tabscore.plans.validation import Rules, load_rules
 from tabscore.session import concurrently
-from tabscore.sources.inputs import number_lines
+from tabscore.sources.files import matching_paths
+from tabscore.sources.inputs import Renames, Source, load_renames, number_lines
+from tabscore.sources.schemas import survey_schema
 from tabscore.sources.tables import small_table, table_path
 from tabscore.sources.workspace import checkpoint
 from tabscore.spec import SURVEYS, TableSpec
+from tabscore.streaming.feeds import watch_rows, watch_uploads
 from tabscore.streaming.running import StreamingJob, append_by, start
 
 _LOAD_COUNTS = "n_rejected bigint, n_dropped bigint, n_loaded bigint, n_qualified bigint"
 
 
 def ingest_surveys(
-    surveys: DataFrame,
-    rules: Sequence[FieldRule],
+    spark: SparkSession,
+    surveys: Source,
+    rules: Rules,
     output: str,
     spec: TableSpec = SURVEYS,
     interval: str | None = None,
 ) -> StreamingJob:
-    """Clean and label each survey and append it to ``surveys``, under its ``destination``.
+    """Clean and label each arriving survey and append it to ``surveys``, by ``destination``.
 
     That is ``accepted``, or ``quarantine`` with the failed fields as the reasons.
     """
-    routed = route_cleaned_rows(spec.label.apply(clean_values(surveys)), rules)
+    cleaned = clean_values(watch_rows(spark, surveys, survey_schema(spec)))
+    routed = route_cleaned_rows(spec.label.apply(cleaned), load_rules(spark, rules))
     return append_by(routed, "destination", output, "surveys", interval)
 
 
 def ingest_uploads(
-    uploads: DataFrame,
-    renames: Mapping[str, str],
+    spark: SparkSession,
+    uploads: Source,
     output: str,
+    renames: Renames = None,
     spec: TableSpec = SURVEYS,
     interval: str | None = None,
 ) -> StreamingJob:
-    """Load each file of ``feeds.watch_uploads`` once; the result is the per-file ``load_report``.
+    """Load each arriving CSV file once, and keep the per-file ``load_report``.
 
     Complete records go to ``labelled`` and overlong lines to ``rejected_lines``. Every batch has
     its own partition of the three tables, so one that is repeated replaces its earlier attempt.
     """
-    spark = uploads.sparkSession
+    stream, new_names = watch_uploads(spark, uploads), load_renames(spark, renames)
 
     def load_batch(located: DataFrame, batch_id: int) -> None:
         lines = number_lines(checkpoint(located))
-        parsed = checkpoint(parse_lines(lines, spec, renames).drop("unreadable"))
+        parsed = checkpoint(parse_lines(lines, spec, new_names).drop("unreadable"))
         tables = {
             "labelled": labelled_records(parsed, spec),
             "rejected_lines": rejected_lines(parsed),
@@ -64,13 +69,11 @@ def ingest_uploads(
         concurrently(located.sparkSession, writes)
 
     def read_report() -> DataFrame:
-        schema = f"file_id {dict(uploads.dtypes)['file_id']}, {_LOAD_COUNTS}"
-        try:
-            return spark.read.schema(schema).parquet(table_path(output, "load_report")).drop("batch")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        path = table_path(output, "load_report")
+        schema = f"file_id {dict(stream.dtypes)['file_id']}, {_LOAD_COUNTS}"
+        if not matching_paths(spark, path):
             return small_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(path).drop("batch")
 
-    query = start(uploads.writeStream.foreachBatch(load_batch), output, "uploads", interval)
+    query = start(stream.writeStream.foreachBatch(load_batch), output, "uploads", interval)
     return StreamingJob(query, read_report)

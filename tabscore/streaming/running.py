@@ -34,7 +34,7 @@ class StreamingJob:
 
 
 def start(writer: DataStreamWriter, output: str, name: str, interval: str | None) -> StreamingQuery:
-    """Start a query that runs every ``interval``, or without one works off what is there and ends."""
+    """Start a query that runs every ``interval``, or else works off what is there and ends."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     progress = OutputFolder(output).location(f"_progress/{name}")
     return writer.option("checkpointLocation", progress).trigger(**trigger).start()

@@ -1,67 +1,88 @@
 """Scoring applications as they arrive."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.sql_text import quoted
 from tabscore.models.model import Model
 from tabscore.operators.cleaning import drop_redeliveries
+from tabscore.sources.inputs import Source
 from tabscore.sources.keyed_table import KeyedTable
 from tabscore.sources.outputs import OutputFolder
-from tabscore.spec import APPLICATIONS
+from tabscore.sources.schemas import application_schema
+from tabscore.spec import APPLICATIONS, TableSpec
+from tabscore.streaming.feeds import watch_rows
 from tabscore.streaming.running import StreamingJob, append_by, start, state_on_disk
 
 _CARRIED = ("application_id", "business_id", "received_at")
 _RECENCY = ("submitted_at", "application_id")
 
 
+def _loaded(spark: SparkSession, model: Model | str) -> Model:
+    return model if isinstance(model, Model) else Model.load(spark, model)
+
+
 def score_applications(
-    applications: DataFrame, model: Model, output: str, interval: str | None = None
+    spark: SparkSession,
+    applications: Source,
+    model: Model | str,
+    output: str,
+    application_spec: TableSpec = APPLICATIONS,
+    interval: str | None = None,
 ) -> StreamingJob:
-    """Append each application once to ``scores``, under the ``status`` scored or quarantined.
+    """Append each arriving application once to ``scores``, by ``status``: scored or quarantined.
 
     One with a category that the model has not seen is quarantined, with its ``answers`` in place
     of a score. A redelivery may come at any time, so the ids seen are kept for good, on disk.
     """
-    fresh = drop_redeliveries(applications, APPLICATIONS.keys)
+    model, scorable = _loaded(spark, model), F.col("scorable")
+    stream = watch_rows(spark, applications, application_schema(application_spec))
+    fresh = drop_redeliveries(stream, application_spec.keys)
     answers = F.struct(*map(quoted, model.features.source_columns))
-    scorable = F.col("scorable")
     prepared = model.features.apply(fresh.withColumn("answers", answers))
     prepared = prepared.withColumn("scorable", model.features.is_scorable())
     # Both kinds of rows share one pass, so the unscorable ones are given stand-in features.
-    scored = model.classifier.transform(prepared.fillna(0, list(map(quoted, model.features.names))))
-    results = scored.select(
+    complete = prepared.fillna(0, [quoted(name) for name in model.features.names])
+    results = model.classifier.transform(complete).select(
         *_CARRIED,
         F.when(scorable, "scored").otherwise("quarantined").alias("status"),
         *(F.when(scorable, F.col(name)).alias(name) for name in ("probability", "prediction")),
         F.when(~scorable, F.col("answers")).alias("answers"),
     )
-    with state_on_disk(applications.sparkSession):
+    with state_on_disk(spark):
         return append_by(results, "status", output, "scores", interval)
 
 
 def latest_scores_table(output: str) -> KeyedTable:
+    """The table that ``track_latest_scores`` keeps in an output folder."""
     schema = """business_id bigint, application_id bigint, submitted_at timestamp_ntz,
         probability double, prediction int"""
-    return KeyedTable(OutputFolder(output).location("latest_scores"), schema, ("business_id",), _RECENCY)
+    path = OutputFolder(output).location("latest_scores")
+    return KeyedTable(path, schema, keys=("business_id",), newest_by=_RECENCY)
 
 
 def track_latest_scores(
-    applications: DataFrame, model: Model, output: str, interval: str | None = None
+    spark: SparkSession,
+    applications: Source,
+    model: Model | str,
+    output: str,
+    application_spec: TableSpec = APPLICATIONS,
+    interval: str | None = None,
 ) -> StreamingJob:
     """Keep, per business, the score of its most recently submitted scorable application.
 
     An application without a time is the oldest, and a tie goes to the larger id. Recency alone
     decides, so late arrivals and redeliveries need no state.
     """
-    table, features = latest_scores_table(output), model.features
+    table, model = latest_scores_table(output), _loaded(spark, model)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        candidates = features.scorable_rows(batch.where("business_id IS NOT NULL"))
-        newest = F.max(F.struct(*_RECENCY, *map(quoted, features.names))).alias("newest")
+        candidates = model.features.scorable_rows(batch.where("business_id IS NOT NULL"))
+        newest = F.max(F.struct(*_RECENCY, *map(quoted, model.features.names))).alias("newest")
         winners = candidates.groupBy("business_id").agg(newest).select("business_id", "newest.*")
         scored = model.classifier.transform(winners)
         table.upsert(scored.select("business_id", *_RECENCY, "probability", "prediction"), batch_id)
 
-    query = start(applications.writeStream.foreachBatch(merge), output, "latest_scores", interval)
-    return StreamingJob(query, lambda: table.read(applications.sparkSession))
+    stream = watch_rows(spark, applications, application_schema(application_spec))
+    query = start(stream.writeStream.foreachBatch(merge), output, "latest_scores", interval)
+    return StreamingJob(query, lambda: table.read(spark))

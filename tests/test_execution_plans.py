@@ -58,7 +58,8 @@ def test_all_rollups_share_one_scan_of_the_ledger(spark, small_tables, plan):
     ],
 )
 def test_row_level_results_stay_distributed_and_in_the_jvm(spark, small_tables, plan, query):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan(query(spark, small_tables)))
+    text = plan(query(spark, small_tables))
+    assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", text)
 
 
 @pytest.mark.parametrize(

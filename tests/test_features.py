@@ -3,7 +3,6 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tabscore.functions.sql_text import quoted
 from tabscore.operators.features import Feature
 from tabscore.operators.preparation import fit_encoders, fit_scalers
 from tabscore.operators.profiles import ProfileColumns, add_domain_features, segment_indicators
@@ -36,7 +35,7 @@ def test_codes_are_the_same_whether_joined_or_inline(spark, table, tmp_path, max
 
     coded = features.apply(known)
     assert [row[1] for row in tuples(coded)] == [1, 2, 4, 0, 6, 5, 3]
-    restored = [row[1] for row in tuples(features.restore(coded).select(*map(quoted, known.columns)))]
+    restored = [row["walk.in"] for row in features.restore(coded).orderBy("id").collect()]
     assert restored == ["a", "b", "missing", *values[3:]]
 
     new = table(schema, [(0, "new", "small")])
@@ -112,11 +111,17 @@ def test_segments_become_named_indicators(profiles):
     assert tuples(marked) == [(1, 1, 0), (2, 0, 1), (3, 0, 0)]
 
 
+def test_segments_that_differ_only_in_case_stay_apart(table):
+    marked = segment_indicators(table("kind string", [("Retail",), ("retail",)]), "kind")
+    assert tuples(marked) == [("Retail", 1, 0), ("retail", 0, 1)]
+
+
 def test_every_rollup_that_suits_the_child_columns(table):
     rows = [(1, 2.0, True, "b"), (1, 4.0, None, "a"), (1, None, False, None), (2, 0.1, None, None)]
     children = table("key int, x double, flag boolean, kind string", rows + rows[-1:] * 6)
     rollups = possible_rollups(children, ["key"])
-    assert tuples(attach_rollups(table("key int", [(1,), (2,), (3,)]), children, "key", rollups)) == [
+    parents = table("key int", [(1,), (2,), (3,)])
+    assert tuples(attach_rollups(parents, children, "key", rollups)) == [
         (1, 3, 3.0, 6.0, 1.0, 4.0, 2.0, 1 / 3, 2, "a"),
         (2, 7, pytest.approx(0.1), pytest.approx(0.7), 0.0, 0.1, 0.1, 0.0, 0, None),
         (3, 0, None, 0.0, None, None, None, None, 0, None),

@@ -27,7 +27,7 @@ def test_white_space_is_the_unicode_property():
 
 def test_trimming_takes_white_space_and_nothing_else(table):
     texts = [f"{space}a b{space}" for space in WHITE_SPACE]
-    texts += ["", "a", "~a ", "​a​", "é ", " é", "\x1fa", "a　", "à", WHITE_SPACE]
+    texts += ["", "a", "~a ", "\u200ba\u200b", "é ", " é", "\x1fa", "a\u3000", "à", WHITE_SPACE]
     assert evaluate(table, "string", texts, trimmed) == [text.strip(WHITE_SPACE) for text in texts]
     assert evaluate(table, "string", texts, is_blank) == [not t.strip(WHITE_SPACE) for t in texts]
 
@@ -72,13 +72,15 @@ def test_only_plain_numbers_are_read(table):
 
 def test_only_real_dates_and_times_count(table):
     dates = [" 2024-02-29\t", "2023-02-29", "2024-2-9", "0000-01-01", "2024-01-01 10:00", None]
-    assert evaluate(table, "string", dates, business.strict_date) == [date(2024, 2, 29)] + [None] * 5
+    read = evaluate(table, "string", dates, business.strict_date)
+    assert read == [date(2024, 2, 29)] + [None] * 5
     times = ["23:59:59 ", "24:00:00", "07:75:00", "7:00:00", "8am", None]
     assert evaluate(table, "string", times, business.strict_hour) == [23] + [None] * 5
 
 
 def test_literals_carry_any_value_through_the_sql_parser(spark):
     text, number = "it's \\ ${env:HOME} `x` 🛒", 0.1 + 0.2
-    row = spark.range(1).selectExpr(f"{text_literal(text)} AS {quoted('a.`b')}", double_literal(number))
+    named_text = f"{text_literal(text)} AS {quoted('a.`b')}"
+    row = spark.range(1).selectExpr(named_text, double_literal(number))
     assert tuple(row.first()) == (text, number)
     assert row.columns[0] == "a.`b"

@@ -73,7 +73,8 @@ def home(tmp_path_factory) -> Path:
 
 def run(home: Path, job: str, **paths: str) -> Path:
     options = [text for name, path in paths.items() for text in (f"--{name}", str(home / path))]
-    cli.main([job, "--settings", str(home / "settings.toml"), "--output", str(home / job), *options])
+    options += ["--settings", str(home / "settings.toml"), "--output", str(home / job)]
+    cli.main([job, *options])
     return home / job
 
 

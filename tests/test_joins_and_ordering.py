@@ -58,7 +58,8 @@ def test_running_totals_match_a_sequential_sum(table, descending):
     given = table("group string, place int, n bigint", rows)
     found = running_totals(given, ["group"], "place", ["n"], descending).collect()
     for group in sizes:
-        own = sorted((r for r in found if r.group == group), key=lambda r: r.place, reverse=descending)
+        own = [row for row in found if row.group == group]
+        own.sort(key=lambda row: row.place, reverse=descending)
         counts = [row.n for row in own]
         assert len(own) == sizes[group]
         assert [row.n_through for row in own] == list(accumulate(counts))

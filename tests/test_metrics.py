@@ -26,7 +26,8 @@ def test_figures_of_a_worked_example(scored):
 
 
 def test_histogram_holds_both_ends(scored):
-    filled = {row.bin: row.n_rows for row in metrics.score_histogram(scored).collect() if row.n_rows}
+    bins = metrics.score_histogram(scored).collect()
+    filled = {row.bin: row.n_rows for row in bins if row.n_rows}
     assert filled == {0: 1, 4: 1, 8: 1, 10: 1, 12: 1, 16: 2, 19: 1}
 
 
@@ -46,8 +47,8 @@ def test_points_on_a_straight_stretch_are_not_kept(table):
 
 def test_area_agrees_with_mllib(spark):
     rows = spark.range(5000).selectExpr("id % 2 AS actual", "round(sin(id) + id % 2, 1) AS score")
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="actual", numBins=0)
-    assert roc.roc_area(roc.roc_steps(rows)).first().roc_auc == pytest.approx(evaluator.evaluate(rows))
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="actual", numBins=0)
+    assert roc.roc_area(roc.roc_steps(rows)).first().roc_auc == pytest.approx(mllib.evaluate(rows))
 
 
 def test_approximate_area_keeps_its_bound_for_bunched_and_tiny_groups(table):
@@ -58,7 +59,8 @@ def test_approximate_area_keeps_its_bound_for_bunched_and_tiny_groups(table):
     rows += [(None, *row) for row in zip(actual.tolist(), 0.5 + spread_out * 1e-7)]
     rows += [("tiny", 1, 0.30001), ("tiny", 0, 0.30002), ("tiny", 1, 0.30003), ("lone", 1, 0.5)]
     given = table("model string, actual int, score double", rows)
-    exact = {row[:3]: row[3] for row in roc.roc_area(roc.roc_steps(given, ["model"]), ["model"]).collect()}
+    steps = roc.roc_steps(given, ["model"])
+    exact = {row[:3]: row[3] for row in roc.roc_area(steps, ["model"]).collect()}
     estimated = {row[:3]: row[3] for row in roc.approximate_roc_area(given, ["model"]).collect()}
     assert estimated == pytest.approx(exact, abs=roc.AREA_TOLERANCE)
 
@@ -71,5 +73,6 @@ def test_nearly_equal_models_share_a_rank(table):
 
 def test_r2_needs_a_truth_that_varies(table):
     rows = [(1, 1.0, 2.0), (1, 5.0, 2.0), (1, None, 9.0), *[(2, 0.1, 0.1)] * 7]
-    found = metrics.regression_metrics(table("g int, y double, guess double", rows), "y", "guess", ["g"])
+    given = table("model int, y double, guess double", rows)
+    found = metrics.regression_metrics(given, "y", "guess", ["model"])
     assert tuples(found) == [(1, 2, 2.0, 5.0, math.sqrt(5), -0.25), (2, 7, 0.0, 0.0, 0.0, None)]

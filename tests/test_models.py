@@ -34,7 +34,8 @@ def shops(table):
 
 @pytest.fixture(scope="module")
 def prepared(shops):
-    return prepare_examples(SHOPS.label.apply(shops), SHOPS)
+    features, examples = prepare_examples(SHOPS.label.apply(shops), SHOPS)
+    return features, examples.arranged(SHOPS.keys)
 
 
 def as_arrays(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
@@ -47,7 +48,7 @@ def as_arrays(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
 def test_learner_predicts_new_rows_and_survives_saving(spark, table, prepared, tmp_path, learner):
     features, examples = prepared
     assert "daily_sales" not in features.names
-    model = Model(features, learner.fit(examples))
+    model = Model(features, learner.fit(examples), learner)
     odd_rows = [(-1, None, None, None, None, "never seen"), (-2, 1e12, -1e12, 0.0, 0.0, "")]
     new = with_actual(table(SHOP_SCHEMA, shop_rows(300, seed=1) + odd_rows), SHOPS)
     scored = sorted(model.score(new).collect())
@@ -56,6 +57,7 @@ def test_learner_predicts_new_rows_and_survives_saving(spark, table, prepared, t
 
     reloaded = training.publish_model(spark, model, str(tmp_path))
     assert sorted(reloaded.score(new).collect()) == scored
+    assert reloaded.learner == learner
 
 
 def test_a_missing_model_or_type_is_an_error(spark, tmp_path):
@@ -129,13 +131,13 @@ def test_a_forest_must_match_its_feature_list():
 def test_a_forest_does_not_depend_on_how_its_rows_are_stored(prepared):
     rows = number_rows(prepared[1].rows, prepared[1].features, "id")
     first, second = (
-        learners.RandomForest(n_trees=4).fit(Examples.gather(stored, ["stock"], "actual", ["id"]))
+        learners.RandomForest(n_trees=4).fit(Examples(stored, ("stock",)).arranged(["id"]))
         for stored in (rows, rows.repartition(5))
     )
     assert first.nodes() == second.nodes()
 
 
-def test_a_forest_grid_shares_fits_and_prefers_the_better_candidate(spark, shops, tmp_path, monkeypatch):
+def test_a_forest_grid_shares_fits_and_picks_the_best(spark, shops, tmp_path, monkeypatch):
     fitted, fit = [], learners.RandomForest.fit
     monkeypatch.setattr(learners.RandomForest, "fit", lambda *a: fitted.append(a[0]) or fit(*a))
     grid = {"max_depth": (0, 4), "feature_subset": ("sqrt", "log2"), "n_trees": (3, 10)}

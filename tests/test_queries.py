@@ -72,7 +72,8 @@ def test_estimated_quartiles_occur_near_their_rank(run, stated):
         values = surveys.loc[surveys.business_type == row.business_type, row.field_name].dropna()
         assert row.n_values == len(values)
         for name, share in QUARTILES.items():
-            first, last = (values < getattr(row, name)).sum() + 1, (values <= getattr(row, name)).sum()
+            estimate = getattr(row, name)
+            first, last = (values < estimate).sum() + 1, (values <= estimate).sum()
             slack = len(values) / 1000 + 1
             assert first <= last and first - slack <= share * len(values) <= last + slack
 

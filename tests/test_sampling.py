@@ -50,7 +50,7 @@ def test_split_depends_on_the_seed_but_not_on_layout_or_search_depth(labelled, m
 
 @pytest.mark.parametrize("sizes", [(500, 37), (2, 1)])
 def test_folds_are_equal_runs_of_each_class(table, sizes):
-    rows = [(f"file {n % 3}", 2 * n + label, label) for label in (0, 1) for n in range(sizes[label])]
+    rows = [(f"file {n % 3}", 2 * n + cls, cls) for cls in (0, 1) for n in range(sizes[cls])]
     given = table("file string, line int, label int", rows)
     folded = sorted(sampling.stratified_folds(given, "label", ["file", "line"], 5).collect())
     for label, size in enumerate(sizes):

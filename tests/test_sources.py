@@ -17,7 +17,8 @@ from tests.builders import tuples
 
 
 def test_csv_reads_back_without_loss(table, tmp_path):
-    texts = [None, "", " ", "NA", ' a,"b" ', "a\\", '\\"', "a\r\nb\nc\rd", "#a", "🛒", "x" * 70_000]
+    texts = [None, "", " ", "NA", ' a,"b" ', "a\\", '\\"', "a\r\nb\nc\rd", "#a", "🛒"]
+    texts.append("x" * 70_000)
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(number, text, 0.1 + number, moment) for number, text in enumerate(texts)]
     given = table("id bigint, text string, number double, at timestamp_ntz", rows)
@@ -43,12 +44,16 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 
 def test_csv_scan_merges_headers_and_infers_types(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("﻿count,size,kind\n1,2, mall \nNA,3,\n", encoding="utf-8")
+    (tmp_path / "a.csv").write_text("\ufeffcount,size,kind\n1,2, mall \nNA,3,\n", encoding="utf-8")
     (tmp_path / "b.csv").write_text('count,kind,size,empty\n4,"a,b",0.5\n')
     scanned = load_table(spark, str(tmp_path)).orderBy(*LINE_KEYS).drop(*LINE_KEYS)
     types = {"count": "bigint", "kind": "string", "size": "double", "empty": "string"}
     assert scanned.dtypes == list(types.items())
-    assert scanned.collect() == [(1, "mall", 2.0, None), (None, None, 3.0, None), (4, "a,b", 0.5, None)]
+    assert scanned.collect() == [
+        (1, "mall", 2.0, None),
+        (None, None, 3.0, None),
+        (4, "a,b", 0.5, None),
+    ]
 
 
 def test_csv_scan_does_not_pass_over_an_overlong_line(spark, tmp_path):

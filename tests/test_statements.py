@@ -50,7 +50,7 @@ DAMAGE = {
         if(survey_id % 3 = 0, NULL, submitted_at) AS submitted_at,
         if(survey_id % 2 = 0, (SELECT min(business_id) FROM businesses), business_id) AS business_id
     ) FROM surveys ORDER BY survey_id LIMIT 300""",
-    "applications": "SELECT * EXCLUDE (copy) FROM (SELECT *, unnest([1, 2, 3]) copy FROM applications)",
+    "applications": "SELECT * EXCLUDE (n) FROM (SELECT *, unnest([1, 2, 3]) n FROM applications)",
     "businesses": "SELECT * REPLACE (NULL::VARCHAR AS customer_segments) FROM businesses",
     "ledger_entries": """SELECT * REPLACE (
         if(entry_id % 3 = 0, (SELECT min(business_id) FROM businesses), business_id) AS business_id,
@@ -73,7 +73,8 @@ def folders(small_tables, tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(scope="module")
 def results(spark, folders, request):
     """The selected queries run side by side, since each alone would leave most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
 
     def run(name: str, tables: str) -> pa.Table:
         return QUERIES[name](spark, folders[tables]).toArrow()

@@ -27,7 +27,8 @@ def test_approximate_quartiles_keep_their_rank_bound(spark):
         values = sorted(row.x for row in rows.where(F.col("tiny") == group.tiny).collect())
         assert group.n_values == len(values)
         for name, share in QUARTILES.items():
-            assert abs(values.index(group[name]) + 1 - share * len(values)) <= len(values) / 1000 + 1
+            position = values.index(group[name]) + 1
+            assert abs(position - share * len(values)) <= len(values) / 1000 + 1
 
 
 def test_both_correlation_methods_agree_with_numpy_far_from_the_origin(table):
@@ -44,7 +45,8 @@ def test_only_features_that_follow_the_label_are_dropped(spark, table, tmp_path)
     rows = [(n % 2, -(n % 2), n % 7, 1) for n in range(50)]
     given = table("label int, mirror int, unrelated int, flat int", rows)
     remove_leaking_features(given, given.columns[1:], "label", str(tmp_path))
-    assert read_table(spark, str(tmp_path), "safe_features").columns == ["label", "unrelated", "flat"]
+    kept = read_table(spark, str(tmp_path), "safe_features")
+    assert kept.columns == ["label", "unrelated", "flat"]
 
 
 def test_binned_information_at_its_extremes(table):

@@ -19,8 +19,9 @@ from tabscore.streaming.running import start
 from tests.builders import tuples
 
 MONDAY, FRIDAY = datetime(2024, 1, 1), datetime(2024, 1, 5)
+KIND = Feature("kind", "encode", ("kind",), vocabulary=("a",))
 MODEL = Model(
-    FeatureList((Feature("x", "scale", ("x",)), Feature("kind", "encode", ("kind",), 0, 1, ("a",)))),
+    FeatureList((Feature("x", "scale", ("x",)), KIND)),
     LogisticModel(0.0, {"x": 1.0, "kind": 0.0}),
 )
 APPLICATION = """application_id bigint, business_id bigint, submitted_at timestamp_ntz,
@@ -41,8 +42,8 @@ def deliver(spark, table, tmp_path):
     def run(job: Callable, schema: str, *deliveries: list) -> list[tuple]:
         for rows in deliveries:
             table(schema, rows).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
-            stream = feeds.watch_parquet(spark, str(tmp_path / "in"), schema)
-            result = job(stream, output=str(tmp_path / "out")).result().collect()
+            stream = feeds.watch_rows(spark, str(tmp_path / "in"), schema)
+            result = job(spark, stream, output=str(tmp_path / "out")).result().collect()
             forget_last_commit(tmp_path / "out")
         return sorted(result, key=lambda row: row[:2])
 
@@ -78,7 +79,7 @@ def test_a_late_application_does_not_replace_a_newer_one(deliver):
         (6, None, FRIDAY, FRIDAY, 1.0, "a"),
     ]
     found = deliver(partial(scoring.track_latest_scores, model=MODEL), APPLICATION, early, late)
-    assert [(r.business_id, r.application_id, r.prediction) for r in found] == [(7, 1, 1), (8, 4, 0)]
+    assert [(*row[:2], row.prediction) for row in found] == [(7, 1, 1), (8, 4, 0)]
 
 
 def test_rollups_count_a_redelivered_entry_once(deliver):
@@ -99,8 +100,10 @@ def test_scaler_state_equals_a_fit_on_everything(deliver):
 def test_late_predictions_count_for_their_own_day(table, deliver):
     surveys = table("survey_id bigint, daily_sales double", [(1, 9000.0), (2, None)])
     schema = "model_name string, survey_id bigint, scored_at timestamp_ntz, prediction int"
-    first, second = [("m", 1, MONDAY, 1), ("m", 2, FRIDAY, 0)], [("m", 2, MONDAY, 1), ("m", 9, MONDAY, 1)]
-    assert deliver(partial(aggregates.track_model_metrics, surveys=surveys), schema, first, second) == [
+    first = [("m", 1, MONDAY, 1), ("m", 2, FRIDAY, 0)]
+    late = [("m", 2, MONDAY, 1), ("m", 9, MONDAY, 1)]
+    job = partial(aggregates.track_model_metrics, surveys=surveys)
+    assert deliver(job, schema, first, late) == [
         ("m", MONDAY.date(), 1, 1, 0, 0, 0.5, 2 / 3),
         ("m", FRIDAY.date(), 0, 0, 0, 1, 1.0, 0.0),
     ]
@@ -110,11 +113,11 @@ def test_each_upload_is_loaded_once(spark, tmp_path):
     inbox, output = tmp_path / "in", tmp_path / "out"
     inbox.mkdir()
     spec = TableSpec(measures=("daily_sales",), categories=("kind",))
+    renames = {"sales": "daily_sales"}
     # Made-up uploads: one with a gap and an overlong line, and one with only a header.
     for name, text in {"a": "kind,sales\nx,6000\nx,\nx,1,2\ny,1\n", "b": "kind\n"}.items():
         (inbox / f"{name}.csv").write_text(text)
-        stream = feeds.watch_uploads(spark, str(inbox))
-        report = ingestion.ingest_uploads(stream, {"sales": "daily_sales"}, str(output), spec).result()
+        report = ingestion.ingest_uploads(spark, str(inbox), str(output), renames, spec).result()
         forget_last_commit(output)
     assert [row[1:] for row in tuples(report)] == [(1, 1, 2, 1), (0, 0, 0, 0)]
     assert read_table(spark, str(output), "labelled").count() == 2
@@ -122,7 +125,8 @@ def test_each_upload_is_loaded_once(spark, tmp_path):
 
 def test_a_replay_delivers_all_rows_in_order(table, tmp_path):
     rows, batches = [(datetime(2024, 3, 10, hour, 30),) for hour in range(12)], []
-    stream = feeds.replay(table("at timestamp_ntz", reversed(rows)).coalesce(1), "at")
+    schema = "at timestamp_ntz"
+    stream = feeds.replay(table(schema, reversed(rows)).coalesce(1), "at", schema)
     writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(tuples(batch)))
     start(writer, str(tmp_path), "replay", None).awaitTermination()
     assert batches == [rows[:4], rows[4:8], rows[8:]]
