@@ -6,6 +6,7 @@ the lowest bit that all of a row's masks leave standing.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 
@@ -47,18 +48,18 @@ class LeafMasks:
             self.thresholds.append(forest.threshold[splits])
             self.tables.append(np.bitwise_and.accumulate(table))
 
-    def of(self, matrix: np.ndarray) -> np.ndarray:
-        """The masks by feature, row and tree."""
+    def of(self, matrix: np.ndarray) -> list[np.ndarray]:
+        """For each feature, the masks by row and tree."""
         lookups = zip(self.tables, self.thresholds, matrix.T)
-        return np.stack([table.take(cuts.searchsorted(x), axis=0) for table, cuts, x in lookups])
+        return [table.take(cuts.searchsorted(values), axis=0) for table, cuts, values in lookups]
 
     def mean_vote(self, standing: np.ndarray) -> np.ndarray:
-        """The probabilities for combined masks, whose last axis is the tree."""
+        """The probabilities for combined masks by row and tree."""
         lowest_bit = np.bitwise_count(~standing & (standing - 1))
-        return self.votes.take(self.tree_starts + lowest_bit).mean(axis=-1)
+        return self.votes.take(self.tree_starts + lowest_bit, mode="wrap").mean(axis=1)
 
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
         result = np.empty(len(matrix))
         for rows in in_chunks(len(matrix)):
-            result[rows] = self.mean_vote(np.bitwise_and.reduce(self.of(matrix[rows])))
+            result[rows] = self.mean_vote(reduce(np.bitwise_and, self.of(matrix[rows])))
         return result

@@ -75,5 +75,8 @@ def running_totals(
         completed[through] = F.col(through) + F.sum(count).over(so_far)
         completed[following] = F.ifnull(F.lead(count).over(inside), following)
 
-    joined = ranged.select("*", piece).join(pieces.select(piece, *carried), "_piece")
+    # The window needs this join's shuffle anyway. Left to its size estimates, Spark may instead
+    # broadcast the rows to the few tasks that hold the pieces.
+    offsets = pieces.select(piece, *carried).hint("shuffle_hash")
+    joined = ranged.select("*", piece).join(offsets, "_piece")
     return joined.withColumns(completed).drop("_piece", "_range")

@@ -65,3 +65,9 @@ def test_running_totals_match_a_sequential_sum(table, descending):
         assert [row.n_through for row in own] == list(accumulate(counts))
         assert [row.n_next for row in own] == [*counts[1:], None]
         assert {row.n_total for row in own} == {sum(counts)}
+
+
+def test_running_totals_of_one_group_stay_on_several_tasks(spark):
+    totals = running_totals(spark.range(1000).selectExpr("id", "1L AS n"), [], "id", ["n"])
+    tasks = totals.groupBy(F.spark_partition_id()).agg(F.max("n_through"))
+    assert len(tasks.collect()) > 1
