@@ -24,6 +24,11 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last field opens a quote and never closes it."""
+    return line.rlike(rf'\A(?:(?:{_QUOTED_FIELD}|(?!")[^,]*+),)*+"(?:[^"]++|"")*+\z')
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inner).otherwise(field)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.functions.missing import number_or_null
+from tabscore.functions.sql_text import as_number
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class LabelRule:
     inclusive: bool = True
 
     def column(self) -> Column:
-        value = number_or_null(self.source)
+        value = F.expr(as_number(self.source))
         holds = value >= self.threshold if self.inclusive else value > self.threshold
         return F.when(holds, 1).otherwise(0).alias(self.name)
 

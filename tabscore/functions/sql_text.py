@@ -14,3 +14,8 @@ def text_literal(value: str) -> str:
 def double_literal(value: float) -> str:
     """A double constant that keeps every bit."""
     return f"CAST('{float(value)!r}' AS DOUBLE)"
+
+
+def as_number(name: str) -> str:
+    """A numeric or boolean column as a double, with NaN as null."""
+    return f"nanvl(double({quoted(name)}), NULL)"

@@ -54,9 +54,10 @@ def with_vector(rows: DataFrame, features: Sequence[str], name: str = "features"
 
 @dataclass(frozen=True)
 class Examples:
-    """Training rows: the feature columns, without gaps, and the 0/1 class in ``actual``."""
+    """Training rows: keys, features without gaps, and the 0/1 class in ``actual``."""
 
     rows: DataFrame
+    keys: tuple[str, ...]
     features: tuple[str, ...]
 
     @cached_property
@@ -75,19 +76,20 @@ class Examples:
     def has_both_classes(self) -> bool:
         return 0 < self.n_positive < self.n_rows
 
-    def arranged(self, keys: Sequence[str]) -> "Examples":
-        """The rows laid out by key and checkpointed, for the many passes that will read them.
+    def arranged(self, n_fits: int = 1) -> "Examples":
+        """The rows laid out by key and checkpointed, for ``n_fits`` that share the cores.
 
         MLlib's random draws follow the layout as well as the seed.
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        cores_per_fit = max(math.ceil(cores / n_fits), 2)
         partitions = max(
             math.ceil(self.n_rows / _MAX_ROWS_PER_PARTITION),
-            min(cores, self.n_rows // _MIN_ROWS_PER_PARTITION),
+            min(cores_per_fit, self.n_rows // _MIN_ROWS_PER_PARTITION),
             1,
         )
-        rows = self.rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
-        return replace(self, rows=checkpoint(rows.drop(*keys)))
+        rows = self.rows.repartition(partitions, *self.keys).sortWithinPartitions(*self.keys)
+        return replace(self, rows=checkpoint(rows))
 
     def where(self, condition: Column) -> "Examples":
         return replace(self, rows=self.rows.where(condition))

@@ -100,12 +100,12 @@ def prepare_examples(
     prepared = features.apply(rows).selectExpr(
         *spec.keys, *keep, *map(quoted, features.names), f"{spec.label.name} AS actual"
     )
-    return features, Examples(prepared, tuple(features.names))
+    return features, Examples(prepared, spec.keys, tuple(features.names))
 
 
 def train(rows: DataFrame, spec: TableSpec, learner: Learner) -> Model:
     """Fit the preparation and the learner to labelled rows."""
     features, examples = prepare_examples(rows, spec)
     if learner.is_iterative:
-        examples = examples.arranged(spec.keys)
+        examples = examples.arranged()
     return Model(features, learner.fit(examples), learner)

@@ -4,7 +4,7 @@ A ``FeatureList`` carries its fitted state, so training, batch scoring and strea
 features through the same projection and nothing is ever refitted at scoring time.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 from typing import Literal
 
@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.missing import MISSING_CATEGORY, WHITE_SPACE
-from tabscore.functions.sql_text import double_literal, quoted, text_literal
+from tabscore.functions.sql_text import as_number, double_literal, quoted, text_literal
 from tabscore.operators import encoding
-from tabscore.operators.statistics import as_number
 from tabscore.sources.tables import require_columns
 
 # What a category value outside the vocabulary becomes: null, the next free code, or an error.
@@ -37,12 +36,12 @@ PAIR_PRIMITIVES = {
 class Feature:
     """One feature and how it is made.
 
-    Besides the date and pair primitives there are four that read one input column:
+    Besides the date and pair primitives there are three that read one input column:
 
     - ``number``: the value itself, with NaN as null.
     - ``scale``: ``(value - center) / spread``; 0 for a missing value or a spread of 0.
-    - ``encode``: the place of the trimmed, filled text in ``vocabulary``.
-    - ``lookup``: the same for a vocabulary so large that it lives in the list's code table.
+    - ``encode``: the place of the trimmed, filled text in ``vocabulary``. A vocabulary too large
+      for a query plan stays in the list's code table instead, where it has ``n_table_codes`` rows.
     """
 
     name: str
@@ -51,8 +50,9 @@ class Feature:
     center: float = 0.0
     spread: float = 1.0
     vocabulary: tuple[str, ...] = ()
+    n_table_codes: int = 0
 
-    def sql(self) -> str:
+    def sql(self, unseen: Unseen) -> str:
         """The Spark SQL that computes the feature."""
         source = quoted(self.inputs[0])
         if self.primitive in PAIR_PRIMITIVES:
@@ -66,10 +66,15 @@ class Feature:
             centered = f"{as_number(self.inputs[0])} - {double_literal(self.center)}"
             return f"coalesce(try_divide({centered}, {double_literal(self.spread)}), 0D)"
         if self.primitive == "encode":
-            return self._code_of(f"string({source})")
+            code = self._joined_code() if self.n_table_codes else self._inline_code(source)
+            return f"coalesce({code}, {self._code_if_unseen(unseen)})"
         raise ValueError(f"Feature {self.name} has the unknown primitive {self.primitive!r}")
 
-    def _code_of(self, text: str) -> str:
+    def _joined_code(self) -> str:
+        """``FeatureList.apply`` has already put the code under the feature's name."""
+        return f"CAST({quoted(self.name)} AS {'int' if self.n_table_codes < 2**31 else 'bigint'})"
+
+    def _inline_code(self, source: str) -> str:
         codes = {
             value: code
             for code, value in enumerate(self.vocabulary)
@@ -79,15 +84,23 @@ class Feature:
             codes[""] = codes[MISSING_CATEGORY]
         if not codes:
             return "int(NULL)"
-        table = f"map({', '.join(f'{text_literal(v)}, {code}' for v, code in codes.items())})"
-        cleaned = f"btrim(coalesce({text}, ''), {text_literal(WHITE_SPACE)})"
+        entries = ", ".join(f"{text_literal(value)}, {code}" for value, code in codes.items())
+        cleaned = f"btrim(coalesce(string({source}), ''), {text_literal(WHITE_SPACE)})"
         # Most answers match as they stand, which spares them the trimming.
-        return f"coalesce({table}[{text}], {table}[{cleaned}])"
+        return f"coalesce(map({entries})[string({source})], map({entries})[{cleaned}])"
+
+    def _code_if_unseen(self, unseen: Unseen) -> str:
+        complaint = text_literal(f"{self.name} holds a value that was not seen in fitting")
+        return {
+            "null": "NULL",
+            "extra": str(self.n_table_codes or len(self.vocabulary)),
+            "error": f"raise_error({complaint})",
+        }[unseen]
 
 
 @dataclass(frozen=True)
 class FeatureList:
-    """Features in a model's order. ``codes`` is the code table of its ``lookup`` features."""
+    """Features in a model's order. ``codes`` is the code table of its large vocabularies."""
 
     features: tuple[Feature, ...]
     codes: DataFrame | None = field(default=None, compare=False)
@@ -115,25 +128,22 @@ class FeatureList:
     def made_by(self, *primitives: str) -> "FeatureList":
         return replace(self, features=tuple(f for f in self if f.primitive in primitives))
 
-    def followed_by(self, features: Iterable[Feature]) -> "FeatureList":
-        return replace(self, features=(*self.features, *features))
-
     def apply(self, rows: DataFrame, unseen: Unseen = "null") -> DataFrame:
         """The rows with the features as their last columns, in the list's order.
 
         A feature replaces the input column of its name; other columns pass through.
         """
         require_columns(rows, self.source_columns)
-        passed_through = [name for name in rows.columns if name not in self.names]
-        for feature in self.made_by("lookup"):
-            rows = encoding.encode(rows, feature.inputs[0], self.codes, feature.name)
+        ordered = [name for name in rows.columns if name not in self.names] + self.names
+        for feature in self:
+            if feature.n_table_codes:
+                rows = encoding.encode(rows, feature.inputs[0], self.codes, feature.name)
         for layer in self._layers():
-            made = {feature.name: self._sql(feature, unseen) for feature in layer}
+            made = {feature.name: feature.sql(unseen) for feature in layer}
             rows = rows.selectExpr(
                 *(quoted(name) for name in rows.columns if name not in made),
                 *(f"{sql} AS {quoted(name)}" for name, sql in made.items()),
             )
-        ordered = passed_through + self.names
         return rows if rows.columns == ordered else rows.selectExpr(*map(quoted, ordered))
 
     def _layers(self) -> list[list[Feature]]:
@@ -144,21 +154,6 @@ class FeatureList:
             depths[feature.name] = 1 + max(depths[n] for n in feature.inputs) if is_pair else 0
         return [[f for f in self if depths[f.name] == d] for d in sorted(set(depths.values()))]
 
-    def _sql(self, feature: Feature, unseen: Unseen) -> str:
-        is_lookup = feature.primitive == "lookup"
-        sql = quoted(feature.name) if is_lookup else feature.sql()
-        if unseen == "null" or feature.primitive not in ("encode", "lookup"):
-            return sql
-        if unseen == "error":
-            complaint = text_literal(f"{feature.name} holds a value that was not seen in fitting")
-            return f"coalesce({sql}, raise_error({complaint}))"
-        if unseen != "extra":
-            raise ValueError(f"Unknown way to treat unseen values: {unseen!r}")
-        if is_lookup:
-            n_codes = self.codes.where(F.col("field_name") == feature.inputs[0]).count()
-            return f"coalesce({sql}, {n_codes})"
-        return f"coalesce({sql}, {len(feature.vocabulary)})"
-
     def as_array(self, element_type: str = "double") -> Column:
         """The applied features of a row as one array."""
         elements = ", ".join(f"CAST({quoted(name)} AS {element_type})" for name in self.names)
@@ -166,7 +161,7 @@ class FeatureList:
 
     def is_scorable(self) -> Column:
         """Whether every category of a row with applied features was in its vocabulary."""
-        coded = self.made_by("encode", "lookup").names
+        coded = self.made_by("encode").names
         return F.expr(" AND ".join(["true", *(f"{quoted(name)} IS NOT NULL" for name in coded)]))
 
     def scorable_rows(self, rows: DataFrame) -> DataFrame:
@@ -175,13 +170,15 @@ class FeatureList:
 
     def restore(self, rows: DataFrame) -> DataFrame:
         """Turn scaled and coded features back into answers. Filled gaps stay filled."""
-        for feature in self.made_by("lookup"):
-            rows = encoding.decode(rows, feature.name, self.codes)
         answers = {}
-        for feature in self.made_by("scale"):
-            spread, center = double_literal(feature.spread), double_literal(feature.center)
-            answers[feature.name] = F.expr(f"{quoted(feature.name)} * {spread} + {center}")
-        for feature in self.made_by("encode"):
-            values = f"array({', '.join(map(text_literal, feature.vocabulary))})"
-            answers[feature.name] = F.expr(f"string(get({values}, int({quoted(feature.name)})))")
+        for feature in self.made_by("scale", "encode"):
+            value = quoted(feature.name)
+            if feature.primitive == "scale":
+                spread, center = double_literal(feature.spread), double_literal(feature.center)
+                answers[feature.name] = F.expr(f"{value} * {spread} + {center}")
+            elif feature.n_table_codes:
+                rows = encoding.decode(rows, feature.name, self.codes)
+            else:
+                texts = ", ".join(map(text_literal, feature.vocabulary))
+                answers[feature.name] = F.expr(f"string(get(array({texts}), int({value})))")
         return rows.withColumns(answers)

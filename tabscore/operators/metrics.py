@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.functions.sql_text import double_literal
-from tabscore.operators.statistics import as_number
+from tabscore.functions.sql_text import as_number, double_literal
 
 COUNTS = ("tp", "fp", "fn", "tn")
 FIGURES = ("precision", "recall", "f1")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.missing import MISSING_CATEGORY, filled_category
-from tabscore.functions.sql_text import double_literal, quoted, text_literal
+from tabscore.functions.sql_text import as_number, double_literal, quoted, text_literal
 from tabscore.operators.cleaning import clean_values, count_nulls
 from tabscore.operators.encoding import category_counts, code_table
 from tabscore.operators.features import Feature, FeatureList
-from tabscore.operators.statistics import as_number, moments
+from tabscore.operators.statistics import moments
 from tabscore.session import concurrently
 from tabscore.sources.workspace import stage
 from tabscore.spec import TableSpec
@@ -52,16 +52,18 @@ def fit_encoders(
         return FeatureList(())
     counts = category_counts(rows, categories)
     budget = max_inline * len(categories)
-    found, large, codes = counts.limit(budget + 1).collect(), [], None
+    found, table_sizes, codes = counts.limit(budget + 1).collect(), {}, None
     if len(found) > budget:
         table = stage(code_table(counts))
-        large = [row.field_name for row in table.where(F.col("code") == max_inline).collect()]
-        is_large = F.col("field_name").isin(large)
+        sizes = table.groupBy("field_name").count()
+        table_sizes = dict(sizes.where(F.col("count") > max_inline).collect())
+        is_large = F.col("field_name").isin(list(table_sizes))
         found, codes = table.where(~is_large).collect(), table.where(is_large)
 
     def encoder(name: str) -> Feature:
         vocabulary = tuple(sorted(row.value for row in found if row.field_name == name))
-        return Feature(name, "lookup" if name in large else "encode", (name,), 0.0, 1.0, vocabulary)
+        in_table = table_sizes.get(name, 0)
+        return Feature(name, "encode", (name,), vocabulary=vocabulary, n_table_codes=in_table)
 
     return FeatureList(tuple(map(encoder, categories)), codes)
 

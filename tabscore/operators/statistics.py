@@ -6,17 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabscore.functions.labels import LabelRule
-from tabscore.functions.sql_text import double_literal, quoted, text_literal
+from tabscore.functions.sql_text import as_number, double_literal, quoted, text_literal
 from tabscore.operators.ordering import running_totals
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 
-def as_number(name: str) -> str:
-    """SQL for a numeric or boolean column as a double, with NaN as null."""
-    return f"nanvl(double({quoted(name)}), NULL)"
-
-
 def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per numeric cell: ``keep``, the column's 0-based ``field_no`` and its ``value``."""
     cells = ", ".join(map(as_number, columns))

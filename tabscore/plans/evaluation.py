@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.explain.contributions import add_linear_contributions, mean_absolute_contributions
-from tabscore.explain.importance import impurity_importance, permutation_importance
+from tabscore.explain.importance import impurity_importance
+from tabscore.explain.permutation import permutation_importance
 from tabscore.models.classifier import Classifier
 from tabscore.models.forest import TREES_TABLE
 from tabscore.models.linear import LogisticModel

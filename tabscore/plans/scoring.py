@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.functions.sql_text import quoted
+from tabscore.functions.sql_text import as_number, quoted
 from tabscore.models.classifier import Classifier
 from tabscore.models.model import Model
 from tabscore.operators.cleaning import drop_redeliveries
-from tabscore.operators.statistics import as_number
 from tabscore.session import concurrently
-from tabscore.sources.inputs import Source, load_table
+from tabscore.sources.inputs import Source, load_keyed
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.workspace import checkpoint
 from tabscore.spec import APPLICATIONS, TableSpec
@@ -21,7 +20,7 @@ def load_applications(
     spark: SparkSession, source: Source, spec: TableSpec = APPLICATIONS
 ) -> DataFrame:
     """Each application once, however often the feed delivered it."""
-    return drop_redeliveries(load_table(spark, source), spec.keys)
+    return drop_redeliveries(load_keyed(spark, source, spec), spec.keys)
 
 
 def class_probabilities(scored: DataFrame, keys: tuple[str, ...]) -> DataFrame:

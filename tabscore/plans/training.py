@@ -86,7 +86,7 @@ def train_model(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit one learner to the train rows and return all rows, each with its ``split`` and scores.
+    """Fit one learner to the train rows; write and return the ``scores`` of train and test rows.
 
     For a forest or a tree, ``feature_importance`` is written too.
     """
@@ -95,8 +95,8 @@ def train_model(
     model = publish_model(spark, train(rows.where("split = 'train'"), spec, learner), folder)
     if isinstance(model.classifier, Forest):
         OutputFolder(output).json("feature_importance", saved_forest_importance(spark, folder))
-    scored = model.score(rows)
-    return scored.select(*spec.keys, spec.label.name, "split", "probability", "prediction")
+    shown = [*spec.keys, spec.label.name, "split", "probability", "prediction"]
+    return OutputFolder(output).parquet("scores", model.score(rows).select(*shown))
 
 
 def fit_weights(
@@ -111,7 +111,7 @@ def fit_weights(
     Without both classes the objective has no minimum; nothing is then saved or returned.
     """
     features, examples = prepare_examples(spec.label.apply(load_rows(spark, surveys, spec)), spec)
-    examples = examples.arranged(spec.keys)
+    examples = examples.arranged()
     if not examples.has_both_classes:
         return small_table(spark, [], "term string, weight double, n_rows bigint, objective double")
     weights = learner.fit(examples)
@@ -132,7 +132,7 @@ def search_and_refit(
     """Cross-validate every candidate on the same folds, then fit the best to all these rows."""
     folded = stratified_folds(labelled, spec.label.name, spec.keys, tuning.n_folds)
     features, examples = prepare_examples(folded, spec, fit_features, keep=("fold",))
-    examples = examples.arranged(spec.keys)
+    examples = examples.arranged()
     trials = grid_search(examples, tuning.candidates(), tuning.n_folds, tuning.scoring)
     best = best_trial(trials).learner
     return Model(features, best.fit(examples), best), trials, examples
@@ -233,13 +233,15 @@ def compare_learners(
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the learners side by side on one split; write and return their test ``comparison``."""
+    names = [learner.name for learner in learners]
+    if len(set(names)) < len(names):
+        raise ValueError("Compare one learner of each type; tuning compares settings")
     rows = hold_out(load_rows(spark, surveys, spec), spec, test_share, seed)
     features, examples = prepare_examples(rows.where("split = 'train'"), spec)
-    examples = examples.arranged(spec.keys)
+    examples = examples.arranged()
     fitted = concurrently(spark, [partial(learner.fit, examples) for learner in learners])
     prepared = features.apply(with_actual(rows.where("split = 'test'"), spec), unseen="extra")
     test = checkpoint(prepared.select("actual", *map(quoted, features.names)))
-    names = [learner.name for learner in learners]
     scored = score_with_each(test, dict(zip(names, fitted)), "model_name")
     results = quality(scored, ["model_name"])
     listed = small_table(spark, [(name,) for name in names], "model_name string")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.explain import contributions, importance
+from tabscore.explain import contributions, permutation
 from tabscore.explain.surrogate import LocalSurrogate
 from tabscore.models.forest import Forest
 from tabscore.models.linear import LogisticModel
@@ -40,7 +40,7 @@ def permutation_importance(spark: SparkSession, tables: str) -> DataFrame:
     """How much of its accuracy on the surveys the forest loses when a feature is shuffled."""
     model = Model.load(spark, tables, Forest)
     surveys, names = _surveys(spark, tables, model), model.features.names
-    return importance.permutation_importance(surveys, model.classifier, names, SURVEYS.keys)
+    return permutation.permutation_importance(surveys, model.classifier, names, SURVEYS.keys)
 
 
 def tree_contributions(spark: SparkSession, tables: str) -> DataFrame:

@@ -80,7 +80,9 @@ def synthesize_features(spark: SparkSession, tables: str) -> DataFrame:
 def feature_manifest(spark: SparkSession, tables: str) -> DataFrame:
     """The fifty training features in order, each with its definition and fitted state."""
     fitted = features.fit_generated_features(all_surveys(spark, tables), SURVEYS)
-    return feature_table(spark, fitted)
+    return feature_table(spark, fitted).selectExpr(
+        "* EXCEPT (vocabulary, n_table_codes)", "size(vocabulary) + n_table_codes AS n_codes"
+    )
 
 
 def auto_features_job(spark: SparkSession, tables: str) -> DataFrame:

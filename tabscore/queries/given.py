@@ -23,7 +23,7 @@ def distinct_applications(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def delivered_entries(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_table(spark, tables, "ledger_entries"), ["entry_id"])
+    return spread(read_table(spark, tables, "ledger_entries"))
 
 
 def header_renames(spark: SparkSession, tables: str) -> dict[str, str]:

@@ -1,6 +1,6 @@
 """Feature lists as Parquet tables that any engine can read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabscore.operators.features import Feature, FeatureList
 from tabscore.sources.outputs import OutputFolder
@@ -11,13 +11,13 @@ CODES_TABLE = "saved_codes"
 MAX_FEATURES = 10_000
 
 _SCHEMA = """feature string, feature_no int, primitive string, inputs array<string>,
-    center double, spread double, vocabulary array<string>"""
+    center double, spread double, vocabulary array<string>, n_table_codes bigint"""
 
 
 def feature_table(spark: SparkSession, features: FeatureList) -> DataFrame:
     """One row per feature with its place (from 1), definition and fitted state."""
     rows = [
-        (f.name, place, f.primitive, list(f.inputs), f.center, f.spread, list(f.vocabulary))
+        (f.name, place, f.primitive, f.inputs, f.center, f.spread, f.vocabulary, f.n_table_codes)
         for place, f in enumerate(features, start=1)
     ]
     return small_table(spark, rows, _SCHEMA)
@@ -35,9 +35,18 @@ def load_features(spark: SparkSession, folder: str) -> FeatureList:
     rows = collect_at_most(read_table(spark, folder, FEATURES_TABLE), MAX_FEATURES, "features")
     if not rows:
         raise ValueError(f"The feature list in {folder} is empty")
-    features = tuple(
-        Feature(r.feature, r.primitive, tuple(r.inputs), r.center, r.spread, tuple(r.vocabulary))
-        for r in sorted(rows, key=lambda row: row.feature_no)
-    )
-    has_codes = any(feature.primitive == "lookup" for feature in features)
+    features = tuple(map(_feature_in, sorted(rows, key=lambda row: row.feature_no)))
+    has_codes = any(feature.n_table_codes for feature in features)
     return FeatureList(features, read_table(spark, folder, CODES_TABLE) if has_codes else None)
+
+
+def _feature_in(row: Row) -> Feature:
+    return Feature(
+        name=row.feature,
+        primitive=row.primitive,
+        inputs=tuple(row.inputs),
+        center=row.center,
+        spread=row.spread,
+        vocabulary=tuple(row.vocabulary),
+        n_table_codes=getattr(row, "n_table_codes", 0),
+    )

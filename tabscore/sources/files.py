@@ -1,19 +1,21 @@
 """Looking at files through the cluster's own file system layer, whatever the scheme of the path."""
 
-from pyspark.sql import SparkSession
-
+from contextlib import closing
 
-def _file_system(spark: SparkSession, path):
-    return path.getFileSystem(spark._jsc.hadoopConfiguration())
+from pyspark.sql import SparkSession
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = _file_system(spark, path).globStatus(path) or ()
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
     return sorted(status.getPath().toString() for status in found)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
+def parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The numbers of rows and of row groups in one Parquet file, from its footer."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
     path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return _file_system(spark, path).getFileStatus(path).getLen()
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRecordCount(), len(reader.getRowGroups())

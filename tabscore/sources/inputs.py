@@ -6,11 +6,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabscore.functions.csv_fields import FIELD_TYPES
+from tabscore.functions.barriers import computed_once
+from tabscore.functions.csv_fields import FIELD_TYPES, ends_inside_quotes
 from tabscore.operators.joins import attach
+from tabscore.operators.ordering import number_rows
 from tabscore.operators.uploads import LINE_KEYS, infer_types, read_fields
 from tabscore.sources.tables import collect_at_most, require_columns, spread
-from tabscore.sources.workspace import checkpoint
+from tabscore.sources.workspace import checkpoint, stage
 from tabscore.spec import TableSpec
 
 Source = DataFrame | str
@@ -30,11 +32,23 @@ def load_table(spark: SparkSession, source: Source) -> DataFrame:
     return spark.read.parquet(source) if _is_parquet(source) else scan_csv(spark, source)
 
 
-def load_rows(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
-    """``load_table`` for a job that works on every row: it must have the spec's keys."""
+def load_keyed(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
+    """A table that has the spec's keys.
+
+    CSV is parsed only once. If it has no key column, its rows are numbered in file order.
+    """
     rows = load_table(spark, source)
+    if isinstance(source, str) and not _is_parquet(source):
+        if spec.keys[0] not in rows.columns:
+            rows = number_rows(rows, LINE_KEYS, spec.keys[0])
+        rows = stage(rows.drop(*(key for key in LINE_KEYS if key not in spec.keys)))
     require_columns(rows, spec.keys)
-    return spread(rows, spec.keys)
+    return rows
+
+
+def load_rows(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
+    """``load_keyed``, for a job that does much work on every row."""
+    return spread(load_keyed(spark, source, spec), spec.keys)
 
 
 def load_lines(spark: SparkSession, source: Source) -> DataFrame:
@@ -71,7 +85,8 @@ def scan_csv(spark: SparkSession, source: Source) -> DataFrame:
 
     The columns are those of all files together, after ``file_id`` and ``line_no``, which
     identify a row. Inference costs one more scan than reading against a spec. A line with more
-    fields than its header is an error here; the ingest job quarantines such lines instead.
+    fields than its header is an error here, where the ingest job would quarantine it. So is a
+    line break inside a field; ``outputs.read_exported_csv`` reads such files.
     """
     lines = load_lines(spark, source)
     type_no = F.array_position(F.lit(list(FIELD_TYPES)), F.col("inferred_type"))
@@ -83,9 +98,11 @@ def scan_csv(spark: SparkSession, source: Source) -> DataFrame:
     columns = collect_at_most(merged, MAX_COLUMN_NAMES, "column names")
     columns.sort(key=lambda column: (column.place, column.header_name))
 
-    complaint = "raise_error(concat('Too many fields in line ', line_no, ' of ', file_id))"
+    is_malformed = F.col("rejected") | ends_inside_quotes(F.col("line_text"))
+    complaint = F.raise_error(F.expr("concat('Malformed line ', line_no, ' of ', file_id)"))
     read = read_fields(lines, [column.header_name for column in columns], {})
-    return read.withColumn("texts", F.expr(f"if(rejected, {complaint}, texts)")).select(
+    texts = computed_once(F.when(is_malformed, complaint).otherwise(F.col("texts")))
+    return read.withColumn("texts", texts).select(
         *LINE_KEYS,
         *(
             F.expr(f"CAST(texts[{place}] AS {column.dtype or 'string'})").alias(column.header_name)

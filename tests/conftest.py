@@ -10,6 +10,7 @@ from tabscore.sources.tables import small_table
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "4",
         # Keeps even tiny tables in several partitions, so that work across them is exercised.
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

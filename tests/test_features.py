@@ -3,7 +3,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from tabscore.operators.features import Feature
+from tabscore.operators.features import Feature, FeatureList
 from tabscore.operators.preparation import fit_encoders, fit_scalers
 from tabscore.operators.profiles import ProfileColumns, add_domain_features, segment_indicators
 from tabscore.operators.rollups import approximate_num_unique, attach_rollups, possible_rollups
@@ -31,9 +31,10 @@ def test_codes_are_the_same_whether_joined_or_inline(spark, table, tmp_path, max
     known = table(schema, [(n, value, "small") for n, value in enumerate(values)])
     fitted = fit_encoders(known, ["walk.in", "size"], max_inline)
     features = publish_features(spark, fitted, str(tmp_path))
-    assert [f.primitive for f in features] == ["lookup" if max_inline == 2 else "encode", "encode"]
+    assert [f.n_table_codes for f in features] == [7 if max_inline == 2 else 0, 0]
 
     coded = features.apply(known)
+    assert {dtype for _, dtype in coded.dtypes} == {"int"}
     assert [row[1] for row in tuples(coded)] == [1, 2, 4, 0, 6, 5, 3]
     restored = [row["walk.in"] for row in features.restore(coded).orderBy("id").collect()]
     assert restored == ["a", "b", "missing", *values[3:]]
@@ -60,7 +61,7 @@ def test_absent_inputs_are_named(table):
 
 def test_features_can_build_on_generated_ones_in_any_input_order(table):
     stacked = [Feature("sum", "add", ("a", "b")), Feature("product", "multiply", ("sum", "b"))]
-    applied = raw_numbers(["a", "b"]).followed_by(stacked).apply(table("b int, a int", [(3, 2)]))
+    applied = FeatureList((*raw_numbers("ab"), *stacked)).apply(table("b int, a int", [(3, 2)]))
     assert applied.first().asDict() == {"a": 2.0, "b": 3.0, "sum": 5.0, "product": 15.0}
 
 

@@ -35,7 +35,7 @@ def shops(table):
 @pytest.fixture(scope="module")
 def prepared(shops):
     features, examples = prepare_examples(SHOPS.label.apply(shops), SHOPS)
-    return features, examples.arranged(SHOPS.keys)
+    return features, examples.arranged()
 
 
 def as_arrays(examples: Examples) -> tuple[np.ndarray, np.ndarray]:
@@ -131,7 +131,7 @@ def test_a_forest_must_match_its_feature_list():
 def test_a_forest_does_not_depend_on_how_its_rows_are_stored(prepared):
     rows = number_rows(prepared[1].rows, prepared[1].features, "id")
     first, second = (
-        learners.RandomForest(n_trees=4).fit(Examples(stored, ("stock",)).arranged(["id"]))
+        learners.RandomForest(n_trees=4).fit(Examples(stored, ("id",), ("stock",)).arranged())
         for stored in (rows, rows.repartition(5))
     )
     assert first.nodes() == second.nodes()

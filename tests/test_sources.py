@@ -56,9 +56,10 @@ def test_csv_scan_merges_headers_and_infers_types(spark, tmp_path):
     ]
 
 
-def test_csv_scan_does_not_pass_over_an_overlong_line(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("a,b\n1,2\n1,2,3\n")
-    with pytest.raises(Exception, match="Too many fields in line 3"):
+@pytest.mark.parametrize("record", ["1,2,3", '1,"two\nlines"'])
+def test_csv_scan_does_not_pass_over_a_line_it_cannot_place(spark, tmp_path, record):
+    (tmp_path / "a.csv").write_text(f'a,b\n5" disk,"x,"\n{record}\n')
+    with pytest.raises(Exception, match="Malformed line 3"):
         load_table(spark, str(tmp_path)).collect()
 
 
@@ -75,12 +76,13 @@ def test_a_table_that_must_be_small_is_never_cut(spark):
 
 
 def test_only_mid_sized_tables_are_spread(spark, tmp_path):
-    values = np.random.default_rng(0).random(200_000)
-    pq.write_table(pa.table({"x": values}), tmp_path / "mid.parquet")
-    pq.write_table(pa.table({"x": values[:10]}), tmp_path / "tiny.parquet")
-    mid, tiny = (read_table(spark, str(tmp_path), name) for name in ("mid", "tiny"))
-    assert spread(mid, ["x"]).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(tiny, ["x"]) is tiny
+    rows = pa.table({"x": np.arange(100_000)})
+    pq.write_table(rows, tmp_path / "mid.parquet")
+    pq.write_table(rows, tmp_path / "split.parquet", row_group_size=1000)
+    pq.write_table(rows[:10], tmp_path / "tiny.parquet")
+    mid, split, tiny = (read_table(spark, str(tmp_path), name) for name in ("mid", "split", "tiny"))
+    assert spread(mid).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(split) is split and spread(tiny) is tiny
 
 
 def test_a_cluster_must_name_its_shared_folder():
