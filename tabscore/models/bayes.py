@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.sql_text import double_literal, quoted
 from tabscore.models.classifier import Examples, with_log_odds
+from tabscore.operators.cleaning import count_nulls
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.tables import collect_at_most, read_table, small_table
 
 NORMALS_TABLE = "saved_normals"
 
-# Standardised distances are held to this, so that their squares cannot overflow.
-_FARTHEST = double_literal(1e150)
+# Log-odds are held to this, so that they stay finite for any input.
+_SUREST = 1e300
 
 
 @dataclass(frozen=True)
@@ -28,17 +29,21 @@ class ClassNormal:
     mean: float
     variance: float
 
-    def log_density(self) -> str:
-        """SQL for the log density, without the constant that all classes share."""
-        deviation = double_literal(math.sqrt(self.variance))
-        distance = f"abs({quoted(self.feature)} - {double_literal(self.mean)}) / {deviation}"
-        held = f"if({distance} > {_FARTHEST}, {_FARTHEST}, {distance})"
-        return f"(-ln({deviation}) - pow({held}, 2) / 2)"
+
+def _log_density_ratio(one: ClassNormal, zero: ClassNormal) -> str:
+    """SQL for a feature's log-odds: a difference of two squares, as the product of two lines."""
+    slope_one, slope_zero = (1 / math.sqrt(2 * normal.variance) for normal in (one, zero))
+    lines = (
+        f"({double_literal(slope_zero + sign * slope_one)} * {quoted(one.feature)}"
+        f" - {double_literal(slope_zero * zero.mean + sign * slope_one * one.mean)})"
+        for sign in (1, -1)
+    )
+    return f"{' * '.join(lines)} + {double_literal(math.log(slope_one / slope_zero))}"
 
 
 @dataclass(frozen=True)
 class GaussianBayes:
-    """Scores are null if training lacked a class or no feature varied."""
+    """A score is null if the row has a gap, or if training lacked a class or any variation."""
 
     normals: tuple[ClassNormal, ...]
 
@@ -79,5 +84,7 @@ class GaussianBayes:
         if not negative or not positive or any(normal.variance <= 0 for normal in self.normals):
             return with_log_odds(rows, F.expr("double(NULL)"))
         terms = [double_literal(math.log(positive[0].prior / negative[0].prior))]
-        terms += [f"({p.log_density()} - {n.log_density()})" for p, n in zip(positive, negative)]
-        return with_log_odds(rows, F.expr(" + ".join(terms)))
+        terms += map(_log_density_ratio, positive, negative)
+        log_odds = F.greatest(F.least(F.expr(" + ".join(terms)), F.lit(_SUREST)), F.lit(-_SUREST))
+        is_complete = count_nulls([normal.feature for normal in positive]) == 0
+        return with_log_odds(rows, F.when(is_complete, log_odds))

@@ -50,10 +50,9 @@ class Model:
         With ``unseen="null"``, rows with a category value that the model has not seen are left
         out. Scoring is a projection: it needs no shuffle and also runs on a stream.
         """
-        prepared = self.features.apply(rows, unseen)
         if unseen == "null":
-            prepared = prepared.where(self.features.is_scorable())
-        return self.classifier.transform(prepared)
+            return self.classifier.transform(self.features.scorable_rows(rows))
+        return self.classifier.transform(self.features.apply(rows, unseen))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         name = next(name for name, stored in _FORMATS.items() if stored is type(self.classifier))

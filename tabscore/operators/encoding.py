@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabscore.functions.missing import filled_category, text_or_null
 from tabscore.functions.sql_text import quoted, text_literal
 from tabscore.operators.joins import attach
-from tabscore.operators.ordering import number_rows, running_totals
+from tabscore.operators.ordering import number_rows
 from tabscore.operators.statistics import field_name
 from tabscore.sources.tables import collect_at_most
 
@@ -25,8 +25,12 @@ def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def code_table(counts: DataFrame) -> DataFrame:
     """Give each value of ``category_counts`` its ``code``: its 0-based place by code point."""
-    placed = running_totals(counts.withColumn("one", F.lit(1)), ["field_name"], "value", ["one"])
-    return placed.selectExpr("field_name", "value", "one_through - 1 AS code", "n_rows")
+    placed = number_rows(counts, ["field_name", "value"], "place")
+    # One row per column.
+    starts = F.broadcast(placed.groupBy("field_name").agg(F.min("place").alias("start")))
+    return placed.join(starts, "field_name").selectExpr(
+        "field_name", "value", "place - start AS code", "n_rows"
+    )
 
 
 def encode(rows: DataFrame, column: str, codes: DataFrame, output: str) -> DataFrame:

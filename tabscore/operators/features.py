@@ -11,6 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabscore.functions.barriers import computed_once
 from tabscore.functions.missing import MISSING_CATEGORY, WHITE_SPACE
 from tabscore.functions.sql_text import as_number, double_literal, quoted, text_literal
 from tabscore.operators import encoding
@@ -166,7 +167,8 @@ class FeatureList:
 
     def scorable_rows(self, rows: DataFrame) -> DataFrame:
         """``apply``, keeping only the rows that a model over these features can score."""
-        return self.apply(rows).where(self.is_scorable())
+        marked = self.apply(rows).withColumn("_scorable", computed_once(self.is_scorable()))
+        return marked.where("_scorable").drop("_scorable")
 
     def restore(self, rows: DataFrame) -> DataFrame:
         """Turn scaled and coded features back into answers. Filled gaps stay filled."""

@@ -30,10 +30,13 @@ def attach(
         raise ValueError(f"A lookup is joined 'left' or 'inner', not {how!r}")
     if size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
+    if rows.isStreaming:
+        return rows.join(lookup, list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    n_salts = F.when(key_hash.isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    key_hash, n_tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
+    hashes = rows.select(key_hash.alias("key")).coalesce(n_tasks)
+    hot_hashes = hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+    n_salts = F.when(key_hash.isin(hot_hashes), n_tasks).otherwise(1)
     # The salt must not depend on row order, or a task that is run again would route differently.
     row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
     salted = rows.withColumn("_salt", F.pmod(row_hash, n_salts).cast("int"))

@@ -93,10 +93,18 @@ def train_model(
     rows = hold_out(load_rows(spark, surveys, spec), spec, test_share, seed)
     folder = model_folder(output, learner.name)
     model = publish_model(spark, train(rows.where("split = 'train'"), spec, learner), folder)
-    if isinstance(model.classifier, Forest):
-        OutputFolder(output).json("feature_importance", saved_forest_importance(spark, folder))
+    results = OutputFolder(output)
     shown = [*spec.keys, spec.label.name, "split", "probability", "prediction"]
-    return OutputFolder(output).parquet("scores", model.score(rows).select(*shown))
+
+    def write_scores() -> DataFrame:
+        return results.parquet("scores", model.score(rows).select(*shown))
+
+    def write_importance() -> None:
+        if isinstance(model.classifier, Forest):
+            results.json("feature_importance", saved_forest_importance(spark, folder))
+
+    scores, _ = concurrently(spark, [write_scores, write_importance])
+    return scores
 
 
 def fit_weights(

@@ -37,6 +37,7 @@ def watch_uploads(
 def replay(table: DataFrame, order: str, schema: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """All rows of a stored table as a stream of at least ``n_batches``, by rising ``order``."""
     spark, folder = table.sparkSession, new_folder(table.sparkSession, "replay")
+    table = table.to(StructType.fromDDL(schema))
     shares = [number / n_batches for number in range(1, n_batches + 1)]
     batch_ends = table.select(F.percentile_approx(order, shares)).first()[0] or []
     batch_no = F.lit(0)

@@ -60,6 +60,14 @@ def test_learner_predicts_new_rows_and_survives_saving(spark, table, prepared, t
     assert reloaded.learner == learner
 
 
+def test_naive_bayes_stays_finite_and_declines_unseen_values(table, prepared):
+    model = Model(prepared[0], learners.NaiveBayes().fit(prepared[1]))
+    rows = [(1, 1e300, -1e300, 0.0, 0.0, "mall"), (2, 0.0, 0.0, 0.0, 0.0, "never seen")]
+    scored = model.classifier.transform(model.features.apply(table(SHOP_SCHEMA, rows)))
+    extreme, unseen = sorted(scored.collect())
+    assert math.isfinite(extreme.score) and unseen.score is None and unseen.prediction is None
+
+
 def test_a_missing_model_or_type_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         Model.load(spark, str(tmp_path), Forest)
