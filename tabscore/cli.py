@@ -11,6 +11,7 @@ from tabscore.plans import (
     explanation,
     features,
     ingestion,
+    ledger,
     neighbours,
     scoring,
     training,
@@ -33,6 +34,7 @@ JOBS = {
     "quarantine": validation.quarantine_invalid,
     "transform": features.transform_table,
     "domain-features": features.build_domain_features,
+    "rollup-features": ledger.build_rollup_features,
     "generate-features": features.generate_features,
     "train": training.train_model,
     "tune": training.tune_model,
@@ -44,6 +46,7 @@ JOBS = {
     "dashboard": evaluation.refresh_dashboard,
     "explain": explanation.explain_model,
     "score": scoring.score_applications,
+    "score-by-neighbours": neighbours.classify_by_neighbours,
     "watch-uploads": arriving.ingest_uploads,
     "watch-surveys": arriving.ingest_surveys,
     "watch-applications": live_scoring.score_applications,

@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, Self
 
@@ -15,6 +15,8 @@ from tabscore.models.linear import LinearModel, LogisticModel, SupportVectorMode
 from tabscore.models.mllib import BoostedTreesModel, NetworkModel, export_forest
 from tabscore.spec import SEED
 
+Grid = Mapping[str, Sequence]
+
 # The deepest tree that MLlib grows, which stands in for "no limit".
 UNLIMITED_DEPTH = 30
 
@@ -22,9 +24,10 @@ _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 
 
 class Learner(ABC):
-    """A model type with its settings."""
+    """A model type with its settings. ``default_grid`` holds the values that tuning tries."""
 
     name: ClassVar[str]
+    default_grid: ClassVar[Grid]
     is_iterative: ClassVar[bool] = True
 
     def fit(self, examples: Examples) -> Classifier:
@@ -52,6 +55,12 @@ class Learner(ABC):
 @dataclass(frozen=True)
 class RandomForest(Learner):
     name = "random_forest"
+    default_grid = {
+        "max_depth": (3, 5, 10),
+        "feature_subset": ("sqrt", "log2"),
+        "min_leaf_rows": (1, 2),
+        "n_trees": (100, 200),
+    }
 
     n_trees: int = 100
     max_depth: int = 5
@@ -99,6 +108,7 @@ class RandomForest(Learner):
 @dataclass(frozen=True)
 class DecisionTree(Learner):
     name = "decision_tree"
+    default_grid = {"max_depth": (5, 10, 15)}
 
     max_depth: int = 5
     min_leaf_rows: int = 1
@@ -112,6 +122,7 @@ class DecisionTree(Learner):
 @dataclass(frozen=True)
 class GradientBoosting(Learner):
     name = "gradient_boosting"
+    default_grid = {"n_trees": (100, 200), "learning_rate": (0.01, 0.1), "max_depth": (3, 5, 7)}
 
     n_trees: int = 100
     learning_rate: float = 0.1
@@ -156,6 +167,7 @@ class _PenalisedLinear(Learner):
 @dataclass(frozen=True)
 class LogisticRegression(_PenalisedLinear):
     name = "logistic_regression"
+    default_grid = {"c": (0.1, 1.0, 10.0)}
     estimator = classification.LogisticRegression
     model = LogisticModel
 
@@ -163,6 +175,7 @@ class LogisticRegression(_PenalisedLinear):
 @dataclass(frozen=True)
 class LinearSvm(_PenalisedLinear):
     name = "svm"
+    default_grid = {"c": (0.1, 1.0, 10.0)}
     estimator = classification.LinearSVC
     model = SupportVectorModel
 
@@ -172,6 +185,7 @@ class LinearSvm(_PenalisedLinear):
 @dataclass(frozen=True)
 class NaiveBayes(Learner):
     name = "naive_bayes"
+    default_grid = {"var_smoothing": (1e-9, 1e-8, 1e-7)}
     is_iterative = False
 
     var_smoothing: float = 1e-9
@@ -189,6 +203,7 @@ class NeuralNetwork(Learner):
     """Sigmoid hidden layers. Training stops once the loss levels off, which curbs overfitting."""
 
     name = "neural_network"
+    default_grid = {"hidden_layers": ((50,), (100,), (50, 50))}
 
     hidden_layers: tuple[int, ...] = (50,)
     max_iterations: int = 1000

@@ -1,5 +1,6 @@
 """Integer codes for text, kept as a table so that there may be any number of distinct values."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -64,14 +65,17 @@ def one_hot_array(rows: DataFrame, column: str) -> DataFrame:
 def one_hot_columns(rows: DataFrame, column: str, prefix: str) -> DataFrame:
     """The indicators of ``one_hot_array`` as columns, each named ``prefix`` plus its value.
 
-    Columns whose names differ only in case can be told apart with ``spark.sql.caseSensitive``.
+    Spark ignores case in column names, so of values that differ only in case the lower-case one
+    keeps the plain name and the others end in ``#2``, ``#3`` and so on.
     """
     keyed = rows.withColumn("_value", text_or_null(column))
     found = collect_at_most(
         keyed.select("_value").dropna().distinct(), MAX_INDICATOR_COLUMNS, "indicator columns"
     )
-    indicators = (
-        F.expr(f"int(_value <=> {text_literal(value)})").alias(prefix + value)
-        for (value,) in sorted(found)
-    )
+    indicators, spellings = [], Counter()
+    for (value,) in sorted(found, reverse=True):
+        spellings[value.lower()] += 1
+        suffix = f"#{spellings[value.lower()]}" if spellings[value.lower()] > 1 else ""
+        indicator = F.expr(f"int(_value <=> {text_literal(value)})")
+        indicators.insert(0, indicator.alias(prefix + value + suffix))
     return keyed.select("*", *indicators).drop("_value")

@@ -1,13 +1,16 @@
 """Features from the takings that businesses recorded, per business and per district."""
 
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.functions.missing import text_or_null
 from tabscore.operators.cleaning import clean_values, drop_redeliveries
 from tabscore.operators.profiles import add_domain_features
-from tabscore.operators.rollups import Rollup, attach_rollups, roll_up
+from tabscore.operators.rollups import Rollup, attach_rollups, possible_rollups, roll_up
+from tabscore.sources.inputs import Source, load_table
+from tabscore.sources.outputs import OutputFolder
 from tabscore.spec import HIGH_VALUE, TableSpec
 
 BUSINESS_ROLLUPS = (
@@ -48,23 +51,40 @@ BUSINESS_VALUE = TableSpec(
 
 
 def with_ledger_rollups(
-    businesses: DataFrame, ledger: DataFrame, only: set[str] | None = None
+    businesses: DataFrame, ledger: DataFrame, rollups: Sequence[Rollup] = BUSINESS_ROLLUPS
 ) -> DataFrame:
-    """Every business with all roll-ups of its entries, or ``only`` some. An entry counts once."""
-    rollups = [rollup for rollup in BUSINESS_ROLLUPS if only is None or rollup.name in only]
+    """Every business with the roll-ups of its entries. A redelivered entry counts once."""
     entries = drop_redeliveries(ledger.where("business_id IS NOT NULL"), ["entry_id"])
     return attach_rollups(businesses, clean_values(entries), "business_id", rollups)
 
 
+def _business_rollups(names: Collection[str]) -> list[Rollup]:
+    return [rollup for rollup in BUSINESS_ROLLUPS if rollup.name in names]
+
+
 def district_rollups(businesses: DataFrame, ledger: DataFrame) -> DataFrame:
     """The businesses' roll-ups rolled up once more, each business weighing the same."""
     located = businesses.select("business_id", text_or_null("district").alias("district"))
-    needed = {rollup.column for rollup in DISTRICT_ROLLUPS}
+    needed = _business_rollups({rollup.column for rollup in DISTRICT_ROLLUPS})
     return roll_up(with_ledger_rollups(located, ledger, needed), "district", DISTRICT_ROLLUPS)
 
 
 def business_value_table(businesses: DataFrame, ledger: DataFrame, as_of: date) -> DataFrame:
     """The columns of ``BUSINESS_VALUE``: domain features and ledger roll-ups side by side."""
-    spec = BUSINESS_VALUE
-    rows = with_ledger_rollups(add_domain_features(businesses, as_of), ledger, set(spec.measures))
+    spec, profiles = BUSINESS_VALUE, add_domain_features(businesses, as_of)
+    rows = with_ledger_rollups(profiles, ledger, _business_rollups(spec.measures))
     return rows.select(*spec.keys, *spec.measures, spec.label.source)
+
+
+def build_rollup_features(
+    spark: SparkSession,
+    businesses: Source,
+    ledger: Source,
+    output: str,
+    rollups: Sequence[Rollup] | None = None,
+) -> DataFrame:
+    """Write ``rollup_features``: per business, by default every aggregate the ledger allows."""
+    entries, ids = load_table(spark, ledger), load_table(spark, businesses).select("business_id")
+    rollups = rollups or possible_rollups(entries, ["entry_id", "business_id"])
+    table = with_ledger_rollups(ids, entries, rollups)
+    return OutputFolder(output).parquet("rollup_features", table)

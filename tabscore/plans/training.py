@@ -1,7 +1,6 @@
 """Jobs that train, tune and compare models. Each saves its model as ``<model type>_model``."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
@@ -15,10 +14,9 @@ from tabscore.models.learners import LEARNERS, Learner, LinearSvm, LogisticRegre
 from tabscore.models.model import FitFeatures, Model, prepare_examples, train
 from tabscore.models.tuning import (
     SCORINGS,
-    Grid,
     Trial,
+    Tuning,
     best_trial,
-    expand_grid,
     grid_search,
     out_of_fold_scores,
     score_with_each,
@@ -34,31 +32,6 @@ from tabscore.sources.tables import small_table
 from tabscore.sources.workspace import checkpoint
 from tabscore.spec import SEED, SURVEYS, TableSpec
 
-# The forest settings tried by default.
-FOREST_GRID = {
-    "max_depth": (3, 5, 10),
-    "feature_subset": ("sqrt", "log2"),
-    "min_leaf_rows": (1, 2),
-    "n_trees": (100, 200),
-}
-
-
-@dataclass(frozen=True)
-class Tuning:
-    """Which model to tune, over which values of its settings, and how to judge them."""
-
-    model_type: str = RandomForest.name
-    grid: Grid = field(default_factory=lambda: FOREST_GRID)
-    n_folds: int = 3
-    scoring: str = "accuracy"
-
-    def __post_init__(self) -> None:
-        if not self.candidates() or self.scoring not in SCORINGS:
-            raise ValueError(f"Tuning needs a value for every setting and a scoring of {SCORINGS}")
-
-    def candidates(self) -> list[Learner]:
-        return expand_grid(self.model_type, self.grid)
-
 
 def hold_out(
     rows: DataFrame, spec: TableSpec, test_share: float = TEST_SHARE, seed: int = SEED
@@ -141,7 +114,7 @@ def search_and_refit(
     folded = stratified_folds(labelled, spec.label.name, spec.keys, tuning.n_folds)
     features, examples = prepare_examples(folded, spec, fit_features, keep=("fold",))
     examples = examples.arranged()
-    trials = grid_search(examples, tuning.candidates(), tuning.n_folds, tuning.scoring)
+    trials = grid_search(examples, tuning)
     best = best_trial(trials).learner
     return Model(features, best.fit(examples), best), trials, examples
 
@@ -151,7 +124,7 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial], tuning: Tuning) ->
     rows = [
         {
             "candidate_no": number,
-            **{setting: getattr(trial.learner, setting) for setting in tuning.grid},
+            **{setting: getattr(trial.learner, setting) for setting in tuning.choices},
             f"mean_{tuning.scoring}": trial.mean_score,
             "is_best": trial is best_trial(trials),
         }
@@ -181,7 +154,7 @@ def tune_model(
     tested = model.score(with_actual(rows.where("split = 'test'"), spec))
     accuracy = binary_metrics(confusion_counts(tested)).first().accuracy
     candidates = trial_table(spark, trials, tuning).select(
-        *tuning.grid,
+        *tuning.choices,
         F.lit(examples.n_rows).cast("bigint").alias("n_train"),
         f"mean_{tuning.scoring}",
         "is_best",

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.models import learners
 from tabscore.models.model import train
-from tabscore.operators.neighbours import NeighbourSearch, vote
+from tabscore.models.tuning import Tuning
+from tabscore.operators.neighbours import NeighbourSearch
 from tabscore.plans import ledger, training
 from tabscore.plans.end_to_end import train_and_score
-from tabscore.plans.neighbours import find_neighbours, tune_neighbours
+from tabscore.plans.neighbours import classify_by_neighbours, tune_neighbours
 from tabscore.queries.features import AS_OF
 from tabscore.queries.given import all_surveys, delivered_entries, distinct_applications
 from tabscore.settings import DEFAULT_SETTINGS, load_settings, run_job
@@ -15,7 +16,7 @@ from tabscore.sources.tables import read_table, table_path
 from tabscore.sources.workspace import new_folder, stage
 from tabscore.spec import QUALIFIED, SURVEYS
 
-LOGISTIC_TUNING = training.Tuning(learners.LogisticRegression.name, {"c": (0.1, 1.0, 10.0)})
+LOGISTIC_TUNING = Tuning(learners.LogisticRegression.name)
 QUICK_SEARCH = NeighbourSearch(reach=0.8)
 
 
@@ -120,8 +121,8 @@ def train_on_ledger_features(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _neighbour_votes(spark: SparkSession, tables: str, search: NeighbourSearch) -> DataFrame:
-    surveys = read_table(spark, tables, "surveys")
-    return vote(find_neighbours(surveys, distinct_applications(spark, tables), search))
+    surveys, applications = table_path(tables, "surveys"), table_path(tables, "applications")
+    return classify_by_neighbours(spark, surveys, applications, new_folder(spark, "votes"), search)
 
 
 def knn_classify(spark: SparkSession, tables: str) -> DataFrame:

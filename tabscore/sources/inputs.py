@@ -1,6 +1,6 @@
 """Job inputs. Wherever a job takes a table, it takes a DataFrame or a path to Parquet or CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -67,9 +67,13 @@ def locate_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(located: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, although several tasks read its blocks."""
-    slotted = located.withColumn("slot", F.monotonically_increasing_id())
+def number_lines(located: DataFrame, keep: Callable[[DataFrame], DataFrame] = stage) -> DataFrame:
+    """Number each file's lines from 1, although several tasks read its blocks.
+
+    The files are read once and stored by ``keep``: a second scan could cut them differently, for
+    instance after executors have come or gone.
+    """
+    slotted = keep(located.withColumn("slot", F.monotonically_increasing_id()))
     blocks = slotted.groupBy("file_id", "block").agg(
         F.max("slot").alias("last_slot"), F.count("*").alias("n_lines")
     )

@@ -55,7 +55,7 @@ def ingest_uploads(
     stream, new_names = watch_uploads(spark, uploads), load_renames(spark, renames)
 
     def load_batch(located: DataFrame, batch_id: int) -> None:
-        lines = number_lines(checkpoint(located))
+        lines = number_lines(located, keep=checkpoint)
         parsed = checkpoint(parse_lines(lines, spec, new_names).drop("unreadable"))
         tables = {
             "labelled": labelled_records(parsed, spec),

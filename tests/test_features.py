@@ -115,6 +115,7 @@ def test_segments_become_named_indicators(profiles):
 def test_segments_that_differ_only_in_case_stay_apart(table):
     marked = segment_indicators(table("kind string", [("Retail",), ("retail",)]), "kind")
     assert tuples(marked) == [("Retail", 1, 0), ("retail", 0, 1)]
+    assert marked.columns[1:] == ["customer_segment_Retail#2", "customer_segment_retail"]
 
 
 def test_every_rollup_that_suits_the_child_columns(table):

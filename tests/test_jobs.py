@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+import shutil
 from collections import Counter
 from pathlib import Path
 
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore import cli
+from tabscore.models.tuning import Tuning
 from tabscore.plans.features import generate_features
 from tabscore.plans.ingestion import ingest_uploads
-from tabscore.plans.training import Tuning
 from tabscore.plans.validation import load_rules
 from tabscore.settings import DEFAULT_SETTINGS, load_settings
 from tabscore.sources.feature_store import load_features
@@ -142,6 +143,30 @@ def test_selected_features_keep_their_order(spark, table, tmp_path):
     assert len(load_features(spark, str(tmp_path))) == 10
 
 
+@pytest.mark.parametrize(
+    ("job", "written", "column"),
+    [
+        ("rollup-features", "rollup_features", "channel_mode"),
+        ("domain-features", "segment_indicators", "customer_segment_retail"),
+        ("watch-surveys", "surveys", "failed_fields"),
+    ],
+)
+def test_jobs_take_their_inputs_from_a_file(spark, small_tables, tmp_path, job, written, column):
+    (tmp_path / "inbox").mkdir()
+    shutil.copy(table_path(small_tables, "surveys"), tmp_path / "inbox")
+    settings = {
+        "businesses": table_path(small_tables, "businesses"),
+        "ledger": table_path(small_tables, "ledger_entries"),
+        "surveys": str(tmp_path / "inbox"),
+        "output": str(tmp_path),
+        "as_of": "2025-03-27",
+        "with_indicators": True,
+    }
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    cli.main([job, "--settings", str(tmp_path / "settings.json")])
+    assert not read_table(spark, str(tmp_path), written).select(column).dropna().isEmpty()
+
+
 def test_a_mistyped_or_absent_setting_stops_the_command(tmp_path, capsys):
     (tmp_path / "settings.json").write_text(json.dumps({"test_shar": 0.5}))
     with pytest.raises(SystemExit):

@@ -11,10 +11,11 @@ from tabscore.models.classifier import Examples, with_vector
 from tabscore.models.forest import Forest
 from tabscore.models.mllib import export_forest
 from tabscore.models.model import Model, prepare_examples
+from tabscore.models.tuning import Trial, Tuning
 from tabscore.operators.ordering import number_rows
 from tabscore.plans import training
 from tabscore.plans.evaluation import with_actual
-from tests.builders import SHOP_SCHEMA, SHOPS, forest_worth, random_nodes, shop_rows
+from tests.builders import SHOP_SCHEMA, SHOPS, forest_worth, random_nodes, shop_rows, tuples
 
 QUICK_LEARNERS = [
     learners.RandomForest(n_trees=15),
@@ -72,7 +73,15 @@ def test_a_missing_model_or_type_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         Model.load(spark, str(tmp_path), Forest)
     with pytest.raises(ValueError, match="Unknown model type"):
-        training.Tuning("crystal_ball")
+        Tuning("crystal_ball")
+
+
+@pytest.mark.parametrize("model_type", learners.LEARNERS)
+def test_every_default_grid_can_be_reported(spark, model_type):
+    tuning = Tuning(model_type)
+    trials = [Trial(candidate, {0: 0.5}, {0: 10}) for candidate in tuning.candidates()]
+    rows = tuples(training.trial_table(spark, trials, tuning))
+    assert [row[-1] for row in rows] == [True] + [False] * (len(rows) - 1) and len(rows) >= 3
 
 
 def test_one_class_gives_a_constant_model(prepared):
@@ -149,7 +158,7 @@ def test_a_forest_grid_shares_fits_and_picks_the_best(spark, shops, tmp_path, mo
     fitted, fit = [], learners.RandomForest.fit
     monkeypatch.setattr(learners.RandomForest, "fit", lambda *a: fitted.append(a[0]) or fit(*a))
     grid = {"max_depth": (0, 4), "feature_subset": ("sqrt", "log2"), "n_trees": (3, 10)}
-    tuning = training.Tuning(grid=grid, n_folds=2)
+    tuning = Tuning(grid=grid, n_folds=2)
     candidates = training.tune_model(spark, shops, str(tmp_path), tuning, SHOPS).collect()
     assert (len(candidates), len(fitted)) == (8, 2 + 1)
     (best,) = (row for row in candidates if row.is_best)
@@ -162,7 +171,7 @@ def test_a_forest_grid_shares_fits_and_picks_the_best(spark, shops, tmp_path, mo
 
 
 def test_tuning_by_roc_area(spark, shops, tmp_path):
-    tuning = training.Tuning("decision_tree", {"max_depth": (0, 3)}, n_folds=2, scoring="roc_auc")
+    tuning = Tuning("decision_tree", {"max_depth": (0, 3)}, n_folds=2, scoring="roc_auc")
     folds = training.tune_on_all_rows(spark, shops, str(tmp_path), tuning, SHOPS).collect()
     assert {row.roc_auc for row in folds if not row.is_best} == {0.5}
     assert all(row.roc_auc > 0.85 and row.max_depth == 3 for row in folds if row.is_best)
