@@ -1,10 +1,11 @@
 """The seven learners. Each is a frozen set of settings that knows how to fit itself."""
 
 import math
+import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
 from pyspark.ml import classification, regression
 
@@ -22,6 +23,26 @@ UNLIMITED_DEPTH = 30
 
 _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 
+# scikit-learn's names for the same settings, and those of its settings that MLlib lacks.
+_SETTING_ALIASES = {
+    "n_estimators": "n_trees",
+    "min_samples_leaf": "min_leaf_rows",
+    "max_features": "feature_subset",
+    "random_state": "seed",
+    "C": "c",
+    "max_iter": "max_iterations",
+    "hidden_layer_sizes": "hidden_layers",
+}
+_UNSUPPORTED_SETTINGS = (
+    "min_samples_split",
+    "solver",
+    "kernel",
+    "gamma",
+    "activation",
+    "alpha",
+    "learning_rate_init",
+)
+
 
 class Learner(ABC):
     """A model type with its settings. ``default_grid`` holds the values that tuning tries."""
@@ -234,14 +255,23 @@ LEARNERS: dict[str, type[Learner]] = {
 }
 
 
+def own_names(settings: Mapping[str, Any]) -> dict[str, Any]:
+    """Settings, or a grid, under the learners' names; unsupported ones go with a warning."""
+    if dropped := [name for name in settings if name in _UNSUPPORTED_SETTINGS]:
+        warnings.warn(f"Ignoring settings that MLlib lacks: {', '.join(dropped)}", stacklevel=2)
+    return {_SETTING_ALIASES.get(n, n): value for n, value in settings.items() if n not in dropped}
+
+
 def make_learner(model_type: str, **settings) -> Learner:
     """The learner of a type; an unknown type or setting is an error.
 
-    Values may be as settings files write them: lists for tuples, ``None`` for no depth limit.
+    Values may be as settings files write them: lists for tuples, and ``None`` for no limit.
     """
     if model_type not in LEARNERS:
         raise ValueError(f"Unknown model type {model_type!r}; choose from {list(LEARNERS)}")
-    if settings.get("max_depth", 0) is None:
-        settings["max_depth"] = UNLIMITED_DEPTH
+    settings = own_names(settings)
+    for name, unlimited in (("max_depth", UNLIMITED_DEPTH), ("feature_subset", "all")):
+        if name in settings and settings[name] in (None, "None"):
+            settings[name] = unlimited
     frozen = {name: tuple(v) if isinstance(v, list) else v for name, v in settings.items()}
     return LEARNERS[model_type](**frozen)

@@ -80,7 +80,7 @@ def evaluate_model(
     model: str,
     output: str,
     spec: TableSpec = SURVEYS,
-    model_name: str = "model",
+    model_name: str | None = None,
     stored_as: type[Classifier] | None = None,
 ) -> DataFrame:
     """Score labelled rows with a saved model; write its reports and one row of ``metrics``.
@@ -88,8 +88,9 @@ def evaluate_model(
     Rows with a category value that the model has not seen are counted, not scored.
     """
     folder, rows = OutputFolder(output), load_rows(spark, surveys, spec)
-    scored = Model.load(spark, model, stored_as).score(with_actual(rows, spec), unseen="null")
-    counts, steps = write_reports(scored, folder)
+    saved = Model.load(spark, model, stored_as)
+    model_name = model_name or (saved.learner.name if saved.learner else model)
+    counts, steps = write_reports(saved.score(with_actual(rows, spec), unseen="null"), folder)
     results = with_roc_auc(metrics.binary_metrics(counts), steps).select(
         F.lit(model_name).alias("model_name"),
         "n_samples",

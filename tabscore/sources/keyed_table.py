@@ -19,7 +19,8 @@ class KeyedTable:
     marked it complete. A stop in mid-write therefore leaves the earlier table readable, and a
     batch that is delivered again changes nothing. Readers take each key's newest row: the
     greatest by ``newest_by``, then the one from the latest batch. Every ``compact_every``-th
-    batch writes the whole table instead, so a read never opens more folders than that.
+    batch writes the whole table instead, so a read never opens more folders than that. Earlier
+    folders are left in place, for the storage's retention policy to expire.
     """
 
     path: str

@@ -16,6 +16,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries spend less time running than the optimising JIT would on them.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",

@@ -132,7 +132,8 @@ def test_ingestion_can_be_rerun_and_feeds_the_next_jobs(spark, home, whole_run):
 
     model = "train-and-score/random_forest_model"
     output = run(home, "evaluate", surveys="ingest/splits/split=test", model=model)
-    assert spark.read.json(str(output / "metrics")).first().n_samples == n_test
+    figures = spark.read.json(str(output / "metrics")).first()
+    assert (figures.model_name, figures.n_samples) == ("random_forest", n_test)
 
 
 def test_selected_features_keep_their_order(spark, table, tmp_path):

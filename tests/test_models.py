@@ -84,6 +84,15 @@ def test_every_default_grid_can_be_reported(spark, model_type):
     assert [row[-1] for row in rows] == [True] + [False] * (len(rows) - 1) and len(rows) >= 3
 
 
+def test_a_grid_may_use_the_names_of_scikit_learn():
+    grid = {"n_estimators": [50], "max_depth": [3, None], "min_samples_split": [2, 5]}
+    with pytest.warns(UserWarning, match="min_samples_split"):
+        candidates = Tuning(grid=grid).candidates()
+    assert candidates == [learners.RandomForest(50, 3), learners.RandomForest(50, 30)]
+    with pytest.raises(TypeError, match="n_tree"):
+        Tuning(grid={"n_tree": [50]})
+
+
 def test_one_class_gives_a_constant_model(prepared):
     positives = prepared[1].where(F.col("actual") == 1)
     scored = learners.NeuralNetwork().fit(positives).transform(positives.rows)
