@@ -17,6 +17,7 @@ from tabscore.operators.features import FeatureList, Unseen
 from tabscore.operators.preparation import fit_preparation
 from tabscore.session import concurrently
 from tabscore.sources.feature_store import load_features, save_features
+from tabscore.sources.files import matching_paths
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.tables import small_table
 from tabscore.spec import TableSpec
@@ -24,7 +25,7 @@ from tabscore.spec import TableSpec
 FitFeatures = Callable[[DataFrame, TableSpec], FeatureList]
 
 # The names under which a model folder records how its classifier is stored.
-_FORMATS = {
+FORMATS = {
     "forest": Forest,
     "logistic": LogisticModel,
     "support_vectors": SupportVectorModel,
@@ -55,7 +56,7 @@ class Model:
         return self.classifier.transform(self.features.apply(rows, unseen))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        name = next(name for name, stored in _FORMATS.items() if stored is type(self.classifier))
+        name = next(name for name, stored in FORMATS.items() if stored is type(self.classifier))
         made_by = (None, None)
         if self.learner:
             made_by = (self.learner.name, json.dumps(asdict(self.learner)))
@@ -75,17 +76,17 @@ class Model:
     ) -> "Model":
         """The model in a folder; an absent part is an error.
 
-        ``stored_as`` says which classifier to read from a folder that ``save`` did not write,
-        or that holds several.
+        ``stored_as`` says which classifier to read from a folder that holds several. One that
+        ``save`` did not write is otherwise taken to hold a forest.
         """
-        learner = None
-        if stored_as is None:
-            record = spark.read.json(OutputFolder(folder).location(_RECORD), _RECORD_SCHEMA).first()
-            stored_as = _FORMATS[record.format]
+        learner, record_path = None, OutputFolder(folder).location(_RECORD)
+        if stored_as is None and matching_paths(spark, record_path):
+            record = spark.read.json(record_path, _RECORD_SCHEMA).first()
+            stored_as = FORMATS[record.format]
             if record.model_type:
                 learner = make_learner(record.model_type, **json.loads(record.settings))
         features = load_features(spark, folder)
-        return cls(features, stored_as.load(spark, folder, features.names), learner)
+        return cls(features, (stored_as or Forest).load(spark, folder, features.names), learner)
 
 
 def prepare_examples(

@@ -224,7 +224,7 @@ def compare_learners(
     prepared = features.apply(with_actual(rows.where("split = 'test'"), spec), unseen="extra")
     test = checkpoint(prepared.select("actual", *map(quoted, features.names)))
     scored = score_with_each(test, dict(zip(names, fitted)), "model_name")
-    results = quality(scored, ["model_name"])
+    results = quality(scored.fillna(0, ["prediction"]), ["model_name"])
     listed = small_table(spark, [(name,) for name in names], "model_name string")
     counted = [name for name in results.columns if name != "roc_auc"]
     comparison = listed.join(results, "model_name", "left").fillna(0, counted)

@@ -149,6 +149,7 @@ def test_selected_features_keep_their_order(spark, table, tmp_path):
     [
         ("rollup-features", "rollup_features", "channel_mode"),
         ("domain-features", "segment_indicators", "customer_segment_retail"),
+        ("score", "quarantine", "original_business_type"),
         ("watch-surveys", "surveys", "failed_fields"),
     ],
 )
@@ -159,6 +160,8 @@ def test_jobs_take_their_inputs_from_a_file(spark, small_tables, tmp_path, job,
         "businesses": table_path(small_tables, "businesses"),
         "ledger": table_path(small_tables, "ledger_entries"),
         "surveys": str(tmp_path / "inbox"),
+        "applications": table_path(small_tables, "applications"),
+        "model": small_tables,
         "output": str(tmp_path),
         "as_of": "2025-03-27",
         "with_indicators": True,

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tabscore.operators.joins import MAX_BROADCAST_BYTES, attach, side_by_side, size_in_bytes
 from tabscore.operators.ordering import number_rows, running_totals
+from tabscore.streaming.feeds import replay
+from tabscore.streaming.running import append_by
 from tests.builders import tuples
 
 
@@ -29,6 +31,12 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(table, sk
     assert attached.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_a_stream_takes_a_lookup_that_is_too_large_to_broadcast(table, skewed, tmp_path):
+    stream, lookup = replay(skewed, "id", "id int, key int"), table("key int, x int", [(7, 1)])
+    attached = attach(stream, lookup, ["key"], "inner", max_broadcast_bytes=0)
+    assert append_by(attached, "x", str(tmp_path), "joined", None).result().count() == 1000
+
+
 def test_size_counts_long_texts(table):
     assert size_in_bytes(table("a string, b array<string>", [("x" * 5000, ["y" * 5000])])) > 10_000
 

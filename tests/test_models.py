@@ -195,6 +195,12 @@ def test_out_of_fold_scores_do_not_know_their_own_labels(spark, shops, tmp_path)
     assert spark.read.json(str(tmp_path / "mean_metrics")).first().roc_auc < 0.6
 
 
+def test_a_learner_that_cannot_score_is_still_compared_on_all_rows(spark, shops, tmp_path):
+    one_class = shops.withColumn("daily_sales", F.lit(0.0))
+    results = training.compare_learners(spark, one_class, str(tmp_path), spec=SHOPS)
+    assert results.select("n_samples", "accuracy", "roc_auc").collect() == [(120, 1.0, None)] * 7
+
+
 def test_learners_are_compared_on_the_same_rows(spark, shops, tmp_path):
     pair = [learners.NaiveBayes(), learners.DecisionTree()]
     results = training.compare_learners(spark, shops, str(tmp_path), pair, SHOPS).collect()

@@ -8,6 +8,8 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from tabscore.models.forest import Forest
+from tabscore.models.model import Model
 from tabscore.operators.sampling import share_test_places
 from tabscore.operators.statistics import QUARTILES
 from tabscore.queries import evaluation, explanation, features, ingestion, statistics, training
@@ -139,6 +141,25 @@ def test_permutation_starts_from_the_evaluated_accuracy(run, stated):
     assert shuffled.importance.tolist() == pytest.approx(shuffled.drops.map(np.mean).tolist())
 
 
+def test_surrogates_are_near_a_fit_to_many_more_draws(spark, small_tables, run, stated):
+    forest = Model.load(spark, small_tables, Forest).classifier
+    rows = stated("align_model_features").query("scorable")
+    matrix, random = np.stack(rows.features), np.random.default_rng(0)
+    draws = np.column_stack([random.choice(values, 100_000) for values in matrix.T])
+    edges, scores = np.quantile(matrix, [0.25, 0.5, 0.75], axis=0).T, forest.walk(draws)
+    quartiles, drawn = ((values[..., None] > edges).sum(axis=-1) for values in (matrix, draws))
+
+    found = run(explanation.local_surrogate).set_index(["application_id", "feature"]).sort_index()
+    for number, own in zip(rows.application_id, quartiles):
+        shared = np.column_stack([drawn == own, np.ones(len(draws))])
+        weighted = shared.T * np.exp(shared.sum(axis=1) / (1.125 * len(own)))
+        limit = np.linalg.solve(weighted @ shared, weighted @ scores)[:-1]
+        result = found.loc[number].loc[list(forest.features)]
+        share = (quartiles == own).mean(axis=0)
+        assert result.quartile.tolist() == own.tolist()
+        assert (abs(result.weight - limit) * np.sqrt(share * (1 - share))).max() < 0.015
+
+
 @pytest.mark.parametrize(
     ("query", "least_area"),
     [(training.train_random_forest, 0.86), (training.train_on_ledger_features, 0.78)],
