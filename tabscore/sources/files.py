@@ -12,6 +12,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in found)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI; one without a scheme lies in the cluster's default store."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
     """The numbers of rows and of row groups in one Parquet file, from its footer."""
     parquet = spark._jvm.org.apache.parquet.hadoop
