@@ -8,12 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm.decontamination import contamination_report
+from tabscore.llm.extraction import extract_main_text
+from tabscore.llm.near_duplicates import near_duplicate_groups
 from tabscore.llm.packing import pack_documents
 from tabscore.llm.quality import fit_cutoffs, judge_quality
 from tabscore.llm.secrets import BASE_RULES, scan_secrets
 from tabscore.llm.signals import SIGNALS
+from tabscore.llm.substring_dedup import remove_repeated_passages
+from tabscore.llm.suffix_dedup import remove_repeated_bytes
 from tabscore.llm.token_counts import length_histogram
+from tabscore.llm.warc import archived_pages, read_warc, write_warc
 from tabscore.sources.tables import read_table
+from tabscore.sources.workspace import new_folder
+
+_N_REMOVED = "aggregate(spans, 0L, (n, span) -> n + span.end - span.start) AS n_removed"
 
 
 def token_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -55,8 +63,44 @@ def secret_scan(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Each page as it reads back from WARC archives written to the shared folder."""
+    archives = write_warc(read_table(spark, tables, "pages"), new_folder(spark, "archives"))
+    return archived_pages(read_warc(archives)).drop("url", "html")
+
+
+def html_extraction(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of each page, and its length."""
+    articles = extract_main_text(read_table(spark, tables, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def jaccard_join(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's group, linked by a similarity of 0.75 between sets of 5-word shingles."""
+    return near_duplicate_groups(read_table(spark, tables, "documents"))
+
+
 def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's quality signals and verdict, under cutoffs certified for its language."""
     docs, labels = (read_table(spark, tables, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, fit_cutoffs(docs, labels))
     return judged.select("doc.doc_id", *SIGNALS, "base_failed", "kept", "failed_rules")
+
+
+def suffix_array_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that start earlier are removed."""
+    return remove_repeated_bytes(read_table(spark, tables, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        _N_REMOVED,
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses when runs of 13 words that an earlier one has are removed."""
+    kept_words = r"trim(regexp_replace(text, r'[\x20\x09-\x0D]{2,}|[\x09-\x0D]', ' '))"
+    return remove_repeated_passages(read_table(spark, tables, "documents")).selectExpr(
+        "doc_id", "n_words", _N_REMOVED, f"sha2({kept_words}, 256) AS kept_sha256"
+    )
