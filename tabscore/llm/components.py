@@ -7,7 +7,7 @@ from tabscore.llm.documents import stage_and_release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """``doc_id`` and ``component_id`` for every id that two-column links lead to a smaller one from.
+    """``doc_id`` and ``component_id`` of all linked ids but the smallest of each component.
 
     In each step, every id takes its smallest neighbour as its parent. The link to the parent skips
     to the grandparent, and all other links move to the parents of their ends, so paths shrink

@@ -148,12 +148,13 @@ def _seeded_windows(
                     rows, starts = rows[inside], starts[inside]
                     if len(starts):
                         sizes = np.full(len(starts), length)
+                        words = as_lists(hashes.view(np.int64)[ranges(starts, sizes)], sizes)
                         yield pa.record_batch(
                             {
                                 "owner": batch["owner"].take(rows),
                                 "first_word": starts - offsets[rows],
                                 "seed": seeds[starts].view(np.int64),
-                                "words": as_lists(hashes.view(np.int64)[ranges(starts, sizes)], sizes),
+                                "words": words,
                             }
                         )
 
@@ -161,7 +162,9 @@ def _seeded_windows(
     return valid.mapInArrow(hash_windows, _SEEDS)
 
 
-def leaked_windows(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def leaked_windows(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """Every leaking window: ``doc_id``, ``first_word``, ``n_words``, ``item_id`` and its distance.
 
     Words are runs of letters and digits, compared in lower case. Where several items hold the
@@ -212,7 +215,9 @@ def contamination_report(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
+) -> DataFrame:
     """The rows whose ``doc_id`` has no leak, with all their columns; null counts as one id."""
     leaking = leaked_windows(docs, benchmark, overlap).select("doc_id").distinct()
     return without_documents(docs, stage(leaking))

@@ -15,6 +15,7 @@ _BLOCKS = HEADINGS | frozenset(
     table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_NEVER_OPEN = _VOID | {"", "html", "head", "body"}
 _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
     for tag in "iframe noembed noframes noscript script style textarea title".split()
@@ -31,11 +32,12 @@ _CLOSES = {
 
 # Elements, and words in a class, id or role, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav
-    navbar navigation newsletter notice pager pagination popup promo related replies reply share
-    sidebar social sponsor sponsored subscribe widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply share sidebar social sponsor subscribe
+    widget""".split()
 )
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 
@@ -47,6 +49,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -95,7 +98,8 @@ class _TreeBuilder:
         if self._run:
             if text := " ".join("".join(self._run).split()):
                 block = next(node for _, node in reversed(self._open) if node is not None)
-                block.children.append(Node(TEXT, text=text, n_linked=min(self._n_linked, len(text))))
+                n_linked = min(self._n_linked, len(text))
+                block.children.append(Node(TEXT, text=text, n_linked=n_linked))
             self._run, self._n_linked = [], 0
 
     def _pop(self) -> str:
@@ -118,8 +122,9 @@ class _TreeBuilder:
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCKS
         while is_block and len(self._open_blocks) > 1:
-            enclosing = self._open[self._open_blocks[-1]][0]
-            if enclosing != "p" and enclosing not in _CLOSES.get(tag, ()):
+            enclosing, block = self._open[self._open_blocks[-1]]
+            in_dropped_part = block is not self._open[-1][1]
+            if in_dropped_part or (enclosing != "p" and enclosing not in _CLOSES.get(tag, ())):
                 break
             self.close(enclosing)
 
@@ -129,7 +134,7 @@ class _TreeBuilder:
             in_article = self._n_open["article"] or self._n_open["main"] or names & _ARTICLE_WORDS
             is_furniture = is_furniture or not in_article
         node = self._open[-1][1]
-        if not is_visible or tag in _NOT_PROSE or (is_furniture and not is_block):
+        if not is_visible or tag in _NOT_PROSE or (not is_block and names & _ADVERT_WORDS):
             node = None
         elif is_block and node is not None:
             self.end_run()
@@ -161,9 +166,7 @@ def parse(html: str) -> Node:
             tree.close(tag)
         elif tag in _RAW_TEXT_ENDS:
             at = _RAW_TEXT_ENDS[tag].search(html, at).end()
-        elif tag in _BLOCKS or not (
-            tag in _VOID or tag in ("", "html", "head", "body") or attributes.endswith(("/", '"/'))
-        ):
+        elif tag in _BLOCKS or not (tag in _NEVER_OPEN or _SELF_CLOSING.search(attributes)):
             tree.open(tag, attributes)
     tree.add_text(unescape(html[at:]))
     tree.end_run()

@@ -9,7 +9,7 @@ markup tells it from those that vary too, such as reader comments and adverts.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -120,7 +120,10 @@ def _container_weights(page: list[_Block]) -> dict[Node, tuple[float, _Block]]:
         weight = _TEMPLATE_WEIGHT if block.is_constant else 1
         prose[block.container] += weight * (len(block.text) - block.n_linked)
         firsts.setdefault(block.container, block)
-    for container in {block.container for block in page if block.is_headline}:
+    # An article begins with the first paragraph that follows a headline.
+    varying = [b for b in page if b.is_headline or (b.path[-1].tag == "p" and not b.is_constant)]
+    leads = [lead for headline, lead in pairwise(varying) if headline.is_headline]
+    for container in {b.container for b in leads + [b for b in varying if b.is_headline]}:
         prose[container] *= _HEADLINE_WEIGHT
     return {container: (weight, firsts[container]) for container, weight in prose.items()}
 
@@ -133,14 +136,20 @@ def _widened(block: _Block) -> Node:
     """The block's container, or what holds it and the sections like it."""
     depth = block.path.index(block.container)
     while depth:
-        node = block.path[depth]
-        alike = [c for c in block.path[depth - 1].children if (c.tag, c.names) == (node.tag, node.names)]
+        parent, node = block.path[depth - 1 : depth + 1]
+        alike = [c for c in parent.children if (c.tag, c.names) == (node.tag, node.names)]
         if len(alike) < 2 or not (node.names or node.tag == "section"):
             break
         depth -= 1
     return block.path[depth]
 
 
+def _are_copies(blocks: list[_Block]) -> bool:
+    """Where hardly anything varies, the pages are copies of one article, which is no template."""
+    n_varying = sum(len(block.text) for block in blocks if not block.is_constant)
+    return n_varying < _LEAST_VARYING_SHARE * sum(len(block.text) for block in blocks)
+
+
 def _article(page: list[_Block], slot_weights: Counter) -> list[_Block]:
     """The blocks from the headline to the end of the element that holds the main prose."""
     if not page:
@@ -151,7 +160,12 @@ def _article(page: list[_Block], slot_weights: Counter) -> list[_Block]:
     _, best = max(candidates, key=lambda c: c[0] + slot_weights[c[1].container_slot])
     root = _article_element(best) or _widened(best)
     inside = [place for place, block in enumerate(page) if root in block.path]
-    headlines = [place for place in range(inside[-1] + 1) if page[place].is_headline]
+    is_copied = _are_copies([page[place] for place in inside])
+    headlines = [
+        place
+        for place, block in enumerate(page[: inside[-1] + 1])
+        if block.is_headline or (is_copied and block.path[-1].tag == "h1")
+    ]
     return page[min([inside[0], *headlines[-1:]]) : inside[-1] + 1]
 
 
@@ -165,7 +179,8 @@ def main_texts(panel: Sequence[str]) -> list[str]:
     for page in pages:
         heaviest = Counter()
         for weight, block in _container_weights(page).values():
-            heaviest[block.container_slot] = max(heaviest[block.container_slot], weight / len(pages))
+            slot = block.container_slot
+            heaviest[slot] = max(heaviest[slot], weight / len(pages))
         slot_weights.update(heaviest)
         for block in page:
             if block.path[-1].tag not in HEADINGS:
@@ -174,11 +189,7 @@ def main_texts(panel: Sequence[str]) -> list[str]:
         [block for block in _article(page, slot_weights) if link_excess[block.slot] <= 0]
         for page in pages
     ]
-
-    # Where hardly anything varies, the pages are copies of one article, which is no template.
-    sizes = [(len(block.text), block.is_constant) for article in articles for block in article]
-    n_varying = sum(size for size, is_constant in sizes if not is_constant)
-    are_copies = n_varying < _LEAST_VARYING_SHARE * sum(size for size, _ in sizes)
+    are_copies = _are_copies([block for article in articles for block in article])
     return [
         " ".join(block.text for block in article if are_copies or not block.is_constant)
         for article in articles

@@ -43,7 +43,7 @@ def _deal(batch: pa.RecordBatch, fingerprint: Fingerprinter, n_buckets: int) ->
     # follow their documents, so even a hash in every document cannot crowd a bucket.
     shared, spare = _equal_hashes(hashes)
     hashes[spare] = mix(doc_ids[spare].view(np.uint64))
-    buckets = ((hashes >> np.uint64(8)) % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+    buckets = ((hashes >> 8) % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     bounds = np.append(run_starts(buckets[order]), len(order))
     columns = {"bucket": buckets[order[bounds[:-1]]].astype(np.int64)}

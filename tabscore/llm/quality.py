@@ -113,7 +113,9 @@ def _holdout_counts(docs: DataFrame, labels: DataFrame, control: RiskControl) ->
     )
 
 
-def fit_cutoffs(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
+def fit_cutoffs(
+    docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
+) -> DataFrame:
     """One row per ``stratum`` that has a certified cutoff, with its ``cutoffs`` by rule name.
 
     Each gives the candidate's number ``level``, its ``value``, and the holdout's ``n_good``,
@@ -126,7 +128,8 @@ def fit_cutoffs(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskC
     n_tests = max(1, counts.select("stratum").distinct().count()) * len(control.rules)
     risk = control.max_false_rejection / len(control.rules)
     level = (1 - control.confidence) / n_tests
-    enough = F.sum("n_good").over(Window.partitionBy("stratum", "rule")) >= math.log(level, 1 - risk)
+    n_good = F.sum("n_good").over(Window.partitionBy("stratum", "rule"))
+    enough = n_good >= math.log(level, 1 - risk)
     counts = counts.withColumn("tested_as", F.when(enough, F.col("stratum")).otherwise(_POOL))
 
     test = Window.partitionBy("tested_as", "rule")
@@ -162,7 +165,9 @@ def fit_cutoffs(docs: DataFrame, labels: DataFrame, control: RiskControl = RiskC
     return stage(strata.join(chosen.groupBy("tested_as").agg(by_name), "tested_as"))
 
 
-def judge_quality(docs: DataFrame, cutoffs: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, cutoffs: DataFrame, control: RiskControl = RiskControl()
+) -> DataFrame:
     """Each row as the struct ``doc``, its signals, ``base_failed``, ``kept`` and ``failed_rules``.
 
     The base rule rejects texts of under 50 words, null and empty ones among them, and texts with

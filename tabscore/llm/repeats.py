@@ -29,7 +29,6 @@ from tabscore.llm.batches import (
     map_slices,
     merge_ranges,
     offsets_of,
-    ranges,
     run_heads,
     run_starts,
     slices,
@@ -102,7 +101,8 @@ def _cut(texts: pa.RecordBatch, repeats: Repeats, anchor_length: int) -> pa.Reco
     firsts = whole.offsets[rows] + notes // length
     firsts, stops = merge_ranges(firsts, firsts + notes % length + 1)
     rows = np.searchsorted(whole.offsets, firsts, side="right") - 1
-    passages = repeats.units(Texts.of(pa.array(whole.spell(firsts, stops + length - 1), pa.binary())))
+    spelt = pa.array(whole.spell(firsts, stops + length - 1), pa.binary())
+    passages = repeats.units(Texts.of(spelt))
 
     cuts = cut_at_anchors(passages, length, anchor_length)
     extents = passages.byte_ranges(cuts.firsts, cuts.firsts + cuts.n_windows + length - 1)
@@ -237,8 +237,10 @@ def _remove(text: pa.Array, runs: pa.ListArray, repeats: Repeats) -> pa.StructAr
     starts, ends = merge_ranges((rows << 32 | starts)[real], (rows << 32 | ends)[real])
     rows, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
 
-    cut_starts, cut_ends = units.byte_ranges(units.offsets[rows] + starts, units.offsets[rows] + ends)
-    stretches = np.diff(np.column_stack([cut_starts, cut_ends]).ravel(), prepend=0, append=len(texts.data))
+    origins = units.offsets[rows]
+    cut_starts, cut_ends = units.byte_ranges(origins + starts, origins + ends)
+    edges = np.column_stack([cut_starts, cut_ends]).ravel()
+    stretches = np.diff(edges, prepend=0, append=len(texts.data))
     stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     n_spans = np.bincount(rows, minlength=len(text))
     lost = offsets_of(cut_ends - cut_starts)[offsets_of(n_spans)]

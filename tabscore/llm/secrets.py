@@ -46,7 +46,7 @@ BASE_RULES = (
 
 # Publicly documented shapes of keys and tokens.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+-----END [A-Z ]+-+)?"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([\w\s+/=]+-----END [A-Z ]+-----)?"),
     Rule("github_token", r"gh[opsru]_[A-Za-z0-9]+", min_length=40),
     Rule("slack_token", r"xox[abprs]-[A-Za-z0-9-]+", min_length=24),
     Rule("web_token", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", min_length=40),

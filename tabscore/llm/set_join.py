@@ -71,8 +71,8 @@ def _postings(ranked: DataFrame, join: SetJoin) -> DataFrame:
     least_overlap = f"({join.percent} * size + 99) DIV 100"
     prefix = f"slice(array_append(shared, 0L), 1, int(size(shared) - {least_overlap} + 2))"
     return (
-        ranked.selectExpr("*", "size(shared) AS n_shared", f"{prefix} AS prefix")
-        .selectExpr("doc_id", "size", "centrality", "n_shared", "posexplode(prefix) AS (place, element)")
+        ranked.withColumns({"n_shared": F.size("shared"), "prefix": F.expr(prefix)})
+        .selectExpr("* EXCEPT (shared, prefix)", "posexplode(prefix) AS (place, element)")
         .selectExpr("* EXCEPT (n_shared)", "least(n_shared, n_shared - place + 1) AS reach")
     )
 
@@ -185,7 +185,7 @@ def _candidates(prefixes: DataFrame, join: SetJoin) -> DataFrame:
 
 
 def similar_groups(sets: DataFrame, join: SetJoin = SetJoin()) -> DataFrame:
-    """``doc_id`` and ``component_id`` of every set that links lead to a smaller id from.
+    """``doc_id`` and ``component_id`` of all linked sets but the first of each component.
 
     ``sets`` has a unique ``doc_id``, the ``size`` and the distinct 64-bit ``elements``.
     """

@@ -48,8 +48,8 @@ class _Reference:
         # The longest match in an earlier document is with the nearest such suffix on either side.
         self._neighbours = np.empty((2, len(order)), np.int64)
         for side, step in enumerate((1, -1)):
-            nearest = _nearest_smaller(doc_ids[::step])
-            self._neighbours[side, order[::step]] = np.where(nearest < 0, -1, order[::step][nearest])
+            nearest, suffixes = _nearest_smaller(doc_ids[::step]), order[::step]
+            self._neighbours[side, suffixes] = np.where(nearest < 0, -1, suffixes[nearest])
 
     def longest_match(self, windows: np.ndarray) -> np.ndarray:
         """How many words an earlier document has in common with each window and what follows."""

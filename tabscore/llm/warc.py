@@ -27,7 +27,9 @@ SPLIT_BYTES = 32 << 20
 
 _BATCH_BYTES = 1 << 22
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _RECORDS = (
     "path string, offset bigint, headers map<string, string>, "
     "http_headers map<string, string>, payload binary"
@@ -166,10 +168,11 @@ def read_warc(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     validates the candidate by decoding it, and owns the records that start inside the range. No
     index is needed. Empty files give no rows, and a damaged one is an error.
     """
+    stop = f"nullif(least(start + {split_bytes}, length), length) AS stop"
     splits = (
         archives.where("length > 0")
         .selectExpr("path", "length", f"explode(sequence(0, length - 1, {split_bytes})) AS start")
-        .selectExpr("path", "start", f"nullif(least(start + {split_bytes}, length), length) AS stop")
+        .selectExpr("path", "start", stop)
     )
     sizes = F.sum("length"), F.sum(F.ceil(F.col("length") / split_bytes))
     n_bytes, n_splits = (total or 0 for total in archives.agg(*sizes).first())

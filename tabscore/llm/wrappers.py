@@ -86,8 +86,8 @@ def _match_children(slot: Slot, shape: _Shape, tables: dict) -> list[list[int]]:
         best = [[0] * (len(shape.children) + 1) for _ in range(len(slot.children) + 1)]
         for i in reversed(range(len(slot.children))):
             for j in reversed(range(len(shape.children))):
-                paired = best[i + 1][j + 1] + _similarity(slot.children[i], shape.children[j], tables)
-                best[i][j] = max(paired, best[i + 1][j], best[i][j + 1])
+                gain = _similarity(slot.children[i], shape.children[j], tables)
+                best[i][j] = max(best[i + 1][j + 1] + gain, best[i + 1][j], best[i][j + 1])
         tables[slot, shape] = best
     return tables[slot, shape]
 
