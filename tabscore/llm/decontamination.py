@@ -122,17 +122,16 @@ class _SeedFilter:
 
 
 def _seeded_windows(
-    texts: DataFrame, overlap: Overlap, lengths: list[int], wanted: _SeedFilter | None = None
+    texts: DataFrame, overlap: Overlap, lengths: list[int], seed_filter: _SeedFilter | None = None
 ) -> DataFrame:
     """A row per window and mask of the (owner, text) rows.
 
     With a filter, windows of all the given lengths are tried against it. Without, each text gives
     all its windows of the one length that suits it.
     """
-    shared = texts.sparkSession.sparkContext.broadcast((_separators(), wanted))
+    separators = _separators()
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        separators, seed_filter = shared.value
         for batch in slices(batches, "text"):
             hashes, offsets = _word_hashes(batch["text"], separators)
             n_words = np.diff(offsets)

@@ -104,7 +104,7 @@ def pack_documents(
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for pool, rows in sorted_groups(batches, "pool"):
-            sequences = _sequences(_encoded(rows, encoder.value, packing.end_id), packing)
+            sequences = _sequences(_encoded(rows, encoder(), packing.end_id), packing)
             for sequence_id, pieces in enumerate(sequences, start=pool << 32):
                 offsets = accumulate((len(piece.ids) for piece in pieces), initial=0)
                 for (doc_id, doc_tokens, start, ids), offset in zip(pieces, offsets):

@@ -27,7 +27,7 @@ def length_histogram(docs: DataFrame, vocabulary: str | None = None) -> DataFram
     encoder = share_encoder(docs.sparkSession, vocabulary)
 
     def count_tokens(texts: pa.Array) -> pa.Array:
-        return encoder.value.encode(texts).value_lengths().cast(pa.int64())
+        return encoder().encode(texts).value_lengths().cast(pa.int64())
 
     text = F.make_valid_utf8("text")
     n_tokens = map_slices(count_tokens, "bigint", text, max_bytes=ENCODE_BYTES).alias("n_tokens")

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -9,7 +10,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -24,13 +24,21 @@ _MAX_REMEMBERED_WORDS = 400_000
 _WORDS_PER_CALL = 256
 
 
-def share_encoder(spark: SparkSession, vocabulary: str | None = None) -> Broadcast:
-    """An ``Encoder`` for all tasks, from a file that only the submitting machine needs.
+def share_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], "Encoder"]:
+    """Gives a task the ``Encoder`` of its process, from a file that only the submitting machine needs.
 
     The default is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return spark.sparkContext.broadcast(Encoder(Path(path).read_text(encoding="utf-8")))
+    # Plain data, which executors can read without this package. A process keeps it between tasks.
+    shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
 
 
 def _encodes_words_apart(settings: dict) -> bool:
