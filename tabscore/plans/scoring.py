@@ -8,7 +8,7 @@ from tabscore.models.classifier import Classifier
 from tabscore.models.model import Model
 from tabscore.operators.cleaning import drop_redeliveries
 from tabscore.session import concurrently
-from tabscore.sources.inputs import Source, load_keyed
+from tabscore.sources.inputs import Source, load_rows
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.workspace import checkpoint
 from tabscore.spec import APPLICATIONS, TableSpec
@@ -20,7 +20,7 @@ def load_applications(
     spark: SparkSession, source: Source, spec: TableSpec = APPLICATIONS
 ) -> DataFrame:
     """Each application once, however often the feed delivered it."""
-    return drop_redeliveries(load_keyed(spark, source, spec), spec.keys)
+    return drop_redeliveries(load_rows(spark, source, spec), spec.keys)
 
 
 def class_probabilities(scored: DataFrame, keys: tuple[str, ...]) -> DataFrame:

@@ -6,7 +6,7 @@ from tabscore.operators.validation import FieldRule
 from tabscore.plans.scoring import load_applications
 from tabscore.plans.validation import load_rules
 from tabscore.sources.inputs import load_lines, load_renames, load_rows
-from tabscore.sources.tables import read_table, spread, table_path
+from tabscore.sources.tables import read_table, table_path
 from tabscore.spec import SURVEYS
 
 
@@ -23,7 +23,7 @@ def distinct_applications(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def delivered_entries(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(read_table(spark, tables, "ledger_entries"))
+    return read_table(spark, tables, "ledger_entries")
 
 
 def header_renames(spark: SparkSession, tables: str) -> dict[str, str]:

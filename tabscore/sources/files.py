@@ -5,23 +5,39 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def _resolve(spark: SparkSession, location: str) -> tuple:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ()
+    store, path = _resolve(spark, pattern)
+    found = store.globStatus(path) or ()
     return sorted(status.getPath().toString() for status in found)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI; one without a scheme lies in the cluster's default store."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
-
-
-def parquet_shape(spark: SparkSession, uri: str) -> tuple[int, int]:
-    """The numbers of rows and of row groups in one Parquet file, from its footer."""
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
-    with closing(parquet.ParquetFileReader.open(file)) as reader:
-        return reader.getRecordCount(), len(reader.getRowGroups())
+    store, path = _resolve(spark, location)
+    return store.makeQualified(path).toString()
+
+
+def create_marker(spark: SparkSession, location: str) -> None:
+    """An empty file, whose name is its message."""
+    store, path = _resolve(spark, location)
+    store.create(path, False).close()
+
+
+def leading_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
+    """The start of one data file in or below the paths that match a glob; empty without any."""
+    store, path = _resolve(spark, pattern)
+    for match in store.globStatus(path) or ():
+        root, files = match.getPath().toString(), store.listFiles(match.getPath(), True)
+        while files.hasNext():
+            file = files.next()
+            below = file.getPath().toString().removeprefix(root)
+            if file.getLen() and "/_" not in below and "/." not in below:
+                with closing(store.open(file.getPath())) as stream:
+                    return bytes(stream.readNBytes(count))
+    return b""

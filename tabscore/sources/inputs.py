@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabscore.functions.barriers import computed_once
-from tabscore.functions.csv_fields import FIELD_TYPES, ends_inside_quotes
+from tabscore.functions.csv_fields import FIELD_TYPES, ends_inside_quotes, split_fields
 from tabscore.operators.joins import attach
 from tabscore.operators.ordering import number_rows
 from tabscore.operators.uploads import LINE_KEYS, infer_types, read_fields
-from tabscore.sources.tables import collect_at_most, require_columns, spread
+from tabscore.sources.files import leading_bytes
+from tabscore.sources.tables import collect_at_most, require_columns
 from tabscore.sources.workspace import checkpoint, stage
 from tabscore.spec import TableSpec
 
@@ -21,24 +22,24 @@ Renames = Source | Mapping[str, str] | None
 MAX_COLUMN_NAMES = 10_000
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
+def _is_parquet(spark: SparkSession, path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet") or leading_bytes(spark, path, 4) == b"PAR1"
 
 
 def load_table(spark: SparkSession, source: Source) -> DataFrame:
-    """A table as given, from a path ending in ``.parquet``, or from headed CSV files."""
+    """A table as given, or from Parquet or headed CSV files, whichever the path holds."""
     if isinstance(source, DataFrame):
         return source
-    return spark.read.parquet(source) if _is_parquet(source) else scan_csv(spark, source)
+    return spark.read.parquet(source) if _is_parquet(spark, source) else scan_csv(spark, source)
 
 
-def load_keyed(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
+def load_rows(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
     """A table that has the spec's keys.
 
     CSV is parsed only once. If it has no key column, its rows are numbered in file order.
     """
     rows = load_table(spark, source)
-    if isinstance(source, str) and not _is_parquet(source):
+    if isinstance(source, str) and not _is_parquet(spark, source):
         if spec.keys[0] not in rows.columns:
             rows = number_rows(rows, LINE_KEYS, spec.keys[0])
         rows = stage(rows.drop(*(key for key in LINE_KEYS if key not in spec.keys)))
@@ -46,15 +47,10 @@ def load_keyed(spark: SparkSession, source: Source, spec: TableSpec) -> DataFram
     return rows
 
 
-def load_rows(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
-    """``load_keyed``, for a job that does much work on every row."""
-    return spread(load_keyed(spark, source, spec), spec.keys)
-
-
 def load_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Uploads as a table of lines, from CSV files (a file, folder or glob) or such a table."""
-    if isinstance(source, DataFrame) or _is_parquet(source):
-        return spread(load_table(spark, source), LINE_KEYS)
+    if isinstance(source, DataFrame) or _is_parquet(spark, source):
+        return load_table(spark, source)
     return number_lines(locate_lines(spark.read.text(source, recursiveFileLookup=True)))
 
 
@@ -84,15 +80,38 @@ def number_lines(located: DataFrame, keep: Callable[[DataFrame], DataFrame] = st
     )
 
 
+def _whole_records(spark: SparkSession, path: str, lines: DataFrame) -> DataFrame:
+    """The lines of CSV files, with each record that has line breaks inside quotes as one line.
+
+    Only the files that hold such a record are taken from this second reading, in which one task
+    parses a whole file.
+    """
+    broken = lines.where(ends_inside_quotes(F.col("line_text"))).select("file_id").distinct()
+    if (broken := checkpoint(broken)).isEmpty():
+        return lines
+    widest = F.max(F.size(split_fields(F.col("line_text"))))
+    # One field more than any header has, so that a record with too many still shows as such.
+    names = [f"_{place}" for place in range(lines.where("line_no = 1").agg(widest).first()[0] + 1)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in names))
+    fields = reader.csv(path, multiLine=True, escape='"', recursiveFileLookup=True)
+    requoted = (f"""coalesce(concat('"', replace({name}, '"', '""'), '"'), '')""" for name in names)
+    line = F.expr(f"trim(TRAILING ',' FROM concat_ws(',', {', '.join(requoted)}))")
+    records = number_lines(locate_lines(fields.withColumn("value", line)))
+    intact = lines.join(broken, "file_id", "left_anti")
+    return intact.unionByName(records.join(broken, "file_id", "left_semi"))
+
+
 def scan_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Headed CSV files as one table, with the types that their values allow.
 
     The columns are those of all files together, after ``file_id`` and ``line_no``, which
     identify a row. Inference costs one more scan than reading against a spec. A line with more
-    fields than its header is an error here, where the ingest job would quarantine it. So is a
-    line break inside a field; ``outputs.read_exported_csv`` reads such files.
+    fields than its header is an error here, where the ingest job would quarantine it. A quoted
+    field may hold line breaks; ``line_no`` then counts the file's records.
     """
     lines = load_lines(spark, source)
+    if isinstance(source, str) and not _is_parquet(spark, source):
+        lines = _whole_records(spark, source, lines)
     type_no = F.array_position(F.lit(list(FIELD_TYPES)), F.col("inferred_type"))
     merged = (
         infer_types(lines)
@@ -125,7 +144,7 @@ def load_renames(spark: SparkSession, source: Renames) -> dict[str, str]:
     if source is None or isinstance(source, Mapping):
         return dict(source or {})
     try:
-        if isinstance(source, DataFrame) or _is_parquet(source):
+        if isinstance(source, DataFrame) or _is_parquet(spark, source):
             pairs = load_table(spark, source).orderBy("alias_no").select("old_name", "new_name")
         else:
             pairs = spark.read.csv(source, header=True, escape='"')

@@ -1,26 +1,36 @@
 """Upserts into plain Parquet, for streams that keep one current row per key."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabscore.sources.files import matching_paths
+from tabscore.sources.files import create_marker, matching_paths
 from tabscore.sources.tables import small_table
 
-_COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# Spark sets this while a batch runs. The id lasts as long as the stream's recorded progress.
+_STREAM_ID = "sql.streaming.queryId"
+
+
+class _Batch(NamedTuple):
+    batch_id: int
+    kind: str
+    stream_id: str
+    slot: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, changed by numbered batches.
-
-    A batch writes only its changed rows, into a folder of its own that counts once Spark has
-    marked it complete. A stop in mid-write therefore leaves the earlier table readable, and a
-    batch that is delivered again changes nothing. Readers take each key's newest row: the
-    greatest by ``newest_by``, then the one from the latest batch. Every ``compact_every``-th
-    batch writes the whole table instead, so a read never opens more folders than that. Earlier
-    folders are left in place, for the storage's retention policy to expire.
+    """A table with one row per key, changed by the consecutive batches of one stream.
+
+    A batch writes only its changed rows, into a folder that counts once it is marked complete.
+    A stop in mid-write therefore leaves the earlier table readable, and a batch that is delivered
+    again changes nothing. Readers take each key's newest row: the greatest by ``newest_by``, then
+    the one from the latest batch. Every ``compact_every``-th batch writes the whole table instead.
+
+    Batches take turns through twice that many folders, so the table never grows beyond them, and
+    a folder is reused only long after it was superseded.
     """
 
     path: str
@@ -33,35 +43,52 @@ class KeyedTable:
         return self._newest(self._versions(spark, self._live_batches(spark))).drop("_batch")
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace the rows of ``changes``. Fits ``foreachBatch``."""
+        """Insert or replace the rows of ``changes``. Fits ``foreachBatch``.
+
+        A batch of another stream, or one out of turn, is an error. That is what a stream delivers
+        after its progress was reset or rolled back, and taking it would lose or double rows.
+        """
         spark = changes.sparkSession
         live = self._live_batches(spark)
-        if batch_id <= max(live, default=-1):
+        stream_id = spark.sparkContext.getLocalProperty(_STREAM_ID) or "none"
+        last = live[-1] if live else _Batch(-1, "whole", stream_id, -1)
+        if stream_id != last.stream_id or batch_id - last.batch_id not in (0, 1):
+            raise RuntimeError(
+                f"{self.path} expects batch {last.batch_id + 1} of stream {last.stream_id}, not"
+                f" batch {batch_id} of stream {stream_id}. Restore its progress or use a new output"
+            )
+        if batch_id == last.batch_id:
             # A stateful stream saves its state only if the batch is computed.
             changes.write.format("noop").mode("append").save()
             return
+
         rows, kind = changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), "changes"
         if len(live) >= self.compact_every:
             rows, kind = self._newest(rows.unionByName(self._versions(spark, live))), "whole"
-        writer = rows.write.options(**_COMMIT_MARKER).mode("overwrite")
-        writer.parquet(f"{self.path}/{batch_id:012d}-{kind}")
-
-    def _live_batches(self, spark: SparkSession) -> dict[int, str]:
-        """The folders of the complete batches, from the last whole table on."""
-        live: dict[int, str] = {}
-        for marker in matching_paths(spark, f"{self.path}/*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            batch_id, kind = name.split("-")
-            if kind == "whole":
-                live.clear()
-            live[int(batch_id)] = f"{self.path}/{name}"
-        return live
-
-    def _versions(self, spark: SparkSession, batches: dict[int, str]) -> DataFrame:
+        slot = (last.slot + 1) % (2 * self.compact_every)
+        while any(batch.slot == slot for batch in live):
+            slot += 1
+        rows.write.parquet(self._folder(slot), mode="overwrite")
+        create_marker(spark, f"{self._folder(slot)}/_batch.{batch_id}.{kind}.{stream_id}")
+
+    def _folder(self, slot: int) -> str:
+        return f"{self.path}/slot-{slot}"
+
+    def _live_batches(self, spark: SparkSession) -> list[_Batch]:
+        """The complete batches in order, from the last whole table on."""
+        batches = []
+        for marker in matching_paths(spark, f"{self.path}/slot-*/_batch.*"):
+            *_, folder, name = marker.split("/")
+            _, batch_id, kind, stream_id = name.split(".")
+            batches.append(_Batch(int(batch_id), kind, stream_id, int(folder.split("-")[1])))
+        base = max((batch.batch_id for batch in batches if batch.kind == "whole"), default=0)
+        return sorted(batch for batch in batches if batch.batch_id >= base)
+
+    def _versions(self, spark: SparkSession, batches: list[_Batch]) -> DataFrame:
         schema = f"{self.schema}, _batch bigint"
         if not batches:
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(*batches.values())
+        return spark.read.schema(schema).parquet(*(self._folder(batch.slot) for batch in batches))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*versions.columns), F.struct(*self.newest_by, "_batch"))

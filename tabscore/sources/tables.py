@@ -6,12 +6,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
-from tabscore.sources.files import parquet_shape
-
-_MIN_ROWS_TO_SPREAD = 25_000
-_IDLE_CORES_PER_BUSY_ONE = 3
-_MAX_FOOTERS_READ = 16
-
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -22,23 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(scan: DataFrame, unique_keys: Sequence[str] = ()) -> DataFrame:
-    """Deal a mid-sized Parquet table out to all cores, ahead of costly work on every row.
-
-    One task reads a whole row group, so a table with only a few leaves most cores idle. One that
-    fills the cores by itself, or is too small to matter, is left alone.
-    """
-    spark = scan.sparkSession
-    files, cores = scan.inputFiles(), spark.sparkContext.defaultParallelism
-    few = min(cores // _IDLE_CORES_PER_BUSY_ONE, _MAX_FOOTERS_READ)
-    if not 0 < len(files) <= few or not all(uri.endswith(".parquet") for uri in files):
-        return scan
-    n_rows, n_row_groups = map(sum, zip(*(parquet_shape(spark, uri) for uri in files)))
-    if n_rows < _MIN_ROWS_TO_SPREAD or n_row_groups > few:
-        return scan
-    return scan.repartition(cores, *unique_keys)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few literal rows. Going through Arrow spares it a trip to Python workers."""
     struct = StructType.fromDDL(schema)

@@ -2,16 +2,13 @@ from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from tabscore.operators.uploads import LINE_KEYS
 from tabscore.sources.inputs import load_lines, load_renames, load_table
 from tabscore.sources.keyed_table import KeyedTable
 from tabscore.sources.outputs import OutputFolder
-from tabscore.sources.tables import collect_at_most, read_table, spread
+from tabscore.sources.tables import collect_at_most
 from tabscore.sources.workspace import shared_folder
 from tests.builders import tuples
 
@@ -56,13 +53,25 @@ def test_csv_scan_merges_headers_and_infers_types(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("record", ["1,2,3", '1,"two\nlines"'])
+@pytest.mark.parametrize("record", ["1,2,3", '1,"two\nlines",3'])
 def test_csv_scan_does_not_pass_over_a_line_it_cannot_place(spark, tmp_path, record):
     (tmp_path / "a.csv").write_text(f'a,b\n5" disk,"x,"\n{record}\n')
     with pytest.raises(Exception, match="Malformed line 3"):
         load_table(spark, str(tmp_path)).collect()
 
 
+def test_csv_scan_keeps_line_breaks_inside_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'n,note\n1,"a\n\n""b"",\r\nc\\"\n2,\n')
+    (tmp_path / "b.csv").write_bytes(b"note,n\nplain,3\n")
+    found = tuples(load_table(spark, str(tmp_path)).select("n", "note"))
+    assert found == [(1, 'a\n\n"b",\r\nc\\'), (2, None), (3, "plain")]
+
+
+def test_parquet_is_recognised_without_a_suffix(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "warehouse"))
+    assert tuples(load_table(spark, str(tmp_path / "warehouse"))) == [(0,), (1,), (2,)]
+
+
 def test_rename_map_takes_the_last_entry_and_may_be_absent(spark, tmp_path):
     (tmp_path / "names.csv").write_text('old,new,note\nAge,years,x\n"a,b",c,\nAge,age,\n')
     assert load_renames(spark, str(tmp_path / "names.csv")) == {"Age": "age", "a,b": "c"}
@@ -75,16 +84,6 @@ def test_a_table_that_must_be_small_is_never_cut(spark):
         collect_at_most(spark.range(4), 3, "rules")
 
 
-def test_only_mid_sized_tables_are_spread(spark, tmp_path):
-    rows = pa.table({"x": np.arange(100_000)})
-    pq.write_table(rows, tmp_path / "mid.parquet")
-    pq.write_table(rows, tmp_path / "split.parquet", row_group_size=1000)
-    pq.write_table(rows[:10], tmp_path / "tiny.parquet")
-    mid, split, tiny = (read_table(spark, str(tmp_path), name) for name in ("mid", "split", "tiny"))
-    assert spread(mid).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert spread(split) is split and spread(tiny) is tiny
-
-
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -103,6 +102,15 @@ class TestKeyedTable:
         assert tuples(stored.read(spark)) == [(0, 3), (1, 7), (2, 7), (3, 7), (4, 7)]
         assert len({Path(file).parent for file in stored.read(spark).inputFiles()}) == 2
 
+    def test_folders_are_reused_and_batches_out_of_turn_refused(self, spark, table, tmp_path):
+        stored = KeyedTable(str(tmp_path), self.SCHEMA, ("key",), compact_every=2)
+        for batch_id in range(9):
+            stored.upsert(table(self.SCHEMA, [(batch_id, 1)]), batch_id)
+        assert len(list(tmp_path.iterdir())) == 4 and stored.read(spark).count() == 9
+        for batch_id in (0, 10):
+            with pytest.raises(RuntimeError, match="expects batch 9"):
+                stored.upsert(table(self.SCHEMA, []), batch_id)
+
     def test_an_older_row_that_arrives_late_loses(self, spark, table, tmp_path):
         stored = KeyedTable(str(tmp_path), self.SCHEMA, ("key",), newest_by=("version",))
         stored.upsert(table(self.SCHEMA, [(1, 5), (2, None)]), 0)
@@ -113,7 +121,7 @@ class TestKeyedTable:
         stored = KeyedTable(str(tmp_path), self.SCHEMA, ("key",))
         stored.upsert(table(self.SCHEMA, [(1, 1)]), 0)
         stored.upsert(table(self.SCHEMA, [(1, 2)]), 1)
-        max(tmp_path.glob("*/_SUCCESS")).unlink()
+        max(tmp_path.glob("*/_batch.*")).unlink()
         assert tuples(stored.read(spark)) == [(1, 1)]
         stored.upsert(table(self.SCHEMA, [(1, 3)]), 1)
         assert tuples(stored.read(spark)) == [(1, 3)]
