@@ -1,7 +1,9 @@
 """Row and column housekeeping that needs no fitted state."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -12,10 +14,11 @@ from tabscore.functions.sql_text import quoted
 _CLEANERS = {"string": text_or_null, "double": number_or_null, "float": number_or_null}
 
 
-def clean_values(rows: DataFrame) -> DataFrame:
-    """Trim all text, and turn empty text and NaN into null."""
+def clean_values(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Trim text, and turn empty text and NaN into null, by default in every column."""
+    chosen = [(name, dtype) for name, dtype in rows.dtypes if columns is None or name in columns]
     return rows.withColumns(
-        {name: _CLEANERS[dtype](quoted(name)) for name, dtype in rows.dtypes if dtype in _CLEANERS}
+        {name: _CLEANERS[dtype](quoted(name)) for name, dtype in chosen if dtype in _CLEANERS}
     )
 
 
@@ -37,9 +40,20 @@ def drop_incomplete(rows: DataFrame, columns: Sequence[str] | None = None) -> Da
 def drop_redeliveries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one of the identical rows that a feed delivered under one key.
 
-    Copies merge before the shuffle, so a flood of one row does not land on a single task.
+    Copies merge before the shuffle, so a flood of one row does not land on a single task. A table
+    is hashed by whole rows, so select the needed columns first. A stream remembers just the keys.
     """
-    return rows.dropDuplicates(list(keys))
+    if not rows.isStreaming:
+        return rows.distinct()
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = pa.table(batch.select(keys)).append_column("_place", [np.arange(len(batch))])
+            firsts = places.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].to_numpy())
+
+    # Spark's streaming de-duplication has no combine step of its own.
+    return rows.mapInArrow(first_copies, rows.schema).dropDuplicates(list(keys))
 
 
 def columns_of_type(rows: DataFrame, *types: type[DataType]) -> list[str]:

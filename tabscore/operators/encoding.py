@@ -1,9 +1,8 @@
 """Integer codes for text, kept as a table so that there may be any number of distinct values."""
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabscore.functions.missing import filled_category, text_or_null
@@ -11,9 +10,6 @@ from tabscore.functions.sql_text import quoted, text_literal
 from tabscore.operators.joins import attach
 from tabscore.operators.ordering import number_rows
 from tabscore.operators.statistics import field_name
-from tabscore.sources.tables import collect_at_most
-
-MAX_INDICATOR_COLUMNS = 2_000
 
 
 def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -48,34 +44,37 @@ def decode(rows: DataFrame, column: str, codes: DataFrame) -> DataFrame:
     return named.withColumn(column, F.col("_text")).drop("_key", "_text")
 
 
-def one_hot_array(rows: DataFrame, column: str) -> DataFrame:
-    """Trim ``column`` and add ``indicators``, one 0/1 element per value found, in sorted order.
+def indicator_names(rows: DataFrame, column: str, prefix: str) -> DataFrame:
+    """Every trimmed ``value`` with its 0-based ``place`` in sorted order and its ``column_name``.
+
+    That is ``prefix`` plus the value. Spark ignores case in column names, so of values that differ
+    only in case the lower-case one keeps the plain name and the others end in ``#2``, ``#3``, ...
+    """
+    values = rows.select(text_or_null(column).alias("value")).dropna().distinct()
+    spelling = F.row_number().over(Window.partitionBy(F.lower("value")).orderBy(F.desc("value")))
+    name = F.concat_ws("#", F.concat(F.lit(prefix), "value"), F.when(spelling > 1, spelling))
+    named = number_rows(values.withColumn("column_name", name), ["value"], "place")
+    return named.select("place", "value", "column_name")
+
+
+def one_hot_array(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Trim ``column`` and add ``indicators``, one 0/1 element for each of ``indicator_names``.
 
-    A missing value gives all zeros.
+    A missing or unknown value gives all zeros.
     """
-    cleaned = rows.withColumn(column, text_or_null(column))
-    values = number_rows(cleaned.select(column).dropna().distinct(), [column], "_place")
-    width = values.count()
+    width, places = names.count(), names.select("value", "place").toDF(column, "_place")
     indicators = f"""if(_place IS NULL, array_repeat(0, {width}), concat(
         array_repeat(0, int(_place)), array(1), array_repeat(0, {width} - int(_place) - 1)))"""
-    placed = attach(cleaned, values, [column])
+    placed = attach(rows.withColumn(column, text_or_null(column)), places, [column])
     return placed.withColumn("indicators", F.expr(indicators)).drop("_place")
 
 
-def one_hot_columns(rows: DataFrame, column: str, prefix: str) -> DataFrame:
-    """The indicators of ``one_hot_array`` as columns, each named ``prefix`` plus its value.
-
-    Spark ignores case in column names, so of values that differ only in case the lower-case one
-    keeps the plain name and the others end in ``#2``, ``#3`` and so on.
-    """
-    keyed = rows.withColumn("_value", text_or_null(column))
-    found = collect_at_most(
-        keyed.select("_value").dropna().distinct(), MAX_INDICATOR_COLUMNS, "indicator columns"
+def one_hot_columns(rows: DataFrame, column: str, names: DataFrame, places: range) -> DataFrame:
+    """Add the indicators at some ``places`` of ``indicator_names`` as named columns."""
+    chosen = names.where(F.col("place").isin(list(places))).select("place", "value", "column_name")
+    indicators = (
+        f"int(_value <=> {text_literal(value)}) AS {quoted(name)}"
+        for _, value, name in sorted(chosen.collect())
     )
-    indicators, spellings = [], Counter()
-    for (value,) in sorted(found, reverse=True):
-        spellings[value.lower()] += 1
-        suffix = f"#{spellings[value.lower()]}" if spellings[value.lower()] > 1 else ""
-        indicator = F.expr(f"int(_value <=> {text_literal(value)})")
-        indicators.insert(0, indicator.alias(prefix + value + suffix))
-    return keyed.select("*", *indicators).drop("_value")
+    keyed = rows.withColumn("_value", text_or_null(column))
+    return keyed.selectExpr("*", *indicators).drop("_value")

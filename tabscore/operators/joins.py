@@ -13,6 +13,9 @@ MAX_BROADCAST_BYTES = 32 << 20
 # A key with at least this share of the rows is hot, so there are at most 1 / share of them.
 HOT_KEY_SHARE = 0.002
 
+# A stream's hot keys cannot be known beforehand, so all its keys are spread this many ways.
+STREAM_SALTS = 8
+
 
 def attach(
     rows: DataFrame,
@@ -30,15 +33,16 @@ def attach(
         raise ValueError(f"A lookup is joined 'left' or 'inner', not {how!r}")
     if size_in_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(keys), how)
 
-    key_hash, n_tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
-    hashes = rows.select(key_hash.alias("key")).coalesce(n_tasks)
-    hot_hashes = hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    n_salts = F.when(key_hash.isin(hot_hashes), n_tasks).otherwise(1)
+    n_salts = F.lit(STREAM_SALTS)
+    if not rows.isStreaming:
+        key_hash, n_tasks = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
+        hashes = rows.select(key_hash.alias("key")).coalesce(n_tasks)
+        hot_hashes = hashes.freqItems(["key"], HOT_KEY_SHARE).first()[0]
+        n_salts = F.when(key_hash.isin(hot_hashes), n_tasks).otherwise(1)
     # The salt must not depend on row order, or a task that is run again would route differently.
-    row_hash = F.xxhash64(F.spark_partition_id(), *map(quoted, rows.columns))
+    hashable = [quoted(name) for name, dtype in rows.dtypes if "map<" not in dtype]
+    row_hash = F.xxhash64(F.spark_partition_id(), *hashable)
     salted = rows.withColumn("_salt", F.pmod(row_hash, n_salts).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -1,5 +1,6 @@
 """Learning from a table how to fill, scale and encode its answers."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,7 @@ def fit_encoders(
     counts = category_counts(rows, categories)
     budget = max_inline * len(categories)
     found, table_sizes, codes = counts.limit(budget + 1).collect(), {}, None
-    if len(found) > budget:
+    if max(Counter(row.field_name for row in found).values(), default=0) > max_inline:
         table = stage(code_table(counts))
         sizes = table.groupBy("field_name").count()
         table_sizes = dict(sizes.where(F.col("count") > max_inline).collect())

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.functions.missing import text_or_null
+from tabscore.functions.sql_text import quoted
 from tabscore.operators.cleaning import clean_values, drop_redeliveries
 from tabscore.operators.profiles import add_domain_features
 from tabscore.operators.rollups import Rollup, attach_rollups, possible_rollups, roll_up
@@ -54,7 +55,9 @@ def with_ledger_rollups(
     businesses: DataFrame, ledger: DataFrame, rollups: Sequence[Rollup] = BUSINESS_ROLLUPS
 ) -> DataFrame:
     """Every business with the roll-ups of its entries. A redelivered entry counts once."""
-    entries = drop_redeliveries(ledger.where("business_id IS NOT NULL"), ["entry_id"])
+    needed = dict.fromkeys(["entry_id", "business_id", *(r.column for r in rollups if r.column)])
+    entries = ledger.where("business_id IS NOT NULL").select(*map(quoted, needed))
+    entries = drop_redeliveries(entries, ["entry_id"])
     return attach_rollups(businesses, clean_values(entries), "business_id", rollups)
 
 

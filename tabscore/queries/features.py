@@ -29,10 +29,11 @@ def domain_features_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def one_hot_segments(spark: SparkSession, tables: str) -> DataFrame:
-    """Each business's customer segment as one indicator per segment found."""
+    """Each business's customer segment as one indicator per segment, also saved as columns."""
     profiles = read_table(spark, tables, "businesses")
     segments = profiles.selectExpr("business_id", "customer_segments AS segment")
-    return one_hot_array(segments, "segment").select("business_id", "segment", "indicators")
+    names = features.write_segment_indicators(segments, "segment", new_folder(spark, "segments"))
+    return one_hot_array(segments, "segment", names).select("business_id", "segment", "indicators")
 
 
 def segment_ratios(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,8 +43,8 @@ def segment_ratios(spark: SparkSession, tables: str) -> DataFrame:
 
 def date_parts(spark: SparkSession, tables: str) -> DataFrame:
     """Year, month, day and hour of both timestamps of each ledger entry."""
-    entries = drop_redeliveries(read_table(spark, tables, "ledger_entries"), ["entry_id"])
-    times = entries.select("entry_id", "occurred_at", "received_at")
+    entries = delivered_entries(spark, tables).select("entry_id", "occurred_at", "received_at")
+    times = drop_redeliveries(entries, ["entry_id"])
     parts = date_features(times)
     return parts.apply(times).select("entry_id", *parts.names)
 

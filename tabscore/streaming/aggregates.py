@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.operators.cleaning import drop_redeliveries
-from tabscore.operators.metrics import COUNTS, binary_metrics, confusion_counts
+from tabscore.operators.metrics import COUNTS, binary_metrics
 from tabscore.operators.preparation import scaler_state
 from tabscore.operators.rollups import Rollup, roll_up
-from tabscore.plans.evaluation import logged_outcomes
+from tabscore.plans.evaluation import with_actual
 from tabscore.plans.ledger import BUSINESS_ROLLUPS
+from tabscore.session import shuffle_partitions
 from tabscore.sources.inputs import Source, load_table
 from tabscore.sources.keyed_table import KeyedTable
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.schemas import LEDGER_SCHEMA, PREDICTION_LOG_SCHEMA, survey_schema
+from tabscore.sources.workspace import stage
 from tabscore.spec import SURVEYS, TableSpec
 from tabscore.streaming.feeds import watch_rows
 from tabscore.streaming.running import StreamingJob, start, state_on_disk
@@ -59,6 +61,34 @@ def track_scaler_state(
     return _keep_current(state, "field_name", output, "scaler_state", interval)
 
 
+def labels_by_key(surveys: DataFrame, spec: TableSpec) -> DataFrame:
+    """The labels, partitioned and sorted once so that no batch's join shuffles them again."""
+    labels = stage(with_actual(surveys, spec).select(*spec.keys, "actual"))
+    labels = labels.repartition(shuffle_partitions(surveys.sparkSession), *spec.keys)
+    labels = labels.sortWithinPartitions(*spec.keys).persist()
+    # Spark relies on the partitioning of a cached table only once that is filled.
+    labels.count()
+    return labels
+
+
+def daily_counts(log: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Confusion counts by model and day. A survey's predictions are counted before the join."""
+    said = log.groupBy("model_name", F.to_date("scored_at").alias("scored_day"), *keys).agg(
+        F.expr("count_if(prediction = 1) AS n_yes"), F.expr("count_if(prediction = 0) AS n_no")
+    )
+    return (
+        said.where("n_yes + n_no > 0")
+        .join(labels.hint("merge"), list(keys))
+        .groupBy("model_name", "scored_day")
+        .agg(
+            F.expr("sum(n_yes * actual) AS tp"),
+            F.expr("sum(n_yes * (1 - actual)) AS fp"),
+            F.expr("sum(n_no * actual) AS fn"),
+            F.expr("sum(n_no * (1 - actual)) AS tn"),
+        )
+    )
+
+
 def track_model_metrics(
     spark: SparkSession,
     prediction_log: Source,
@@ -69,18 +99,16 @@ def track_model_metrics(
 ) -> StreamingJob:
     """Keep each logged model's confusion counts, accuracy and F1 per day in ``daily_metrics``.
 
-    ``surveys`` is a stored table. The stored counts are the only state: a batch adds its own to
-    those of the days it touches.
+    ``surveys`` is a stored table, which is read once at the start. The stored counts are the only
+    state: a batch adds its own to those of the days it touches.
     """
-    keys, known = ("model_name", "scored_day"), load_table(spark, surveys)
+    keys, labels = ("model_name", "scored_day"), labels_by_key(load_table(spark, surveys), spec)
     schema = """model_name string, scored_day date, tp bigint, fp bigint, fn bigint, tn bigint,
         accuracy double, f1 double"""
     table = KeyedTable(OutputFolder(output).location("daily_metrics"), schema, keys)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        day = "date(scored_at) AS scored_day"
-        said = batch.selectExpr("model_name", day, *spec.keys, "prediction")
-        counts = confusion_counts(logged_outcomes(said, known, spec), keys)
+        counts = daily_counts(batch, labels, spec.keys)
         both = counts.withColumn("touched", F.lit(True)).unionByName(
             table.read(batch.sparkSession), allowMissingColumns=True
         )
@@ -92,4 +120,4 @@ def track_model_metrics(
 
     stream = watch_rows(spark, prediction_log, PREDICTION_LOG_SCHEMA)
     query = start(stream.writeStream.foreachBatch(add_batch), output, "daily_metrics", interval)
-    return StreamingJob(query, lambda: table.read(spark))
+    return StreamingJob(query, lambda: table.read(spark), (labels,))

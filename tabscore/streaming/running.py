@@ -22,14 +22,19 @@ _STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class StreamingJob:
-    """A running query, and ``read``, which gives what it has stored so far."""
+    """A running query, ``read`` for what it has stored so far, and the tables it keeps cached."""
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    cached: tuple[DataFrame, ...] = ()
 
     def result(self) -> DataFrame:
         """Wait for a job without an ``interval`` to run out of input, and read its result."""
-        self.query.awaitTermination()
+        try:
+            self.query.awaitTermination()
+        finally:
+            for table in self.cached:
+                table.unpersist()
         return self.read()
 
 

@@ -10,8 +10,10 @@ from tabscore.models.linear import LogisticModel
 from tabscore.models.model import Model
 from tabscore.plans.training import hold_out
 from tabscore.queries import evaluation, explanation, features, ingestion, statistics, validation
+from tabscore.queries.given import distinct_applications
 from tabscore.sources.tables import read_table
 from tabscore.spec import SURVEYS
+from tabscore.streaming.aggregates import daily_counts, labels_by_key
 
 
 @pytest.fixture
@@ -44,6 +46,20 @@ def test_a_label_count_reads_one_column(spark, small_tables, plan):
 def test_all_rollups_share_one_scan_of_the_ledger(spark, small_tables, plan):
     text = plan(features.ledger_rollups(spark, small_tables))
     assert text.count("FileScan parquet [entry_id") == 1
+    assert "SortAggregate" not in text[text.index("Expand") :]
+    assert text.count("SortAggregate") == 2
+
+
+def test_redeliveries_are_dropped_by_hashing(spark, small_tables, plan):
+    assert "Sort" not in plan(distinct_applications(spark, small_tables))
+
+
+def test_a_batch_of_predictions_does_not_shuffle_the_labels(spark, small_tables, plan):
+    labels = labels_by_key(read_table(spark, small_tables, "surveys"), SURVEYS)
+    log = read_table(spark, small_tables, "prediction_log")
+    text = plan(daily_counts(log, labels, SURVEYS.keys))
+    labels.unpersist()
+    assert "Exchange" not in text[text.index("FileScan") : text.index("InMemoryTableScan")]
 
 
 @pytest.mark.parametrize(

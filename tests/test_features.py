@@ -5,10 +5,11 @@ import pytest
 
 from tabscore.operators.features import Feature, FeatureList
 from tabscore.operators.preparation import fit_encoders, fit_scalers
-from tabscore.operators.profiles import ProfileColumns, add_domain_features, segment_indicators
+from tabscore.operators.profiles import ProfileColumns, add_domain_features
 from tabscore.operators.rollups import approximate_num_unique, attach_rollups, possible_rollups
 from tabscore.operators.synthesis import raw_numbers, synthesize
-from tabscore.plans.features import publish_features
+from tabscore.plans.features import publish_features, write_segment_indicators
+from tabscore.sources.tables import read_table
 from tabscore.spec import SURVEYS
 from tests.builders import tuples
 
@@ -106,14 +107,31 @@ def test_a_feature_without_its_source_is_skipped(profiles):
     assert added.columns == ["business_operation_years", "inventory_turnover"]
 
 
-def test_segments_become_named_indicators(profiles):
-    marked = segment_indicators(profiles, "customer_segments").drop(*profiles.columns[1:])
+def test_one_large_vocabulary_is_joined_however_small_the_others_are(spark):
+    rows = spark.range(1700).selectExpr("string(id) AS many", *(f"'x' AS few{n}" for n in range(7)))
+    many, few, *_ = fit_encoders(rows, rows.columns)
+    assert (many.n_table_codes, many.vocabulary, few.vocabulary) == (1700, (), ("x",))
+
+
+def test_segments_become_named_indicators(spark, profiles, tmp_path):
+    write_segment_indicators(profiles, "customer_segments", str(tmp_path))
+    marked = read_table(spark, str(tmp_path), "segment_indicators").drop(*profiles.columns[1:])
     assert marked.columns == ["id", "customer_segment_retail", "customer_segment_walk.in trade"]
     assert tuples(marked) == [(1, 1, 0), (2, 0, 1), (3, 0, 0)]
 
 
-def test_segments_that_differ_only_in_case_stay_apart(table):
-    marked = segment_indicators(table("kind string", [("Retail",), ("retail",)]), "kind")
+def test_thousands_of_segments_all_get_a_column(spark, tmp_path):
+    rows = spark.range(2001, numPartitions=1).selectExpr("format_string('%04d', id) AS kind")
+    names = tuples(write_segment_indicators(rows, "kind", str(tmp_path)))
+    assert len(names) == 2001
+    for _, value, column, stored_in in (names[0], names[1234], names[-1]):
+        marked = read_table(spark, str(tmp_path), stored_in).where(f"{column} = 1")
+        assert column == f"customer_segment_{value}" and tuples(marked.select("kind")) == [(value,)]
+
+
+def test_segments_that_differ_only_in_case_stay_apart(spark, table, tmp_path):
+    write_segment_indicators(table("kind string", zip(["Retail", "retail"])), "kind", str(tmp_path))
+    marked = read_table(spark, str(tmp_path), "segment_indicators")
     assert tuples(marked) == [("Retail", 1, 0), ("retail", 0, 1)]
     assert marked.columns[1:] == ["customer_segment_Retail#2", "customer_segment_retail"]
 

@@ -1,5 +1,6 @@
 """Every streaming job is stopped and started again with more input, late rows and redeliveries."""
 
+import shutil
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -10,6 +11,7 @@ import pytest
 
 from tabscore.models.linear import LogisticModel
 from tabscore.models.model import Model
+from tabscore.operators.cleaning import drop_redeliveries
 from tabscore.operators.features import Feature, FeatureList
 from tabscore.operators.validation import FieldRule
 from tabscore.sources.tables import read_table
@@ -109,6 +111,25 @@ def test_late_predictions_count_for_their_own_day(table, deliver):
     ]
 
 
+def test_a_stream_that_lost_its_progress_cannot_write_to_its_table(spark, table, tmp_path):
+    table("x double", [(1.0,)]).write.parquet(str(tmp_path / "in"))
+    stream = feeds.watch_rows(spark, str(tmp_path / "in"), "x double")
+    job = partial(aggregates.track_scaler_state, spark, stream, spec=TableSpec(measures=("x",)))
+    job(str(tmp_path / "first")).result()
+    shutil.copytree(tmp_path / "first/scaler_state", tmp_path / "reset/scaler_state")
+    with pytest.raises(Exception, match="Restore its progress"):
+        job(str(tmp_path / "reset")).result()
+
+
+def test_a_flood_of_one_id_is_combined_before_it_is_shuffled(spark, tmp_path):
+    spark.range(5000, numPartitions=1).selectExpr("7L AS id").write.parquet(str(tmp_path / "in"))
+    stream = drop_redeliveries(feeds.watch_rows(spark, str(tmp_path / "in"), "id bigint"), ["id"])
+    query = start(stream.writeStream.format("noop"), str(tmp_path), "flood", None)
+    query.awaitTermination()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)
+
+
 def test_each_upload_is_loaded_once(spark, tmp_path):
     inbox, output = tmp_path / "in", tmp_path / "out"
     inbox.mkdir()
