@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
-from typing import Protocol, Self
+from typing import Protocol
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from tabscore.functions.sql_text import quoted
 from tabscore.sources.workspace import checkpoint
 
-# Every iteration of a learner pays per partition, so partitions are few and full.
-_MIN_ROWS_PER_PARTITION = 3_000
+# Every iteration of a learner pays both per partition and for the fullest one, so the number of
+# partitions grows as the root of the rows until they are full.
+_ROWS_WORTH_A_PARTITION = 1_250
 _MAX_ROWS_PER_PARTITION = 500_000
 
 
@@ -26,9 +27,6 @@ class Classifier(Protocol):
 
     def save(self, spark: SparkSession, folder: str) -> None: ...
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> Self: ...
-
 
 def with_probability(rows: DataFrame, probability: Column) -> DataFrame:
     """The three result columns from a probability; an even chance predicts 0."""
@@ -59,10 +57,12 @@ class Examples:
     rows: DataFrame
     keys: tuple[str, ...]
     features: tuple[str, ...]
+    known_counts: tuple[int, int] | None = None
 
     @cached_property
     def _class_counts(self) -> tuple[int, int]:
-        return tuple(self.rows.agg(F.count("*"), F.expr("count_if(actual = 1)")).first())
+        counts = self.rows.agg(F.count("*"), F.expr("count_if(actual = 1)"))
+        return self.known_counts or tuple(counts.first())
 
     @property
     def n_rows(self) -> int:
@@ -76,23 +76,22 @@ class Examples:
     def has_both_classes(self) -> bool:
         return 0 < self.n_positive < self.n_rows
 
-    def arranged(self, n_fits: int = 1) -> "Examples":
-        """The rows laid out by key and checkpointed, for ``n_fits`` that share the cores.
+    def arranged(self) -> "Examples":
+        """The rows laid out by key and checkpointed.
 
-        MLlib's random draws follow the layout as well as the seed.
+        MLlib's random draws follow the layout as well as the seed. It depends on the rows alone,
+        so a model is the same on a cluster of any size.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        cores_per_fit = max(math.ceil(cores / n_fits), 2)
         partitions = max(
             math.ceil(self.n_rows / _MAX_ROWS_PER_PARTITION),
-            min(cores_per_fit, self.n_rows // _MIN_ROWS_PER_PARTITION),
+            math.isqrt(self.n_rows // _ROWS_WORTH_A_PARTITION),
             1,
         )
         rows = self.rows.repartition(partitions, *self.keys).sortWithinPartitions(*self.keys)
-        return replace(self, rows=checkpoint(rows))
+        return replace(self, rows=checkpoint(rows), known_counts=self._class_counts)
 
     def where(self, condition: Column) -> "Examples":
-        return replace(self, rows=self.rows.where(condition))
+        return replace(self, rows=self.rows.where(condition), known_counts=None)
 
     def vectors(self) -> DataFrame:
         """The rows as MLlib's ``features`` and ``label``."""

@@ -5,12 +5,17 @@ Node 1 is a tree's root. From inner node n a row goes to node 2n if its ``featur
 ``n_positive / n_rows`` at the leaves reached.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tabscore.functions.barriers import computed_once
 from tabscore.models.classifier import with_probability
@@ -18,12 +23,25 @@ from tabscore.models.leaf_masks import LeafMasks
 from tabscore.operators.arrays import map_rows
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.tables import read_table
+from tabscore.sources.workspace import checkpoint, stage
 
 TREES_TABLE = "saved_trees"
 NODE_COLUMNS = ("tree_no", "node_no", "is_leaf", "feature", "threshold", "n_rows", "n_positive")
 
-# Every task that scores gets a copy of the forest, at 64 bytes a node.
-MAX_NODES = 8_000_000
+# A task holds about this many nodes at a time, at 64 bytes each.
+NODES_IN_MEMORY = 1_000_000
+
+
+class Cut(NamedTuple):
+    """The first trees of a forest, down to a depth and to nodes with too few rows to split.
+
+    Trees grow greedily and apart from each other, so this is a forest that training with the
+    smaller settings could have given.
+    """
+
+    n_trees: int
+    max_depth: int
+    min_split_rows: int = 2
 
 
 class Forest:
@@ -43,6 +61,7 @@ class Forest:
         self.level = (np.frexp(self.node_no)[1] - 1).astype(np.int8)
         self.depth = int(self.level.max(initial=0))
         self.roots = np.flatnonzero(self.node_no == 1)
+        self.n_trees = len(self.roots)
 
         column = pc.index_in(nodes["feature"], pa.array(self.features)).fill_null(-1).to_numpy()
         self.column = np.where(self.is_leaf, 0, column).astype(np.int64)
@@ -60,10 +79,6 @@ class Forest:
         leaf = (1, 1, True, "", 0.0, max(n_rows, 1), n_positive)
         return cls(features, pa.table([[value] for value in leaf], NODE_COLUMNS))
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, features: Sequence[str]) -> "Forest":
-        return cls(features, fetch_nodes(read_table(spark, folder, TREES_TABLE)))
-
     def save(self, spark: SparkSession, folder: str) -> None:
         OutputFolder(folder).parquet(TREES_TABLE, spark.createDataFrame(self.nodes()))
 
@@ -75,36 +90,124 @@ class Forest:
         splits = [self.tree_no, self.node_no, self.is_leaf, feature, threshold]
         return pa.table([*splits, self.n_rows, self.n_positive], NODE_COLUMNS)
 
-    def pruned(self, n_trees: int, max_depth: int) -> "Forest":
-        """The first trees, cut off at a depth.
+    def parts(self) -> Iterator["Forest"]:
+        yield self
 
-        Trees grow greedily and apart from each other, so this is a forest that training with the
-        smaller settings could have given.
-        """
-        kept = (np.cumsum(self.node_no == 1) <= n_trees) & (self.level <= max_depth)
-        is_leaf = pa.array(self.is_leaf | (self.level == max_depth))
-        nodes = self.nodes().drop_columns("is_leaf").append_column("is_leaf", is_leaf)
-        return Forest(self.features, nodes.filter(kept))
+    def pruned(self, cut: Cut) -> "Forest":
+        splits = ~self.is_leaf & (self.level < cut.max_depth) & (self.n_rows >= cut.min_split_rows)
+        kept = self.node_no == 1
+        kept[self.left[splits]] = kept[self.left[splits] + 1] = True
+        nodes = self.nodes().drop_columns("is_leaf").append_column("is_leaf", pa.array(~splits))
+        return Forest(self.features, nodes.filter(kept & (self.tree_no <= cut.n_trees)))
 
-    def walk(self, matrix: np.ndarray) -> np.ndarray:
-        """The probabilities for a feature matrix, by taking its rows down each tree together."""
+    def _paths(self, matrix: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the nodes that the rows of a feature matrix pass, by level and row."""
         cells, row_starts = matrix.ravel(), np.arange(len(matrix)) * matrix.shape[1]
-        votes = np.zeros(len(matrix))
         for root in self.roots:
-            node = np.full(len(matrix), root)
-            for _ in range(self.depth):
+            path = np.full((self.depth + 1, len(matrix)), root)
+            for level, node in enumerate(path[:-1]):
                 values = cells.take(row_starts + self.column.take(node))
-                node = self.left.take(node) + (values > self.threshold.take(node))
-            votes += self.value.take(node)
-        return votes / len(self.roots)
+                path[level + 1] = self.left.take(node) + (values > self.threshold.take(node))
+            yield path
+
+    def walk(self, matrix: np.ndarray) -> np.ndarray:
+        """The probabilities for a feature matrix, by taking its rows down each tree together."""
+        return sum(self.value.take(path[-1]) for path in self._paths(matrix)) / self.n_trees
+
+    def votes_by_cut(self, cuts: Sequence[Cut], matrix: np.ndarray) -> np.ndarray:
+        """By row and cut, the sum of the votes of the trees that it keeps, from a single walk."""
+        votes, rows = np.zeros((len(cuts), len(matrix))), np.arange(len(matrix))
+        for tree_no, path in zip(self.tree_no[self.roots], self._paths(matrix)):
+            values = self.value.take(path)
+            for total, cut in zip(votes, cuts):
+                if tree_no <= cut.n_trees:
+                    level = min(cut.max_depth, self.depth)
+                    if cut.min_split_rows > 2:
+                        level = (self.n_rows.take(path[:level]) >= cut.min_split_rows).sum(axis=0)
+                    total += values[level, rows]
+        return votes.T
 
     def transform(self, rows: DataFrame) -> DataFrame:
         compute = LeafMasks(self).probabilities if LeafMasks.suit(self) else self.walk
         return with_probability(rows, computed_once(map_rows(compute, self.features, "double")))
 
 
-def fetch_nodes(nodes: DataFrame) -> pa.Table:
-    """A table of nodes in memory, after a check that it is small enough to go to every task."""
-    if nodes.count() > MAX_NODES:
-        raise ValueError(f"A forest may have at most {MAX_NODES} nodes; limit its depth")
-    return nodes.toArrow()
+@dataclass(frozen=True)
+class LargeForest:
+    """A forest that stays in a table, and is applied one group of trees after another."""
+
+    features: tuple[str, ...]
+    table: DataFrame
+
+    @cached_property
+    def _tree_sizes(self) -> dict[int, int]:
+        return dict(sorted(self.table.groupBy("tree_no").count().collect()))
+
+    @property
+    def n_trees(self) -> int:
+        return len(self._tree_sizes)
+
+    def parts(self) -> Iterator[Forest]:
+        first_nodes = dict(zip(self._tree_sizes, accumulate(self._tree_sizes.values(), initial=0)))
+        for _, trees in groupby(first_nodes, lambda tree: first_nodes[tree] // NODES_IN_MEMORY):
+            nodes = self.table.where(F.col("tree_no").isin(list(trees)))
+            yield Forest(self.features, nodes.toArrow())
+
+    def pruned(self, cut: Cut) -> "LargeForest":
+        parent_rows = F.sum("n_rows").over(Window.partitionBy("tree_no", F.expr("node_no DIV 2")))
+        ends = f"is_leaf OR node_no >= {1 << cut.max_depth} OR n_rows < {cut.min_split_rows}"
+        nodes = (
+            self.table.where(f"tree_no <= {cut.n_trees} AND node_no < {2 << cut.max_depth}")
+            .withColumns({"parent_rows": parent_rows, "is_leaf": F.expr(ends)})
+            .where(f"node_no = 1 OR parent_rows >= {cut.min_split_rows}")
+        )
+        return LargeForest(self.features, stage(nodes.select(*NODE_COLUMNS)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        # Staged first, because the table may be the very one that is replaced.
+        OutputFolder(folder).parquet(TREES_TABLE, stage(self.table))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        votes = (
+            F.array(map_rows(part.walk, self.features, "double") * part.n_trees)
+            for part in self.parts()
+        )
+        summed = add_up(rows, votes, "_votes")
+        return with_probability(summed, F.col("_votes")[0] / self.n_trees).drop("_votes")
+
+
+AnyForest = Forest | LargeForest
+
+
+def load_forest(spark: SparkSession, folder: str, features: Sequence[str]) -> AnyForest:
+    """The forest saved in a folder, in memory if it is small enough."""
+    nodes = read_table(spark, folder, TREES_TABLE)
+    if nodes.count() > NODES_IN_MEMORY:
+        return LargeForest(tuple(features), nodes)
+    return Forest(features, nodes.toArrow())
+
+
+def add_up(rows: DataFrame, terms: Iterable[Column], name: str) -> DataFrame:
+    """Add the element-wise sum of array columns that each carry a part of a model.
+
+    The sum so far is checkpointed between terms, so that no plan holds more than one part. A
+    stream cannot be checkpointed, and holds them all.
+    """
+    terms = iter(terms)
+    rows = rows.withColumn(name, next(terms))
+    for term in terms:
+        rows = (rows if rows.isStreaming else checkpoint(rows)).withColumn("_term", term)
+        rows = rows.withColumn(name, F.zip_with(name, "_term", lambda a, b: a + b)).drop("_term")
+    return rows
+
+
+def score_cuts(rows: DataFrame, forest: AnyForest, cuts: Sequence[Cut], name: str) -> DataFrame:
+    """Each row scored by every cut of the forest, with the cut's place in the column ``name``."""
+    votes = (
+        map_rows(partial(part.votes_by_cut, cuts), forest.features, "array<double>")
+        for part in forest.parts()
+    )
+    each_cut = F.posexplode_outer("_votes").alias(name, "_sum")
+    by_cut = add_up(rows, votes, "_votes").select("*", each_cut)
+    n_trees = F.lit([min(cut.n_trees, forest.n_trees) for cut in cuts])[F.col(name)]
+    return with_probability(by_cut, F.col("_sum") / n_trees).drop("_votes", "_sum")

@@ -4,14 +4,16 @@ import math
 import warnings
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from typing import Any, ClassVar, Self
 
 from pyspark.ml import classification, regression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabscore.models.bayes import GaussianBayes
 from tabscore.models.classifier import Classifier, Examples
-from tabscore.models.forest import Forest
+from tabscore.models.forest import AnyForest, Cut, Forest, score_cuts
 from tabscore.models.linear import LinearModel, LogisticModel, SupportVectorModel
 from tabscore.models.mllib import BoostedTreesModel, NetworkModel, export_forest
 from tabscore.spec import SEED
@@ -27,6 +29,7 @@ _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 _SETTING_ALIASES = {
     "n_estimators": "n_trees",
     "min_samples_leaf": "min_leaf_rows",
+    "min_samples_split": "min_split_rows",
     "max_features": "feature_subset",
     "random_state": "seed",
     "C": "c",
@@ -34,7 +37,6 @@ _SETTING_ALIASES = {
     "hidden_layer_sizes": "hidden_layers",
 }
 _UNSUPPORTED_SETTINGS = (
-    "min_samples_split",
     "solver",
     "kernel",
     "gamma",
@@ -55,7 +57,7 @@ class Learner(ABC):
         """Without both classes there is nothing to tell apart, and the model is a constant."""
         if not examples.has_both_classes:
             return Forest.constant(examples.features, examples.n_rows, examples.n_positive)
-        return self._fit(examples)
+        return self.seeded(SEED)._fit(examples)
 
     @abstractmethod
     def _fit(self, examples: Examples) -> Classifier: ...
@@ -68,13 +70,21 @@ class Learner(ABC):
         """The settings to fit when tuning; candidates with the same answer share that one fit."""
         return self
 
-    def take_from(self, fitted: Classifier) -> Classifier:
-        """This candidate's model, out of the one fitted for its ``shared_fit``."""
-        return fitted
+    def score_candidates(
+        self, fitted: Classifier, candidates: Sequence[Self], rows: DataFrame
+    ) -> DataFrame:
+        """The rows scored by each candidate that shares this fit, its place in ``candidate``."""
+        return fitted.transform(rows).withColumn("candidate", F.lit(0))
+
+    def seeded(self, seed: int) -> Self:
+        """With a job's seed, if the learner draws at random and has none of its own."""
+        return replace(self, seed=seed) if getattr(self, "seed", seed) is None else self
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
+    """Nodes whose histograms together fit into ``histogram_mb`` are split in one pass."""
+
     name = "random_forest"
     default_grid = {
         "max_depth": (3, 5, 10),
@@ -88,13 +98,19 @@ class RandomForest(Learner):
     min_leaf_rows: int = 1
     feature_subset: str = "sqrt"
     bootstrap: bool = True
-    seed: int = SEED
+    seed: int | None = None
+    min_split_rows: int = 2
+    histogram_mb: int = 256
 
     def __post_init__(self) -> None:
         if self.feature_subset not in _FEATURES_PER_SPLIT:
             raise ValueError(f"feature_subset must be one of {list(_FEATURES_PER_SPLIT)}")
 
-    def _fit(self, examples: Examples) -> Forest:
+    @property
+    def _cut(self) -> Cut:
+        return Cut(self.n_trees, self.max_depth, self.min_split_rows)
+
+    def _fit(self, examples: Examples) -> AnyForest:
         # On a 0/1 label, variance picks the same splits as Gini impurity. MLlib's classifier
         # would merge sibling leaves that vote alike and so lose their different probabilities.
         estimator = regression.RandomForestRegressor(
@@ -105,9 +121,11 @@ class RandomForest(Learner):
             bootstrap=self.bootstrap,
             seed=self.seed,
             cacheNodeIds=self.max_depth > 5,
+            maxMemoryInMB=self.histogram_mb,
         )
         model = estimator.fit(examples.vectors())
-        return export_forest(examples.rows.sparkSession, model, examples.features)
+        forest = export_forest(examples.rows.sparkSession, model, examples.features)
+        return forest.pruned(self._cut) if self.min_split_rows > 2 else forest
 
     def normalized(self, n_features: int) -> Self:
         tried = {name: math.ceil(count(n_features)) for name, count in _FEATURES_PER_SPLIT.items()}
@@ -120,10 +138,13 @@ class RandomForest(Learner):
             self,
             n_trees=max(candidate.n_trees for candidate in candidates),
             max_depth=max(candidate.max_depth for candidate in candidates),
+            min_split_rows=min(candidate.min_split_rows for candidate in candidates),
         )
 
-    def take_from(self, fitted: Forest) -> Forest:
-        return fitted.pruned(self.n_trees, self.max_depth)
+    def score_candidates(
+        self, fitted: AnyForest, candidates: Sequence[Self], rows: DataFrame
+    ) -> DataFrame:
+        return score_cuts(rows, fitted, [candidate._cut for candidate in candidates], "candidate")
 
 
 @dataclass(frozen=True)
@@ -133,11 +154,11 @@ class DecisionTree(Learner):
 
     max_depth: int = 5
     min_leaf_rows: int = 1
-    seed: int = SEED
+    seed: int | None = None
+    min_split_rows: int = 2
 
     def _fit(self, examples: Examples) -> Classifier:
-        one_tree = RandomForest(1, self.max_depth, self.min_leaf_rows, "all", False, self.seed)
-        return one_tree.fit(examples)
+        return RandomForest(1, feature_subset="all", bootstrap=False, **vars(self)).fit(examples)
 
 
 @dataclass(frozen=True)
@@ -149,7 +170,7 @@ class GradientBoosting(Learner):
     learning_rate: float = 0.1
     max_depth: int = 3
     min_leaf_rows: int = 1
-    seed: int = SEED
+    seed: int | None = None
 
     def _fit(self, examples: Examples) -> BoostedTreesModel:
         estimator = classification.GBTClassifier(
@@ -221,15 +242,15 @@ class NaiveBayes(Learner):
 
 @dataclass(frozen=True)
 class NeuralNetwork(Learner):
-    """Sigmoid hidden layers. Training stops once the loss levels off, which curbs overfitting."""
+    """Sigmoid hidden layers, trained by L-BFGS to convergence or to ``max_iterations``."""
 
     name = "neural_network"
     default_grid = {"hidden_layers": ((50,), (100,), (50, 50))}
 
     hidden_layers: tuple[int, ...] = (50,)
     max_iterations: int = 1000
-    tolerance: float = 0.01
-    seed: int = SEED
+    tolerance: float = 1e-6
+    seed: int | None = None
 
     def _fit(self, examples: Examples) -> NetworkModel:
         estimator = classification.MultilayerPerceptronClassifier(
@@ -265,7 +286,8 @@ def own_names(settings: Mapping[str, Any]) -> dict[str, Any]:
 def make_learner(model_type: str, **settings) -> Learner:
     """The learner of a type; an unknown type or setting is an error.
 
-    Values may be as settings files write them: lists for tuples, and ``None`` for no limit.
+    Values may be as settings files write them: lists for tuples, ``None`` for no limit, and text
+    for a number, which is how YAML reads ``1e-9``.
     """
     if model_type not in LEARNERS:
         raise ValueError(f"Unknown model type {model_type!r}; choose from {list(LEARNERS)}")
@@ -273,5 +295,10 @@ def make_learner(model_type: str, **settings) -> Learner:
     for name, unlimited in (("max_depth", UNLIMITED_DEPTH), ("feature_subset", "all")):
         if name in settings and settings[name] in (None, "None"):
             settings[name] = unlimited
-    frozen = {name: tuple(v) if isinstance(v, list) else v for name, v in settings.items()}
-    return LEARNERS[model_type](**frozen)
+    types = {field.name: field.type for field in fields(LEARNERS[model_type])}
+    for name, value in settings.items():
+        if isinstance(value, list):
+            settings[name] = tuple(value)
+        elif isinstance(value, str) and types.get(name) in (int, float):
+            settings[name] = types[name](value)
+    return LEARNERS[model_type](**settings)

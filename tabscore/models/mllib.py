@@ -16,10 +16,14 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.models.classifier import with_probability, with_vector
-from tabscore.models.forest import Forest, fetch_nodes
-from tabscore.sources.workspace import new_folder
+from tabscore.models.forest import NODE_COLUMNS, NODES_IN_MEMORY, AnyForest, Forest, LargeForest
+from tabscore.sources.workspace import new_folder, stage
 
 _MODEL_FOLDER = "saved_mllib_model"
+_SAVED_NODES = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int,
+    rightChild: int, split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"""
+_NODES = """tree_no bigint, node_no bigint, is_leaf boolean, feature string, threshold double,
+    n_rows bigint, n_positive bigint"""
 
 
 @dataclass(frozen=True)
@@ -60,11 +64,12 @@ class NetworkModel(MllibClassifier):
 
 def export_forest(
     spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]
-) -> Forest:
+) -> AnyForest:
     """The trees of a forest fitted to a 0/1 label. MLlib shows its nodes only in saved form."""
     folder = new_folder(spark, "forest")
     model.write().session(spark).save(folder)
-    saved = spark.read.parquet(f"{folder}/data").selectExpr(
+    saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
+    nodes = saved.selectExpr(
         "bigint(treeID + 1) AS tree_no",
         "nodeData.id AS id",
         "nodeData.leftChild AS left_id",
@@ -75,9 +80,19 @@ def export_forest(
         "bigint(round(nodeData.impurityStats[0])) AS n_rows",
         "bigint(round(nodeData.impurityStats[1])) AS n_positive",
     )
-    nodes = fetch_nodes(saved).sort_by([("tree_no", "ascending"), ("id", "ascending")])
 
-    # MLlib numbers each tree's nodes from 0; give them heap numbers instead, level by level.
+    def renumber(trees: pa.Table) -> pa.Table:
+        return _with_heap_numbers(trees, features)
+
+    if model.totalNumNodes <= NODES_IN_MEMORY:
+        return Forest(features, renumber(nodes.toArrow()))
+    table = nodes.groupBy("tree_no").applyInArrow(renumber, _NODES)
+    return LargeForest(tuple(features), stage(table))
+
+
+def _with_heap_numbers(trees: pa.Table, features: Sequence[str]) -> pa.Table:
+    """MLlib numbers each tree's nodes from 0; give them heap numbers instead, level by level."""
+    nodes = trees.sort_by([("tree_no", "ascending"), ("id", "ascending")])
     ids, left, right = (nodes[name].to_numpy() for name in ("id", "left_id", "right_id"))
     node_no = np.ones(len(nodes), dtype=np.int64)
     parents = np.flatnonzero((ids == 0) & (left >= 0))
@@ -89,4 +104,4 @@ def export_forest(
 
     names = pa.array(features).take(nodes["feature_no"])
     numbered = nodes.append_column("node_no", [node_no])
-    return Forest(features, numbered.append_column("feature", names))
+    return numbered.append_column("feature", names).select(NODE_COLUMNS)

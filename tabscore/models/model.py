@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabscore.functions.sql_text import quoted
 from tabscore.models.bayes import GaussianBayes
 from tabscore.models.classifier import Classifier, Examples
-from tabscore.models.forest import Forest
+from tabscore.models.forest import Forest, LargeForest, load_forest
 from tabscore.models.learners import Learner, make_learner
 from tabscore.models.linear import LogisticModel, SupportVectorModel
 from tabscore.models.mllib import BoostedTreesModel, NetworkModel
@@ -34,7 +34,14 @@ FORMATS = {
     "network": NetworkModel,
 }
 _RECORD = "model_record"
-_RECORD_SCHEMA = "format string, model_type string, settings string"
+_RECORD_SCHEMA = "format string, model_type string, settings string, files array<string>"
+
+
+def _stored_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a model's data files, each of which carries the id of the write that made it."""
+    patterns = (f"{folder}/saved_*/part-*", f"{folder}/saved_*/*/part-*")
+    paths = (path for pattern in patterns for path in matching_paths(spark, pattern))
+    return sorted(path.rpartition("/")[2] for path in paths)
 
 
 @dataclass(frozen=True)
@@ -56,37 +63,44 @@ class Model:
         return self.classifier.transform(self.features.apply(rows, unseen))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        name = next(name for name, stored in FORMATS.items() if stored is type(self.classifier))
-        made_by = (None, None)
-        if self.learner:
-            made_by = (self.learner.name, json.dumps(asdict(self.learner)))
-        record = small_table(spark, [(name, *made_by)], _RECORD_SCHEMA)
+        """Write the parts, and last a record that names their files and so vouches for them."""
         concurrently(
             spark,
             [
                 lambda: save_features(spark, self.features, folder),
                 lambda: self.classifier.save(spark, folder),
-                lambda: OutputFolder(folder).json(_RECORD, record),
             ],
         )
+        kind = Forest if isinstance(self.classifier, LargeForest) else type(self.classifier)
+        name = next(name for name, stored in FORMATS.items() if stored is kind)
+        made_by = (None, None)
+        if self.learner:
+            made_by = (self.learner.name, json.dumps(asdict(self.learner)))
+        record = (name, *made_by, _stored_files(spark, folder))
+        OutputFolder(folder).json(_RECORD, small_table(spark, [record], _RECORD_SCHEMA))
 
     @classmethod
     def load(
         cls, spark: SparkSession, folder: str, stored_as: type[Classifier] | None = None
     ) -> "Model":
-        """The model in a folder; an absent part is an error.
+        """The model in a folder; an absent part, or one from another save, is an error.
 
-        ``stored_as`` says which classifier to read from a folder that holds several. One that
-        ``save`` did not write is otherwise taken to hold a forest.
+        ``stored_as`` says which classifier to read from a folder that ``save`` did not write,
+        which is otherwise taken to hold a forest.
         """
         learner, record_path = None, OutputFolder(folder).location(_RECORD)
-        if stored_as is None and matching_paths(spark, record_path):
+        if matching_paths(spark, record_path):
             record = spark.read.json(record_path, _RECORD_SCHEMA).first()
+            if record is None or record.files != _stored_files(spark, folder):
+                raise ValueError(f"The model in {folder} was only partly saved")
+            if stored_as not in (None, FORMATS[record.format]):
+                raise ValueError(f"The model in {folder} is stored as {record.format}")
             stored_as = FORMATS[record.format]
             if record.model_type:
                 learner = make_learner(record.model_type, **json.loads(record.settings))
         features = load_features(spark, folder)
-        return cls(features, (stored_as or Forest).load(spark, folder, features.names), learner)
+        load = load_forest if stored_as in (None, Forest) else stored_as.load
+        return cls(features, load(spark, folder, features.names), learner)
 
 
 def prepare_examples(

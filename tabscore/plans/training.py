@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabscore.functions.sql_text import quoted
 from tabscore.models.classifier import Examples
-from tabscore.models.forest import Forest
+from tabscore.models.forest import AnyForest
 from tabscore.models.learners import LEARNERS, Learner, LinearSvm, LogisticRegression, RandomForest
 from tabscore.models.model import FitFeatures, Model, prepare_examples, train
 from tabscore.models.tuning import (
@@ -21,15 +21,16 @@ from tabscore.models.tuning import (
     out_of_fold_scores,
     score_with_each,
 )
+from tabscore.operators.cleaning import clean_values
 from tabscore.operators.metrics import binary_metrics, confusion_counts
 from tabscore.operators.preparation import fit_preparation
 from tabscore.operators.sampling import TEST_SHARE, stratified_folds, stratified_split
-from tabscore.plans.evaluation import quality, saved_forest_importance, with_actual
+from tabscore.plans.evaluation import quality, saved_forest_importance
 from tabscore.session import concurrently
 from tabscore.sources.inputs import Source, load_rows
 from tabscore.sources.outputs import OutputFolder
-from tabscore.sources.tables import small_table
-from tabscore.sources.workspace import checkpoint
+from tabscore.sources.tables import require_columns, small_table
+from tabscore.sources.workspace import checkpoint, stage
 from tabscore.spec import SEED, SURVEYS, TableSpec
 
 
@@ -40,6 +41,18 @@ def hold_out(
     return stratified_split(spec.label.apply(rows), spec.label.name, spec.keys, test_share, seed)
 
 
+def training_table(rows: DataFrame, spec: TableSpec, test_share: float, seed: int) -> DataFrame:
+    """The keys, cleaned predictors, label and ``split``, stored once for all passes of a fit."""
+    predictors = spec.predictors().answers
+    require_columns(rows, predictors)
+    needed = map(quoted, [*spec.keys, *predictors, spec.label.name, "split"])
+    return stage(clean_values(hold_out(rows, spec, test_share, seed).select(*needed), predictors))
+
+
+def _test_rows(table: DataFrame, spec: TableSpec) -> DataFrame:
+    return table.where("split = 'test'").withColumnRenamed(spec.label.name, "actual")
+
+
 def model_folder(output: str, model_type: str) -> str:
     return OutputFolder(output).location(f"{model_type}_model")
 
@@ -63,8 +76,8 @@ def train_model(
 
     For a forest or a tree, ``feature_importance`` is written too.
     """
-    rows = hold_out(load_rows(spark, surveys, spec), spec, test_share, seed)
-    folder = model_folder(output, learner.name)
+    rows = training_table(load_rows(spark, surveys, spec), spec, test_share, seed)
+    folder, learner = model_folder(output, learner.name), learner.seeded(seed)
     model = publish_model(spark, train(rows.where("split = 'train'"), spec, learner), folder)
     results = OutputFolder(output)
     shown = [*spec.keys, spec.label.name, "split", "probability", "prediction"]
@@ -73,7 +86,7 @@ def train_model(
         return results.parquet("scores", model.score(rows).select(*shown))
 
     def write_importance() -> None:
-        if isinstance(model.classifier, Forest):
+        if isinstance(model.classifier, AnyForest):
             results.json("feature_importance", saved_forest_importance(spark, folder))
 
     scores, _ = concurrently(spark, [write_scores, write_importance])
@@ -109,12 +122,13 @@ def search_and_refit(
     spec: TableSpec,
     tuning: Tuning,
     fit_features: FitFeatures = fit_preparation,
+    seed: int = SEED,
 ) -> tuple[Model, list[Trial], Examples]:
     """Cross-validate every candidate on the same folds, then fit the best to all these rows."""
     folded = stratified_folds(labelled, spec.label.name, spec.keys, tuning.n_folds)
     features, examples = prepare_examples(folded, spec, fit_features, keep=("fold",))
     examples = examples.arranged()
-    trials = grid_search(examples, tuning)
+    trials = grid_search(examples, tuning, seed)
     best = best_trial(trials).learner
     return Model(features, best.fit(examples), best), trials, examples
 
@@ -148,10 +162,11 @@ def tune_model(
 
     Writes and returns the ``candidates``; the best one carries its accuracy on the test rows.
     """
-    rows = hold_out(load_rows(spark, surveys, spec), spec, test_share, seed)
-    model, trials, examples = search_and_refit(rows.where("split = 'train'"), spec, tuning)
+    rows = training_table(load_rows(spark, surveys, spec), spec, test_share, seed)
+    train_rows = rows.where("split = 'train'")
+    model, trials, examples = search_and_refit(train_rows, spec, tuning, seed=seed)
     model = publish_model(spark, model, model_folder(output, tuning.model_type))
-    tested = model.score(with_actual(rows.where("split = 'test'"), spec))
+    tested = model.score(_test_rows(rows, spec))
     accuracy = binary_metrics(confusion_counts(tested)).first().accuracy
     candidates = trial_table(spark, trials, tuning).select(
         *tuning.choices,
@@ -217,11 +232,12 @@ def compare_learners(
     names = [learner.name for learner in learners]
     if len(set(names)) < len(names):
         raise ValueError("Compare one learner of each type; tuning compares settings")
-    rows = hold_out(load_rows(spark, surveys, spec), spec, test_share, seed)
+    rows = training_table(load_rows(spark, surveys, spec), spec, test_share, seed)
     features, examples = prepare_examples(rows.where("split = 'train'"), spec)
     examples = examples.arranged()
-    fitted = concurrently(spark, [partial(learner.fit, examples) for learner in learners])
-    prepared = features.apply(with_actual(rows.where("split = 'test'"), spec), unseen="extra")
+    fits = [partial(learner.seeded(seed).fit, examples) for learner in learners]
+    fitted = concurrently(spark, fits)
+    prepared = features.apply(_test_rows(rows, spec), unseen="extra")
     test = checkpoint(prepared.select("actual", *map(quoted, features.names)))
     scored = score_with_each(test, dict(zip(names, fitted)), "model_name")
     results = quality(scored.fillna(0, ["prediction"]), ["model_name"])

@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabscore import cli
+from tabscore.models.model import Model
 from tabscore.models.tuning import Tuning
+from tabscore.plans.end_to_end import train_and_score
+from tabscore.plans.evaluation import evaluate_model
 from tabscore.plans.features import generate_features
-from tabscore.plans.ingestion import ingest_uploads
+from tabscore.plans.ingestion import export_labelled, ingest_uploads, split_table
 from tabscore.plans.validation import load_rules
-from tabscore.settings import DEFAULT_SETTINGS, load_settings
+from tabscore.settings import DEFAULT_SETTINGS, load_settings, run_job
 from tabscore.sources.feature_store import load_features
 from tabscore.sources.outputs import read_exported_csv
 from tabscore.sources.tables import read_table, table_path
@@ -109,7 +112,7 @@ def test_whole_run_evaluates_and_explains_the_held_out_rows(spark, whole_run):
 
 
 def test_a_trained_model_feeds_the_scoring_job(spark, home, whole_run):
-    model = "train-and-score/random_forest_model"
+    model = "train-and-score/model"
     output = run(home, "score", applications="applications.parquet", model=model)
     predictions = spark.read.csv(str(output / "predictions"), header=True)
     assert predictions.count() == 100
@@ -130,12 +133,48 @@ def test_ingestion_can_be_rerun_and_feeds_the_next_jobs(spark, home, whole_run):
     header = next((home / "ingest/splits/split=test").glob("*.csv")).read_text().splitlines()[0]
     assert header.endswith(",qualified_status")
 
-    model = "train-and-score/random_forest_model"
+    model = "train-and-score/model"
     output = run(home, "evaluate", surveys="ingest/splits/split=test", model=model)
     figures = spark.read.json(str(output / "metrics")).first()
     assert (figures.model_name, figures.n_samples) == ("random_forest", n_test)
 
 
+@pytest.mark.parametrize(
+    ("model_type", "grid"),
+    [("gradient_boosting", {"n_trees": [4]}), ("logistic_regression", {"c": [1.0]})],
+)
+def test_a_rerun_with_another_model_type_replaces_every_output(
+    spark, home, whole_run, tmp_path, model_type, grid
+):
+    output = shutil.copytree(whole_run, tmp_path / "run")
+    old_reports = {file.name for file in output.glob("evaluation/*/part-*")}
+    paths = {"uploads": home / "uploads", "applications": home / "applications.parquet"}
+    paths["output"] = output
+    settings = load_settings(home / "settings.toml") | {"tuning": Tuning(model_type, grid, 2)}
+    run_job(spark, train_and_score, settings | {name: str(path) for name, path in paths.items()})
+
+    assert old_reports.isdisjoint(file.name for file in output.glob("evaluation/*/part-*"))
+    assert Model.load(spark, str(output / "model")).learner.name == model_type
+    importance = spark.read.json(str(output / "evaluation/feature_importance"))
+    explanations = spark.read.json(str(output / "evaluation/explanations")).first()
+    assert "stock" in importance.where("importance_rank = 1").first().feature
+    assert "stock" in explanations.mean_contributions[0].feature
+    assert len(explanations.local_explanation) == 6
+
+
+def test_export_feeds_split_and_split_feeds_evaluation(spark, small_tables, tmp_path):
+    surveys, output = table_path(small_tables, "surveys"), str(tmp_path)
+    exported = export_labelled(spark, surveys, output)
+    assert not exported.where(F.col("remarks").contains("\n")).isEmpty()
+    splits, _ = split_table(spark, f"{output}/labelled", output)
+    compared = ["survey_id", "daily_sales", "remarks"]
+    assert tuples(splits.select(compared)) == tuples(exported.select(compared))
+
+    held_out = f"{output}/splits.parquet/split=test"
+    figures = evaluate_model(spark, held_out, small_tables, output).first()
+    assert figures.n_samples + figures.n_unscorable == math.ceil(exported.count() / 5)
+
+
 def test_selected_features_keep_their_order(spark, table, tmp_path):
     shops = table(SHOP_SCHEMA, shop_rows(500)).select("id", *reversed(SHOPS.answers))
     generate_features(spark, shops, str(tmp_path), SHOPS, max_features=10, n_selected=2)

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from tabscore.models import learners
 from tabscore.models.classifier import Examples, with_vector
-from tabscore.models.forest import Forest
+from tabscore.models.forest import Cut, Forest, score_cuts
 from tabscore.models.mllib import export_forest
-from tabscore.models.model import Model, prepare_examples
+from tabscore.models.model import Model, prepare_examples, train
 from tabscore.models.tuning import Trial, Tuning
 from tabscore.operators.ordering import number_rows
 from tabscore.plans import training
 from tabscore.plans.evaluation import with_actual
+from tabscore.settings import load_settings
+from tabscore.sources.feature_store import save_features
+from tests import optimisers
 from tests.builders import SHOP_SCHEMA, SHOPS, forest_worth, random_nodes, shop_rows, tuples
 
 QUICK_LEARNERS = [
@@ -85,14 +88,37 @@ def test_every_default_grid_can_be_reported(spark, model_type):
 
 
 def test_a_grid_may_use_the_names_of_scikit_learn():
-    grid = {"n_estimators": [50], "max_depth": [3, None], "min_samples_split": [2, 5]}
-    with pytest.warns(UserWarning, match="min_samples_split"):
+    grid = {"n_estimators": [50], "max_depth": [3, None], "solver": ["lbfgs", "saga"]}
+    with pytest.warns(UserWarning, match="solver"):
         candidates = Tuning(grid=grid).candidates()
     assert candidates == [learners.RandomForest(50, 3), learners.RandomForest(50, 30)]
     with pytest.raises(TypeError, match="n_tree"):
         Tuning(grid={"n_tree": [50]})
 
 
+def test_fixed_settings_and_the_seed_lie_beneath_a_grid():
+    tuning = Tuning(grid={"max_depth": [3]}, fixed={"max_depth": 9, "min_samples_split": 5})
+    (candidate,) = tuning.candidates()
+    assert candidate.seeded(7) == learners.RandomForest(max_depth=3, min_split_rows=5, seed=7)
+    assert {c.seeded(7).seed for c in Tuning(fixed={"random_state": 1}).candidates()} == {1}
+
+
+def test_yaml_numbers_without_a_point_are_numbers(tmp_path):
+    pytest.importorskip("yaml")
+    text = "tuning: {model_type: naive_bayes, grid: {var_smoothing: [1e-9, 1e-8]}}"
+    (tmp_path / "run.yaml").write_text(text)
+    candidates = load_settings(tmp_path / "run.yaml")["tuning"].candidates()
+    assert [candidate.var_smoothing for candidate in candidates] == [1e-9, 1e-8]
+
+
+def test_a_half_saved_model_does_not_load(spark, prepared, tmp_path):
+    features, examples = prepared
+    Model(features, learners.NaiveBayes().fit(examples)).save(spark, str(tmp_path))
+    save_features(spark, features, str(tmp_path))
+    with pytest.raises(ValueError, match="only partly saved"):
+        Model.load(spark, str(tmp_path))
+
+
 def test_one_class_gives_a_constant_model(prepared):
     positives = prepared[1].where(F.col("actual") == 1)
     scored = learners.NeuralNetwork().fit(positives).transform(positives.rows)
@@ -101,24 +127,14 @@ def test_one_class_gives_a_constant_model(prepared):
 
 def test_logistic_weights_reach_the_minimum(prepared):
     x, y = as_arrays(prepared[1])
-    penalised, best = np.diag([0.0, 1, 1, 1, 1]), np.zeros(5)
-    for _ in range(30):
-        missed = 1 / (1 + np.exp(y * (x @ best)))
-        curvature = penalised + 10 * (x.T * missed * (1 - missed)) @ x
-        best -= np.linalg.solve(curvature, penalised @ best - 10 * x.T @ (y * missed))
-    minimum = best @ penalised @ best / 2 + 10 * np.logaddexp(0, -y * (x @ best)).sum()
+    minimum = optimisers.logistic_objective(x, y, optimisers.best_logistic_weights(x, y, 10), 10)
     fitted = learners.LogisticRegression(c=10).fit(prepared[1])
     assert fitted.objective(prepared[1].rows, 10) == pytest.approx(minimum, rel=1e-6)
 
 
 def test_support_vector_weights_come_within_a_percent_of_the_minimum(prepared):
     x, y = as_arrays(prepared[1])
-    penalised, best = np.diag([0.0, 1, 1, 1, 1]), np.zeros(5)
-    # Iteratively reweighted least squares on the hinge loss.
-    for _ in range(500):
-        gap = np.maximum(abs(1 - y * (x @ best)), 1e-8)
-        best = np.linalg.solve(penalised + (x.T / (2 * gap)) @ x, x.T @ (y * (1 + gap) / (2 * gap)))
-    minimum = best @ penalised @ best / 2 + np.maximum(1 - y * (x @ best), 0).sum()
+    minimum = optimisers.hinge_objective(x, y, optimisers.best_hinge_weights(x, y))
     fitted = learners.LinearSvm().fit(prepared[1])
     assert fitted.objective(prepared[1].rows, 1) == pytest.approx(minimum, rel=0.01)
 
@@ -130,7 +146,10 @@ def test_a_tree_predicts_the_class_share_of_its_leaf(prepared):
     assert all(probability == pytest.approx(share) for probability, share in leaves)
 
 
-def test_an_exported_forest_scores_like_mllib(spark, prepared):
+@pytest.mark.parametrize("nodes_in_memory", [10**6, 200])
+def test_an_exported_forest_scores_like_mllib(spark, prepared, monkeypatch, nodes_in_memory):
+    for module in ("forest", "mllib"):
+        monkeypatch.setattr(f"tabscore.models.{module}.NODES_IN_MEMORY", nodes_in_memory)
     examples = prepared[1]
     fitted = RandomForestRegressor(numTrees=5, maxDepth=8, seed=1).fit(examples.vectors())
     both = fitted.transform(with_vector(examples.rows, examples.features)).selectExpr(
@@ -144,11 +163,38 @@ def test_pruning_keeps_the_top_of_the_first_trees():
     nodes = random_nodes(["a", "b"], n_trees=6, depth=7)
     top = [n | {"is_leaf": n["is_leaf"] or n["node_no"] >= 8} for n in nodes if n["tree_no"] <= 4]
     matrix = np.random.default_rng(0).normal(size=(40, 2))
-    pruned = Forest(["a", "b"], pa.Table.from_pylist(nodes)).pruned(n_trees=4, max_depth=3)
+    pruned = Forest(["a", "b"], pa.Table.from_pylist(nodes)).pruned(Cut(n_trees=4, max_depth=3))
     expected = [forest_worth(top)({"a": a, "b": b}) for a, b in matrix.tolist()]
     assert pruned.walk(matrix) == pytest.approx(expected)
 
 
+def test_one_walk_scores_every_cut_like_the_pruned_forest(table):
+    forest = Forest(["a", "b"], pa.Table.from_pylist(random_nodes(["a", "b"], n_trees=6, depth=7)))
+    cuts = [Cut(2, 0), Cut(4, 3), Cut(9, 9, 80)]
+    matrix = np.random.default_rng(0).normal(size=(30, 2))
+    rows = table("id int, a double, b double", zip(range(30), *matrix.T))
+    scored = score_cuts(rows, forest, cuts, "cut").orderBy("cut", "id").collect()
+    expected = np.hstack([forest.pruned(cut).walk(matrix) for cut in cuts])
+    assert [row.probability for row in scored] == pytest.approx(expected)
+    by_rows = forest.pruned(cuts[-1])
+    assert by_rows.n_rows[~by_rows.is_leaf].min() >= 80 > forest.n_rows[~forest.is_leaf].min()
+
+
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, table, tmp_path, monkeypatch):
+    table(SHOP_SCHEMA, shop_rows(30_000)).repartition(6).write.parquet(str(tmp_path / "shops"))
+    forests = []
+    for cores in (2, 16):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        session = spark.newSession()
+        for setting in ("leafNodeDefaultParallelism", "shuffle.partitions"):
+            session.conf.set(f"spark.sql.{setting}", cores)
+        rows = SHOPS.label.apply(session.read.parquet(str(tmp_path / "shops")))
+        forests.append(train(rows, SHOPS, learners.RandomForest(n_trees=4)).classifier)
+    first, second = forests
+    assert first.nodes().drop_columns("threshold") == second.nodes().drop_columns("threshold")
+    assert first.threshold == pytest.approx(second.threshold, abs=1e-12)
+
+
 def test_a_forest_must_match_its_feature_list():
     with pytest.raises(ValueError, match="splits on a feature that the list lacks"):
         Forest(["a"], pa.Table.from_pylist(random_nodes(["a", "b"], n_trees=3, depth=4)))
