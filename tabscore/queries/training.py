@@ -17,7 +17,7 @@ from tabscore.sources.workspace import new_folder, stage
 from tabscore.spec import QUALIFIED, SURVEYS
 
 LOGISTIC_TUNING = Tuning(learners.LogisticRegression.name)
-QUICK_SEARCH = NeighbourSearch(reach=0.8)
+QUICK_SEARCH = NeighbourSearch(reach=0.7, quick=True)
 
 
 def train_to_score_job(spark: SparkSession, tables: str) -> DataFrame:
@@ -137,7 +137,7 @@ def knn_classify(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def knn_classify_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Applications classified by five nearby surveys, from a search that skips marginal cells."""
+    """Applications classified by five nearby surveys, from a single round over the likely cells."""
     return _neighbour_votes(spark, tables, QUICK_SEARCH).selectExpr(
         "application_id", "neighbours.id AS neighbour_ids", "probability", "prediction"
     )
