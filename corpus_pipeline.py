@@ -3,18 +3,23 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of
 tables. All but the last return the columns of their input. Nulls, repeated rows and empty tables
 are treated as each operator describes.
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.llm.decontamination import drop_contaminated
 from tabscore.llm.documents import stage_and_release
 from tabscore.llm.near_duplicates import drop_near_duplicates
-from tabscore.llm.packing import pack_documents
+from tabscore.llm.packing import assemble_sequences, pack_documents
 from tabscore.llm.quality import fit_cutoffs, judge_quality
 from tabscore.llm.secrets import redact_secrets
-from tabscore.sources.tables import read_table
+from tabscore.session import session_builder
+from tabscore.sources.tables import read_table, table_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage_and_release(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Write the ``pieces`` and the padded ``sequences``; an existing output is an error."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="folder for pieces.parquet and sequences.parquet")
+    paths = parser.parse_args(arguments)
+    spark = session_builder("corpus pipeline").getOrCreate()
+    pieces = run(spark, paths.tables)
+    pieces.drop("ids").write.parquet(table_path(paths.output, "pieces"))
+    assemble_sequences(pieces).write.parquet(table_path(paths.output, "sequences"))
+
+
+if __name__ == "__main__":
+    main()

@@ -102,7 +102,7 @@ class _Scanner:
             cut_starts, cut_ends = merge_ranges(starts[own], ends[own])
             kept = zip([texts.offsets[row], *cut_ends], [*cut_starts, texts.offsets[row + 1]])
             results[row] = marker.join(texts.data[start:end] for start, end in kept)
-        return pa.array(results, pa.string())
+        return pa.array(results, pa.binary())
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
@@ -129,5 +129,5 @@ def redact_secrets(
     def redact(column: pa.Array) -> pa.Array:
         return scanner.redacted(column, marker.encode())
 
-    redacted = map_slices(redact, "string", text, max_bytes=_SCAN_BYTES)
+    redacted = map_slices(redact, "binary", text, max_bytes=_SCAN_BYTES).cast("string")
     return docs.withColumn("text", F.coalesce(redacted, text))

@@ -46,7 +46,10 @@ def test_an_empty_table_passes_every_stage(through_stages):
     assert through_stages([]) == [[]] * len(corpus_pipeline.STAGES)
 
 
-def test_most_sample_documents_are_packed_and_no_two_copies(spark, small_tables, sample_texts):
-    packed = corpus_pipeline.run(spark, small_tables).select("doc_id").distinct().collect()
+def test_most_samples_are_packed_but_no_copies(spark, small_tables, sample_texts, tmp_path):
+    corpus_pipeline.main([small_tables, str(tmp_path)])
+    pieces, sequences = (read_table(spark, str(tmp_path), name) for name in ("pieces", "sequences"))
+    assert pieces.groupBy().sum("length").first() == sequences.groupBy().sum("n_tokens").first()
+    packed = pieces.select("doc_id").distinct().collect()
     texts = [sample_texts[doc_id] for (doc_id,) in packed]
     assert 0.6 * len(sample_texts) < len(texts) == len(set(texts)) < len(sample_texts)
