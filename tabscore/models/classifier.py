@@ -15,7 +15,7 @@ from tabscore.sources.workspace import checkpoint
 
 # Every iteration of a learner pays both per partition and for the fullest one, so the number of
 # partitions grows as the root of the rows until they are full.
-_ROWS_WORTH_A_PARTITION = 1_250
+_ROWS_WORTH_A_PARTITION = 5_000
 _MAX_ROWS_PER_PARTITION = 500_000
 
 

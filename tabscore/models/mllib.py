@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.models.classifier import with_probability, with_vector
 from tabscore.models.forest import NODE_COLUMNS, NODES_IN_MEMORY, AnyForest, Forest, LargeForest
-from tabscore.sources.workspace import new_folder, stage
+from tabscore.sources.workspace import passing_folder, stage
 
 _MODEL_FOLDER = "saved_mllib_model"
 _SAVED_NODES = """treeID int, nodeData struct<id: int, impurityStats: array<double>, leftChild: int,
@@ -66,10 +66,22 @@ def export_forest(
     spark: SparkSession, model: RandomForestRegressionModel, features: Sequence[str]
 ) -> AnyForest:
     """The trees of a forest fitted to a 0/1 label. MLlib shows its nodes only in saved form."""
-    folder = new_folder(spark, "forest")
-    model.write().session(spark).save(folder)
+
+    def renumber(trees: pa.Table) -> pa.Table:
+        return _with_heap_numbers(trees, features)
+
+    with passing_folder(spark, "forest") as folder:
+        model.write().session(spark).save(folder)
+        nodes = _saved_nodes(spark, folder)
+        if model.totalNumNodes <= NODES_IN_MEMORY:
+            return Forest(features, renumber(nodes.toArrow()))
+        table = nodes.groupBy("tree_no").applyInArrow(renumber, _NODES)
+        return LargeForest(tuple(features), stage(table))
+
+
+def _saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
     saved = spark.read.schema(_SAVED_NODES).parquet(f"{folder}/data")
-    nodes = saved.selectExpr(
+    return saved.selectExpr(
         "bigint(treeID + 1) AS tree_no",
         "nodeData.id AS id",
         "nodeData.leftChild AS left_id",
@@ -81,14 +93,6 @@ def export_forest(
         "bigint(round(nodeData.impurityStats[1])) AS n_positive",
     )
 
-    def renumber(trees: pa.Table) -> pa.Table:
-        return _with_heap_numbers(trees, features)
-
-    if model.totalNumNodes <= NODES_IN_MEMORY:
-        return Forest(features, renumber(nodes.toArrow()))
-    table = nodes.groupBy("tree_no").applyInArrow(renumber, _NODES)
-    return LargeForest(tuple(features), stage(table))
-
 
 def _with_heap_numbers(trees: pa.Table, features: Sequence[str]) -> pa.Table:
     """MLlib numbers each tree's nodes from 0; give them heap numbers instead, level by level."""

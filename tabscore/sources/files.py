@@ -5,33 +5,34 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple:
+def resolve(spark: SparkSession, location: str) -> tuple:
+    """The file system that holds a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, sorted."""
-    store, path = _resolve(spark, pattern)
+    store, path = resolve(spark, pattern)
     found = store.globStatus(path) or ()
     return sorted(status.getPath().toString() for status in found)
 
 
 def qualified(spark: SparkSession, location: str) -> str:
     """The location as a full URI; one without a scheme lies in the cluster's default store."""
-    store, path = _resolve(spark, location)
+    store, path = resolve(spark, location)
     return store.makeQualified(path).toString()
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """An empty file, whose name is its message."""
-    store, path = _resolve(spark, location)
+    store, path = resolve(spark, location)
     store.create(path, False).close()
 
 
 def leading_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
     """The start of one data file in or below the paths that match a glob; empty without any."""
-    store, path = _resolve(spark, pattern)
+    store, path = resolve(spark, pattern)
     for match in store.globStatus(path) or ():
         root, files = match.getPath().toString(), store.listFiles(match.getPath(), True)
         while files.hasNext():

@@ -3,9 +3,13 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabscore.sources.files import resolve
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -33,6 +37,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is removed again when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        store, path = resolve(spark, folder)
+        store.delete(path, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, keeping partitions and row order."""
     shared_folder(rows.sparkSession)
