@@ -1,7 +1,9 @@
 """The training queries at their full settings, against independent fits and quality floors."""
 
 import shutil
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ProcessPoolExecutor
+from functools import partial
+from multiprocessing import get_context
 
 import numpy as np
 import pandas as pd
@@ -12,6 +14,7 @@ from tabscore.models.model import Model
 from tabscore.plans.training import fit_weights
 from tabscore.queries import features, training
 from tabscore.queries.statements import load_statements
+from tabscore.session import concurrently, session_builder
 from tabscore.sources.tables import table_path
 from tabscore.spec import SURVEYS
 from tests.comparison import rank_area, run_sql
@@ -44,19 +47,29 @@ ON_SMALL_TABLES = (
 )
 
 
-@pytest.fixture(scope="module")
-def result(spark, small_tables, medium_tables):
-    """The queries run side by side, since each alone would leave most cores idle."""
-    folders = dict.fromkeys(ON_MEDIUM_TABLES, medium_tables)
-    folders |= dict.fromkeys(ON_SMALL_TABLES, small_tables)
+def run_side_by_side(folders: dict) -> dict:
+    settings = {
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "8g",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
 
     def run(query) -> pd.DataFrame:
-        return query(spark, folders[query]).toArrow().to_pandas()
+        return query(session, folders[query]).toArrow().to_pandas()
+
+    with session_builder().master("local[*]").config(map=settings).getOrCreate() as session:
+        return dict(zip(folders, concurrently(session, [partial(run, query) for query in folders])))
 
-    pool = ThreadPoolExecutor(6)
-    futures = {query: pool.submit(run, query) for query in folders}
-    yield lambda query: futures[query].result()
-    pool.shutdown(cancel_futures=True)
+
+@pytest.fixture(scope="module")
+def result(small_tables, medium_tables):
+    """Long fits need the optimising JIT that the shared session does without, so a new process."""
+    folders = dict.fromkeys(ON_MEDIUM_TABLES, medium_tables)
+    folders |= dict.fromkeys(ON_SMALL_TABLES, small_tables)
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        return process.submit(run_side_by_side, folders).result().get
 
 
 @pytest.fixture(scope="module")
