@@ -6,27 +6,42 @@ from pyspark.sql import functions as F
 from tabscore.llm.documents import stage_and_release
 
 
+def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
+    """Replace each id in the column by the one it points to, if any; ``moved`` says if it did."""
+    return (
+        rows.join(pointers.select("doc_id", "component_id").toDF(column, "target"), column, "left")
+        .withColumns({column: F.nvl("target", column), "moved": F.isnotnull("target")})
+        .drop("target")
+    )
+
+
+def roots(pointers: DataFrame) -> DataFrame:
+    """Each ``doc_id`` of a forest of (child, parent) rows, with its root as ``component_id``.
+
+    Every step doubles the distance that a pointer spans.
+    """
+    pointers = stage_and_release(pointers.toDF("doc_id", "component_id"))
+    while True:
+        pointers = stage_and_release(_follow(pointers, "component_id", pointers))
+        if pointers.where("moved").isEmpty():
+            return pointers.select("doc_id", "component_id")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id`` of all linked ids but the smallest of each component.
 
-    In each step, every id takes its smallest neighbour as its parent. The link to the parent skips
-    to the grandparent, and all other links move to the parents of their ends, so paths shrink
-    geometrically. Links are only ever reduced to minima: no task gathers an id's neighbours.
+    Every id points to its smallest neighbour below it, and each tree that this makes shrinks into
+    its root. That at least halves the linked ids every second time. Links are only ever reduced
+    to minima, so no task gathers an id's neighbours.
     """
-    links = links.toDF("a", "b").withColumn("moved", F.lit(True))
+    links, found = stage_and_release(links.toDF("a", "b").where("a != b")), None
     while True:
-        ends = [F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")]
-        edges = links.where("a != b").groupBy(*ends).agg(F.max("moved").alias("moved"))
-        edges = stage_and_release(edges)
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("high AS doc_id", "low AS component_id")
-        parents = stage_and_release(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        links = (
-            edges.join(parents, "high")
-            .join(parents.toDF("low", "above_low"), "low", "left")
-            .selectExpr(
-                "if(low = parent, high, parent) AS a",
-                "coalesce(above_low, low) AS b",
-                "low != parent OR above_low IS NOT NULL AS moved",
-            )
-        )
+        trees = roots(links.groupBy(F.greatest("a", "b")).agg(F.min(F.least("a", "b"))))
+        if found is None:
+            found = trees
+        else:
+            found = _follow(found, "component_id", trees).select(trees.columns).union(trees)
+        between = _follow(_follow(links, "a", trees), "b", trees).where("a != b")
+        links = stage_and_release(between.select("a", "b"))
+        if links.isEmpty():
+            return found
