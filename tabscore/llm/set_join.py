@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabscore.llm.components import connected_components
+from tabscore.llm.components import connected_components, roots
 from tabscore.llm.documents import stage_and_release
 
 _SIZE_CLASSES_PER_DOUBLING = 4
@@ -50,14 +50,13 @@ def _rank(sets: DataFrame, join: SetJoin) -> DataFrame:
     """
     members = sets.select("doc_id", "size", F.explode("elements").alias("element"))
     frequencies = stage_and_release(members.groupBy("element").count().where("count > 1"))
-    tie_break = "pmod(xxhash64(doc_id), 1000000) / 1e6"
     return stage_and_release(
         members.join(frequencies, "element")
         .repartition("doc_id")
         .groupBy("doc_id", "size")
         .agg(
             F.expr("sort_array(collect_list(struct(count, element))).element AS shared"),
-            F.expr(f"(sum(count) + {tie_break}) / size AS centrality"),
+            F.expr("sum(count) / size AS centrality"),
         )
         .where(f"100L * size(shared) >= {join.percent}L * size")
     )
@@ -84,7 +83,7 @@ def _verified(pairs: DataFrame, ranked: DataFrame, join: SetJoin) -> DataFrame:
         pairs.join(sets.toDF("other_id", "other_size", "other_shared"), "other_id")
         .join(sets, "doc_id")
         .where(join.enough("size(array_intersect(shared, other_shared))", "size", "other_size"))
-        .select("doc_id", "other_id")
+        .select(pairs.columns)
     )
 
 
@@ -93,14 +92,18 @@ def _contract_long_lists(ranked: DataFrame, join: SetJoin) -> tuple[DataFrame, D
     postings = _postings(ranked, join)
     leaders = stage_and_release(
         postings.groupBy("element")
-        .agg(F.max_by("doc_id", "centrality").alias("leader"), F.count("*").alias("n"))
+        .agg(F.expr("max(struct(centrality, doc_id)).doc_id AS leader"), F.count("*").alias("n"))
         .where(F.col("n") > join.long_list)
-        .drop("n")
     )
     postings = stage_and_release(postings.drop("centrality").join(leaders, "element", "left"))
-    followers = postings.where("leader != doc_id").groupBy("doc_id")
-    pairs = followers.agg(F.mode("leader", deterministic=True).alias("other_id"))
-    groups = connected_components(_verified(pairs, ranked, join))
+    # Each set tries the leader of its longest list, and the one that leads most of its lists.
+    of_longest = F.expr("max(struct(n, leader)).leader")
+    choices = F.array_distinct(F.array(of_longest, F.mode("leader", deterministic=True)))
+    followers = postings.where("leader != doc_id").groupBy("doc_id").agg(choices.alias("choices"))
+    pairs = followers.selectExpr("doc_id", "posexplode(choices) AS (choice, other_id)")
+    # A leader is more central than its followers, so one link for each of them makes a forest.
+    links = _verified(pairs, ranked, join).groupBy("doc_id").agg(F.min_by("other_id", "choice"))
+    groups = roots(links)
 
     in_long_lists = (
         postings.where("leader IS NOT NULL")
@@ -110,27 +113,40 @@ def _contract_long_lists(ranked: DataFrame, join: SetJoin) -> tuple[DataFrame, D
     )
     in_short_lists = postings.where("leader IS NULL").withColumn("inside", F.lit(False))
     marked = in_short_lists.unionByName(in_long_lists.select(in_short_lists.columns))
-    return groups, stage_and_release(marked.drop("leader"))
+    return groups, stage_and_release(marked.drop("leader", "n"))
 
 
 def _open_prefixes(postings: DataFrame, join: SetJoin) -> DataFrame:
-    """Each set's prefix in the lists that may still hold a new link, and the cost to scan them."""
+    """The prefix elements whose lists may still hold a new link, and the cost to scan those lists.
+
+    A set inside a list's group can only gain from the sets outside; any other set, from all.
+    """
     indexed = join.enough("reach", "size", "size")
+    largest_partner = f"({100 + join.percent}L * reach) DIV {join.percent} - size"
+
+    def summary(among: str) -> str:
+        return f"""struct(
+            count_if({among} AND {indexed}) AS n_indexed,
+            min(size) FILTER (WHERE {among}) AS smallest,
+            max({largest_partner}) FILTER (WHERE {among}) AS largest_partner)"""
+
     lists = stage_and_release(
         postings.groupBy("element")
         .agg(
-            F.expr(f"count_if({indexed}) AS n_indexed"),
-            F.expr(f"count_if({indexed} AND NOT inside) AS n_indexed_outside"),
-            F.expr("count(*) > 1 AND NOT bool_and(inside) AS is_open"),
+            F.count("*").alias("n"),
+            F.expr(f"{summary('true')} AS everyone"),
+            F.expr(f"{summary('NOT inside')} AS outside"),
         )
-        .where("is_open AND n_indexed > 0")
+        .where("n > 1 AND everyone.n_indexed > 0 AND outside.smallest IS NOT NULL")
     )
     return stage_and_release(
         postings.join(lists, "element")
+        .withColumn("others", F.expr("if(inside, outside, everyone)"))
+        .where(f"size <= others.largest_partner AND others.smallest <= {largest_partner}")
         .groupBy("doc_id", "size")
         .agg(
             F.expr("sort_array(collect_list(struct(place, element, reach, inside))) AS prefix"),
-            F.expr("sum(1D + if(inside, n_indexed_outside, n_indexed)) AS scan_cost"),
+            F.expr("sum(1D + others.n_indexed) AS scan_cost"),
         )
     )
 
