@@ -9,10 +9,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabscore.llm.batches import Texts, mix, run_heads, run_starts, slices
-from tabscore.operators.arrays import as_lists
 from tabscore.session import shuffle_partitions
 
 # Gives the text, the 64-bit hash and an integer note for each fingerprint of some texts.
@@ -57,15 +55,12 @@ def _shared_in_bucket(rows: pa.Table) -> pa.Table:
     hashes, doc_ids, notes, shared = (
         Texts.of(rows[name].combine_chunks()).data.view(dtype) for name, dtype in _FIELDS.items()
     )
-    kept = np.flatnonzero(shared | _equal_hashes(hashes)[0])
-    kept = kept[np.argsort(doc_ids[kept])]
-    firsts = run_starts(doc_ids[kept])
-    sizes = np.diff(firsts, append=len(kept))
-    return pa.table({"doc_id": doc_ids[kept[firsts]], "notes": as_lists(notes[kept], sizes)})
+    kept = shared | _equal_hashes(hashes)[0]
+    return pa.table({"doc_id": doc_ids[kept], "note": notes[kept]})
 
 
 def shared_fingerprints(texts: DataFrame, fingerprint: Fingerprinter, expected: int) -> DataFrame:
-    """Each ``doc_id`` with the ``notes`` of its fingerprints whose hash also occurs elsewhere.
+    """The ``doc_id`` and ``note`` of every fingerprint whose hash also occurs elsewhere.
 
     ``texts`` has one row per ``doc_id``, in an order that a repeated task sees again. ``expected``
     is the rough number of fingerprints, and only sets how many buckets there are.
@@ -77,11 +72,5 @@ def shared_fingerprints(texts: DataFrame, fingerprint: Fingerprinter, expected:
             yield _deal(batch, fingerprint, n_buckets)
 
     schema = ", ".join(["bucket bigint", *(f"{name} binary" for name in _FIELDS)])
-    return (
-        texts.mapInArrow(deal_fingerprints, schema)
-        .groupBy("bucket")
-        .applyInArrow(_shared_in_bucket, "doc_id bigint, notes array<bigint>")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("notes")).alias("notes"))
-    )
+    buckets = texts.mapInArrow(deal_fingerprints, schema).groupBy("bucket")
+    return buckets.applyInArrow(_shared_in_bucket, "doc_id bigint, note bigint")

@@ -71,8 +71,8 @@ def _screened_sets(texts: DataFrame, unnamed: DataFrame, n_bytes: int, width: in
         return pa.StructArray.from_arrays(fields, ["size", "elements"])
 
     shared = shared_fingerprints(texts, smallest_hashes, n_bytes // _BYTES_PER_SCREENED_SHINGLE)
-    counted = texts.join(shared.hint("merge"), "doc_id", "left")
-    n_shared = F.expr("nvl(array_size(notes), 0) AS n_shared")
+    counted = texts.join(shared.groupBy("doc_id").count().hint("merge"), "doc_id", "left")
+    n_shared = F.expr("nvl(count, 0) AS n_shared")
     result_type = "struct<size: bigint, elements: array<bigint>>"
     own_set = map_slices(sets_that_pass, result_type, F.col("text"), n_shared).alias("own_set")
     everyone = counted.unionByName(unnamed, allowMissingColumns=True)

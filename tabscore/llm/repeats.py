@@ -90,8 +90,9 @@ def _candidates(texts: DataFrame, n_bytes: int, repeats: Repeats) -> DataFrame:
         return cuts.rows, cuts.anchors, firsts * length + cuts.n_windows - 1
 
     expected = 2 * n_bytes // repeats.units.typical_bytes // (length - anchor_length + 2)
-    shared = shared_fingerprints(texts, anchors, expected).hint("merge")
-    return texts.join(shared, "doc_id").selectExpr("doc_id", "array(0L) AS starts", "text", "notes")
+    shared = shared_fingerprints(texts, anchors, expected).repartition("doc_id")
+    noted = shared.groupBy("doc_id").agg(F.collect_list("note").alias("notes")).hint("merge")
+    return texts.join(noted, "doc_id").selectExpr("doc_id", "array(0L) AS starts", "text", "notes")
 
 
 def _cut(texts: pa.RecordBatch, repeats: Repeats, anchor_length: int) -> pa.RecordBatch:
