@@ -68,6 +68,7 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     text: str = ""
     n_linked: int = 0
+    has_line_breaks: bool = False
 
 
 def _names_and_visibility(attributes: str) -> tuple[frozenset[str], bool]:
@@ -94,6 +95,11 @@ class _TreeBuilder:
             if self._n_open["a"]:
                 self._n_linked += len(text)
 
+    def break_line(self) -> None:
+        self.add_text(" ")
+        if (block := self._open[-1][1]) is not None:
+            block.has_line_breaks = True
+
     def end_run(self) -> None:
         if self._run:
             if text := " ".join("".join(self._run).split()):
@@ -130,7 +136,9 @@ class _TreeBuilder:
 
         names, is_visible = _names_and_visibility(attributes)
         is_furniture = tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_WORDS)
-        if tag == "header" or "header" in names:
+        if tag == "article" and self._n_open["article"]:
+            is_furniture = True
+        elif tag == "header" or "header" in names:
             in_article = self._n_open["article"] or self._n_open["main"] or names & _ARTICLE_WORDS
             is_furniture = is_furniture or not in_article
         node = self._open[-1][1]
@@ -161,7 +169,7 @@ def parse(html: str) -> Node:
         (is_end, tag, attributes), at = markup.groups(""), markup.end()
         tag = tag.lower()
         if tag in ("br", "hr"):
-            tree.add_text(" ")
+            tree.break_line()
         elif is_end:
             tree.close(tag)
         elif tag in _RAW_TEXT_ENDS:

@@ -9,7 +9,7 @@ markup tells it from those that vary too, such as reader comments and adverts.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import chain, groupby, islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +27,8 @@ PANEL_PAGES = 48
 # can share a title or quote the same lines, so more is asked of their slots.
 _CONSTANT = (0.6, 2)
 _CONSTANT_IN_PROSE = (0.9, 4)
+# The least share of a slot's texts that recur, and the least number of them, if it rotates.
+_ROTATING = (0.6, 6)
 
 _TEMPLATE_WEIGHT = 0.05
 _HEADLINE_WEIGHT = 3
@@ -78,6 +80,13 @@ def _wraps_the_article(node: Node, page: Node) -> bool:
     return "article" in tags or 2 * _prose_size(inside) > _prose_size(_descendants(page))
 
 
+def _holds_paragraphs(node: Node) -> bool:
+    if node.tag in _PROSE_TAGS:
+        return False
+    has_blocks = any(child.tag != TEXT for child in node.children)
+    return has_blocks or node.has_line_breaks or node.tag in ("article", "main")
+
+
 def _blocks(page: Node, slots: dict[Node, Slot]) -> list[_Block]:
     """The text outside furniture, in page order."""
     blocks = []
@@ -89,10 +98,7 @@ def _blocks(page: Node, slots: dict[Node, Slot]) -> list[_Block]:
                     _Block(node.text, node.n_linked, slots[node], path, container, slots[container])
                 )
             elif not node.is_furniture or _wraps_the_article(node, page):
-                holds_paragraphs = node.tag in ("article", "main") or (
-                    node.tag not in _PROSE_TAGS and any(c.tag != TEXT for c in node.children)
-                )
-                visit((*path, node), node if holds_paragraphs else container)
+                visit((*path, node), node if _holds_paragraphs(node) else container)
 
     visit((page,), page)
     return blocks
@@ -101,16 +107,26 @@ def _blocks(page: Node, slots: dict[Node, Slot]) -> list[_Block]:
 def _mark_constants(pages: list[list[_Block]]) -> None:
     different = {frozenset((block.slot, block.text) for block in page) for page in pages if page}
     n_pages = Counter(filling for page in different for filling in page)
-    variety = Counter()
-    for slot, text in n_pages:
+    variety, n_fillings, n_recurring = Counter(), Counter(), Counter()
+    for (slot, text), count in n_pages.items():
         variety[slot] += len(text)
+        n_fillings[slot] += count
+        n_recurring[slot] += count * (count > 1)
     most_variety = max(variety.values(), default=0)
-    for page in pages:
-        for block in page:
-            in_prose = variety[block.slot] == most_variety or _article_element(block)
-            share, least = _CONSTANT_IN_PROSE if in_prose else _CONSTANT
-            needed = max(least, share * len(different))
-            block.is_constant = n_pages[block.slot, block.text] >= needed
+    recurrence = {slot: n_recurring[slot] / n_fillings[slot] for slot in n_fillings}
+    usual = max((recurrence[slot] for slot in variety if variety[slot] == most_variety), default=0)
+    # A slot that rotates through a few texts is template too, unless the articles recur as well.
+    rotating = {
+        slot
+        for slot, share in recurrence.items()
+        if share - usual >= _ROTATING[0] and n_fillings[slot] >= _ROTATING[1]
+    }
+    for block in chain.from_iterable(pages):
+        in_prose = variety[block.slot] == most_variety or _article_element(block)
+        share, least = _CONSTANT_IN_PROSE if in_prose else _CONSTANT
+        is_fixed = n_pages[block.slot, block.text] >= max(least, share * len(different))
+        rotates = block.slot in rotating and block.path[-1].tag not in HEADINGS
+        block.is_constant = is_fixed or rotates
 
 
 def _container_weights(page: list[_Block]) -> dict[Node, tuple[float, _Block]]:
@@ -150,6 +166,30 @@ def _are_copies(blocks: list[_Block]) -> bool:
     return n_varying < _LEAST_VARYING_SHARE * sum(len(block.text) for block in blocks)
 
 
+def _lists_records(box: Node) -> bool:
+    """Whether it holds several alike containers side by side, as a thread of comments does."""
+    kinds = Counter(
+        (node, child.tag, child.names)
+        for node in _descendants(box)
+        for child in node.children
+        if child.tag != "section" and _holds_paragraphs(child)
+    )
+    return max(kinds.values(), default=0) > 1
+
+
+def _without_trailing_boxes(page: list[_Block], inside: list[int], root: Node) -> list[int]:
+    """End at the first box after the root's own prose that has a fixed title or lists records."""
+    own = [p for p in inside if page[p].container is root and not page[p].is_constant]
+    if all(page[place].path[-1].tag in HEADINGS for place in own):
+        return inside
+    depth = page[own[-1]].path.index(root)
+    nested = [place for place in inside if place > own[-1] and page[place].container is not root]
+    for box, (first, *_) in groupby(nested, lambda place: page[place].path[depth + 1]):
+        if page[first].is_constant or _lists_records(box):
+            return [place for place in inside if place < first]
+    return inside
+
+
 def _article(page: list[_Block], slot_weights: Counter) -> list[_Block]:
     """The blocks from the headline to the end of the element that holds the main prose."""
     if not page:
@@ -160,6 +200,8 @@ def _article(page: list[_Block], slot_weights: Counter) -> list[_Block]:
     _, best = max(candidates, key=lambda c: c[0] + slot_weights[c[1].container_slot])
     root = _article_element(best) or _widened(best)
     inside = [place for place, block in enumerate(page) if root in block.path]
+    if root is best.container and root.tag != "article":
+        inside = _without_trailing_boxes(page, inside, root)
     is_copied = _are_copies([page[place] for place in inside])
     headlines = [
         place

@@ -28,6 +28,10 @@ LAYOUTS = {
         <div><h1>{title}</h1>{body}<div>Tell your friends</div></div><div><p>{noise}</p></div>""",
     "table": """<table><tr><td><ul><li><a href=/>{noise}<li><a href=/>Two</ul><td><h1>{title}</h1>
         {body}<p>Tell your friends<td><p>{noise}<tr><td>{legal}</table>""",
+    "opaque": """<div class=q1>{legal}</div><div class=zz><h1>{title}</h1><div class=k>{offer}</div>
+        {body}<div class=w><div class=v><b>Sam</b><p>{noise}</div><div class=v><p>Agreed</div>""",
+    "line breaks": """<div><div><h2>{title}</h2>{lines}</div><div><h3>Your views</h3>
+        <div><p>{noise}</div></div></div><div>{legal}</div>""",
 }
 
 
@@ -38,6 +42,8 @@ def page(layout: str, number: int) -> tuple[str, str]:
     html = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{text}</p>" for text in paragraphs),
+        lines="<br><br>".join(paragraphs),
+        offer=prose(8, 8000 + number % 3),
         noise=prose(12, number + 5000),
         chatter=prose(400, number + 6000),
         legal=prose(300, 7000),
