@@ -137,7 +137,7 @@ def knn_classify(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def knn_classify_approx(spark: SparkSession, tables: str) -> DataFrame:
-    """Applications classified by five nearby surveys, from a single round over the likely cells."""
+    """Applications classified by five nearby surveys, from a single pass over the likely cells."""
     return _neighbour_votes(spark, tables, QUICK_SEARCH).selectExpr(
         "application_id", "neighbours.id AS neighbour_ids", "probability", "prediction"
     )
