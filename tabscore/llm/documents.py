@@ -22,7 +22,9 @@ def stage_and_release(rows: DataFrame) -> DataFrame:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with a null text as empty."""
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
+    # A needless alias would keep Spark from sharing one shuffle of the texts between two uses.
+    doc_id = "doc_id" if ("doc_id", "bigint") in docs.dtypes else "bigint(doc_id) AS doc_id"
+    return docs.selectExpr(doc_id, "coalesce(text, '') AS text")
 
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:
