@@ -18,14 +18,14 @@ from tabscore.llm.batches import Texts, offsets_of
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # The more text is encoded at once, the more of its words are repeats.
-ENCODE_BYTES = 1 << 22
+ENCODE_BYTES = 1 << 23
 
-_MAX_REMEMBERED_WORDS = 400_000
+_MAX_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_CALL = 256
 
 
 def share_encoder(spark: SparkSession, vocabulary: str | None = None) -> Callable[[], "Encoder"]:
-    """Gives a task the ``Encoder`` of its process, from a file that only the submitting machine needs.
+    """Gives a task the ``Encoder`` of its process. Only the submitting machine needs the file.
 
     The default is ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
@@ -113,15 +113,17 @@ class Encoder:
         return pa.ListArray.from_arrays(bounds, ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._known_words) + np.arange(len(unknown))
-        new_words = words.take(unknown)
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(Texts.of(new_words))])
-        if len(self._known_words) < _MAX_REMEMBERED_WORDS:
-            known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_words, self._known_ids = known_words, ids
-        return ids.take(places)
+        # The batch's words are the smaller side, so they are the ones put into a hash table.
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        remembered, is_new = np.flatnonzero(places >= 0), np.ones(len(words), dtype=bool)
+        is_new[places[remembered]] = False
+        new_words = words.filter(is_new)
+        new_ids = self._encode_words(Texts.of(new_words))
+        ids = pa.concat_arrays([self._known_ids.take(remembered), new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes < _MAX_REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.append(places[remembered], np.flatnonzero(is_new))))
 
     def _encode_words(self, words: Texts) -> pa.ListArray:
         """Encode many words in a call, wherever they would be cut apart again once joined."""
