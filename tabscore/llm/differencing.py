@@ -36,17 +36,17 @@ def difference(sizes: Sequence[int], n_windows: int) -> list[Window]:
     return waiting[0][3] if waiting else []
 
 
-def fill_windows(sizes: Sequence[int], capacity: int, max_windows: int) -> list[list[int]] | None:
-    """The items of each window, none loaded beyond ``capacity``; None if that takes too many.
+def fill_windows(sizes: Sequence[int], capacity: int) -> list[Window]:
+    """Near-equal windows, the lightest first, of which none is loaded beyond ``capacity``.
 
     The count starts at the fewest windows that could hold everything, and whenever some overflow
     it rises by as many as the overflow would fill.
     """
-    n_windows = -(-sum(sizes) // capacity)
-    while n_windows <= max_windows:
+    if max(sizes, default=0) > capacity:
+        raise ValueError("An item is larger than a window")
+    n_windows, overflow, windows = 0, sum(sizes), []
+    while overflow:
+        n_windows += -(-overflow // capacity)
         windows = difference(sizes, n_windows)
         overflow = sum(max(0, load - capacity) for load, _ in windows)
-        if not overflow:
-            return [items for _, items in windows]
-        n_windows += -(-overflow // capacity)
-    return None
+    return sorted(windows)

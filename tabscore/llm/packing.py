@@ -32,7 +32,7 @@ class Packing:
 
     capacity: int = 2048
     end_id: int = 1
-    max_padding: float = 0.015
+    max_padding: float = 0.01
     pool_docs: int = 2048
 
     def __post_init__(self):
@@ -49,10 +49,6 @@ class _Piece(NamedTuple):
     def part(self, first: int, end: int) -> "_Piece":
         return _Piece(self.doc_id, self.doc_tokens, self.start + first, self.ids[first:end].copy())
 
-    def even_parts(self, longest: int) -> list["_Piece"]:
-        size, count = len(self.ids), -(-len(self.ids) // longest)
-        return [self.part(*part) for part in pairwise(size * n // count for n in range(count + 1))]
-
 
 def _encoded(rows: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Piece]:
     end = np.array([end_id], _ID_TYPE)
@@ -64,15 +60,25 @@ def _encoded(rows: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> I
 
 
 def _share_out(tails: list[_Piece], packing: Packing) -> list[list[_Piece]]:
-    """The tails as sequences, cut finer and finer until they pack tightly enough."""
-    n_tokens, longest = sum(len(tail.ids) for tail in tails), packing.capacity
-    max_windows = math.ceil(n_tokens * (1 + packing.max_padding) / packing.capacity)
-    while True:
-        pieces = [part for tail in tails for part in tail.even_parts(longest)]
-        windows = fill_windows([len(piece.ids) for piece in pieces], packing.capacity, max_windows)
-        if windows is not None:
-            return [[pieces[item] for item in sorted(window)] for window in windows]
-        longest = max(1, longest // 4)
+    """The tails as sequences.
+
+    If differencing leaves too much padding, the lightest windows are given up, and their tails are
+    cut to fill the largest gaps of the others.
+    """
+    sizes = [len(tail.ids) for tail in tails]
+    windows = fill_windows(sizes, packing.capacity)
+    n_allowed = math.ceil(sum(sizes) * (1 + packing.max_padding) / packing.capacity)
+    loose = [tails[item] for _, items in windows[:-n_allowed] for item in items]
+    sequences = []
+    for load, items in windows[-n_allowed:]:
+        sequences.append([tails[item] for item in sorted(items)])
+        while loose and (room := packing.capacity - load):
+            piece = loose.pop()
+            if len(piece.ids) > room:
+                loose.append(piece.part(room, len(piece.ids)))
+            sequences[-1].append(piece.part(0, room))
+            load += min(room, len(piece.ids))
+    return sequences
 
 
 def _sequences(documents: Iterable[_Piece], packing: Packing) -> Iterator[list[_Piece]]:

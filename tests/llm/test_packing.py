@@ -39,8 +39,8 @@ def test_windows_hold_each_item_once_and_differ_by_at_most_one_item(sizes, n_win
 
 
 def test_the_window_count_rises_until_nothing_overflows():
-    assert len(fill_windows([6] * 5, capacity=10, max_windows=9)) == 5
-    assert fill_windows([6] * 5, capacity=10, max_windows=4) is None
+    assert [load for load, _ in fill_windows([6] * 5, capacity=10)] == [6] * 5
+    assert [load for load, _ in fill_windows([6, 6, 4, 3], capacity=10)] == [9, 10]
 
 
 def test_sequences_give_back_every_document_however_it_is_stored(documents, token_ids):
