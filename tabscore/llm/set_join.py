@@ -87,7 +87,7 @@ def _verified(pairs: DataFrame, ranked: DataFrame, join: SetJoin) -> DataFrame:
     )
 
 
-def _contract_long_lists(ranked: DataFrame, join: SetJoin) -> tuple[DataFrame, DataFrame]:
+def _group_long_lists(ranked: DataFrame, join: SetJoin) -> tuple[DataFrame, DataFrame]:
     """The groups around the leaders of long lists, and the postings marked ``inside`` of them."""
     postings = _postings(ranked, join)
     leaders = stage_and_release(
@@ -206,6 +206,6 @@ def similar_groups(sets: DataFrame, join: SetJoin = SetJoin()) -> DataFrame:
     ``sets`` has a unique ``doc_id``, the ``size`` and the distinct 64-bit ``elements``.
     """
     ranked = _rank(sets, join)
-    groups, postings = _contract_long_lists(ranked, join)
+    groups, postings = _group_long_lists(ranked, join)
     links = _verified(_candidates(_open_prefixes(postings, join), join), ranked, join)
     return connected_components(links.union(groups))
