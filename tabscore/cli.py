@@ -29,6 +29,7 @@ JOBS = {
     "ingest": ingestion.ingest_uploads,
     "export": ingestion.export_labelled,
     "split": ingestion.split_table,
+    "split-csv": ingestion.split_to_csv,
     "validate-uploads": validation.validate_uploads,
     "validate": validation.validate_table,
     "quarantine": validation.quarantine_invalid,
@@ -42,6 +43,7 @@ JOBS = {
     "cross-validate": training.cross_validate,
     "compare": training.compare_learners,
     "evaluate": evaluation.evaluate_model,
+    "evaluate-splits": evaluation.evaluate_splits,
     "audit": evaluation.audit_model,
     "dashboard": evaluation.refresh_dashboard,
     "explain": explanation.explain_model,
@@ -61,6 +63,7 @@ PATHS = {
     "uploads": "survey CSV files: a file, a folder or a glob",
     "renames": "CSV file of old and new header names",
     "surveys": "table of surveys, in Parquet or CSV",
+    "splits": "folder with the tables train and test",
     "businesses": "table of business profiles",
     "applications": "table of applications to score",
     "prediction_log": "table of logged predictions",

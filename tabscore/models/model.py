@@ -52,6 +52,10 @@ class Model:
     classifier: Classifier
     learner: Learner | None = None
 
+    @property
+    def model_type(self) -> str | None:
+        return self.learner.name if self.learner else None
+
     def score(self, rows: DataFrame, unseen: Unseen = "extra") -> DataFrame:
         """Raw rows with their features, ``score``, ``probability`` and ``prediction``.
 

@@ -18,6 +18,7 @@ from tabscore.operators.ordering import number_rows
 from tabscore.sources.tables import collect_at_most
 from tabscore.spec import SEED
 
+SPLITS = ("train", "test")
 TEST_SHARE = 0.2
 MAX_CLASSES = 100
 

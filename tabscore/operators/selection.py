@@ -16,6 +16,11 @@ def rank_features(scores: DataFrame, by: str, ties: str, name: str) -> DataFrame
     return scores.withColumn(name, F.row_number().over(Window.orderBy(F.desc(by), ties)))
 
 
+def largest_first(scores: DataFrame, by: str, groups: Sequence[str] = ()) -> DataFrame:
+    """A table with one row per group and feature, laid out to be written as one sorted file."""
+    return scores.repartition(1).sortWithinPartitions(*groups, F.desc(by), "feature")
+
+
 def mark_best(scores: DataFrame, n_best: int = N_SELECTED) -> DataFrame:
     """Add ``score_rank`` and ``selected`` to features with a ``score`` and a ``feature_no``."""
     ranked = rank_features(scores, "score", "feature_no", "score_rank")

@@ -1,6 +1,7 @@
 """Jobs that judge a saved model, or the predictions that others logged, against real labels."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from tabscore.explain.contributions import add_linear_contributions, mean_absolute_contributions
 from tabscore.explain.importance import impurity_importance
 from tabscore.explain.permutation import permutation_importance
+from tabscore.functions.sql_text import quoted
 from tabscore.models.classifier import Classifier
 from tabscore.models.forest import TREES_TABLE
 from tabscore.models.linear import LogisticModel
 from tabscore.models.model import Model
 from tabscore.operators import metrics, roc
 from tabscore.operators.joins import attach
+from tabscore.operators.sampling import SPLITS
+from tabscore.operators.selection import largest_first
 from tabscore.session import concurrently
 from tabscore.sources.feature_store import load_features
 from tabscore.sources.inputs import Source, load_rows, load_table
@@ -74,6 +78,22 @@ def write_reports(
     return tuple(concurrently(spark, [write_counts, write_curve]))
 
 
+def _write_evaluation(
+    scored: DataFrame, offered: DataFrame, model_name: str, folder: OutputFolder
+) -> DataFrame:
+    """Write the reports and ``metrics`` of those of the ``offered`` rows that were ``scored``."""
+    counts, steps = write_reports(scored, folder)
+    results = with_roc_auc(metrics.binary_metrics(counts), steps).select(
+        F.lit(model_name).alias("model_name"),
+        "n_samples",
+        (offered.selectExpr("count(*)").scalar() - F.col("n_samples")).alias("n_unscorable"),
+        "accuracy",
+        *metrics.FIGURES,
+        "roc_auc",
+    )
+    return folder.json("metrics", results)
+
+
 def evaluate_model(
     spark: SparkSession,
     surveys: Source,
@@ -89,17 +109,42 @@ def evaluate_model(
     """
     folder, rows = OutputFolder(output), load_rows(spark, surveys, spec)
     saved = Model.load(spark, model, stored_as)
-    model_name = model_name or (saved.learner.name if saved.learner else model)
-    counts, steps = write_reports(saved.score(with_actual(rows, spec), unseen="null"), folder)
-    results = with_roc_auc(metrics.binary_metrics(counts), steps).select(
-        F.lit(model_name).alias("model_name"),
-        "n_samples",
-        (rows.selectExpr("count(*)").scalar() - F.col("n_samples")).alias("n_unscorable"),
-        "accuracy",
-        *metrics.FIGURES,
-        "roc_auc",
-    )
-    return folder.json("metrics", results)
+    scored = saved.score(with_actual(rows, spec), unseen="null")
+    return _write_evaluation(scored, rows, model_name or saved.model_type or model, folder)
+
+
+def evaluate_splits(
+    spark: SparkSession,
+    splits: str,
+    model: str,
+    output: str,
+    spec: TableSpec = SURVEYS,
+    model_name: str | None = None,
+    stored_as: type[Classifier] | None = None,
+) -> DataFrame:
+    """Score the ``train`` and ``test`` tables of a folder, and judge the model on the test rows.
+
+    Writes the reports, ``metrics`` and the returned ``scores``: every row as it was read, with its
+    ``split``, and a ``probability`` and ``prediction`` unless it has an unseen category value.
+    """
+    folder, saved = OutputFolder(output), Model.load(spark, model, stored_as)
+    results = ("score", "probability", "prediction")
+
+    def read(side: str) -> DataFrame:
+        rows = load_rows(spark, OutputFolder(splits).location(side), spec)
+        return rows.drop(*results).withColumn("split", F.lit(side))
+
+    rows = DataFrame.unionByName(*concurrently(spark, [partial(read, side) for side in SPLITS]))
+    prepared = saved.features.apply(rows.withColumn("_given", F.struct(*map(quoted, rows.columns))))
+    scorable = saved.features.is_scorable()
+    scored = saved.classifier.transform(prepared.where(scorable))
+    everyone = scored.unionByName(prepared.where(~scorable), allowMissingColumns=True)
+    scores = folder.parquet("scores", everyone.select("_given.*", *results))
+
+    tested = with_actual(scores.where("split = 'test'"), spec)
+    model_name = model_name or saved.model_type or model
+    _write_evaluation(tested.where("score IS NOT NULL"), tested, model_name, folder)
+    return scores
 
 
 def audit_model(
@@ -116,9 +161,8 @@ def audit_model(
     rows = stage(saved.features.scorable_rows(given).select(*spec.keys, "actual", *names))
 
     def write_importances() -> None:
-        importances = permutation_importance(rows, weights, names, spec.keys).coalesce(1)
-        largest_first = importances.sortWithinPartitions(F.desc("importance"), "feature")
-        folder.json("permutation_importance", largest_first)
+        importances = permutation_importance(rows, weights, names, spec.keys)
+        folder.json("permutation_importance", largest_first(importances, "importance"))
 
     (counts, steps), explained, _ = concurrently(
         spark,

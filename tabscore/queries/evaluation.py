@@ -8,9 +8,9 @@ from tabscore.models.learners import RandomForest
 from tabscore.models.tuning import SCORINGS
 from tabscore.operators import metrics, roc
 from tabscore.operators.joins import attach
-from tabscore.plans import evaluation
+from tabscore.plans import evaluation, ingestion
 from tabscore.sources.outputs import OutputFolder
-from tabscore.sources.tables import read_table
+from tabscore.sources.tables import read_table, table_path
 from tabscore.sources.workspace import checkpoint, new_folder
 from tabscore.spec import SURVEYS
 
@@ -39,6 +39,19 @@ def model_evaluation_job(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def export_to_evaluation_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Every survey scored by the saved forest, after export and split handed it on as CSV."""
+    run = OutputFolder(new_folder(spark, "stages"))
+    export, splits = run.subfolder("export"), run.location("splits")
+    ingestion.export_labelled(spark, table_path(tables, "surveys"), export.path)
+    ingestion.split_to_csv(spark, export.location("labelled"), splits)
+    scores = evaluation.evaluate_splits(
+        spark, splits, tables, run.location("evaluation"), SURVEYS, RandomForest.name, Forest
+    )
+    shown = ("survey_id", "split", "remarks", SURVEYS.label.name, "probability", "prediction")
+    return scores.select(*shown)
+
+
 def model_audit_job(spark: SparkSession, tables: str) -> DataFrame:
     """The saved logistic model's weighted metrics, and how much each feature drives it."""
     surveys = read_table(spark, tables, "surveys")

@@ -42,3 +42,19 @@ def leading_bytes(spark: SparkSession, pattern: str, count: int) -> bytes:
                 with closing(store.open(file.getPath())) as stream:
                     return bytes(stream.readNBytes(count))
     return b""
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """A new small file; an existing one is an error."""
+    store, path = resolve(spark, location)
+    with closing(store.create(path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """The content of a small file, or None if there is no such file."""
+    store, path = resolve(spark, location)
+    if not store.isFile(path):
+        return None
+    with closing(store.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()

@@ -12,6 +12,7 @@ from tabscore.operators.joins import attach
 from tabscore.operators.ordering import number_rows
 from tabscore.operators.uploads import LINE_KEYS, infer_types, read_fields
 from tabscore.sources.files import leading_bytes
+from tabscore.sources.outputs import exported_schema, read_exported_csv
 from tabscore.sources.tables import collect_at_most, require_columns
 from tabscore.sources.workspace import checkpoint, stage
 from tabscore.spec import TableSpec
@@ -36,8 +37,13 @@ def load_table(spark: SparkSession, source: Source) -> DataFrame:
 def load_rows(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame:
     """A table that has the spec's keys.
 
-    CSV is parsed only once. If it has no key column, its rows are numbered in file order.
+    CSV is parsed only once. If it has no key column, its rows are numbered in file order. Rows that
+    a job exported with their keys come back exactly as written: no type is inferred, and words such
+    as ``NA`` stay text.
     """
+    schema = exported_schema(spark, source) if isinstance(source, str) else None
+    if schema and set(spec.keys) <= set(schema.names):
+        return stage(read_exported_csv(spark, source, schema))
     rows = load_table(spark, source)
     if isinstance(source, str) and not _is_parquet(spark, source):
         if spec.keys[0] not in rows.columns:

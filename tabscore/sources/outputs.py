@@ -1,11 +1,13 @@
 """A job's output folder: named tables in Parquet, CSV or JSON."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tabscore.sources.files import read_text, write_text
 from tabscore.sources.tables import table_path
 
 # RFC 4180 with nothing trimmed or normalised, and timestamps to the microsecond.
@@ -25,6 +27,15 @@ _CSV_ROWS_PER_FILE = 500_000
 # Spark reads "" as null too unless the null token is something else; this is a noncharacter.
 _UNUSED_TOKEN = "\ufdd0null\ufdd0"
 
+# Lies beside the CSV files and holds their column types. Readers skip names like this one.
+_SCHEMA_FILE = "_schema.json"
+
+
+def exported_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The columns of a folder that ``OutputFolder.csv`` wrote; None for any other path."""
+    text = read_text(spark, f"{path.rstrip('/')}/{_SCHEMA_FILE}")
+    return StructType.fromJson(json.loads(text)) if text else None
+
 
 def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``OutputFolder.csv`` wrote, telling empty text from null."""
@@ -56,6 +67,7 @@ class OutputFolder:
     def csv(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         writer = rows.write.options(**_LOSSLESS_CSV, maxRecordsPerFile=_CSV_ROWS_PER_FILE)
         writer.partitionBy(*partition_by).csv(self.location(name), mode="overwrite")
+        write_text(rows.sparkSession, f"{self.location(name)}/{_SCHEMA_FILE}", rows.schema.json())
         return read_exported_csv(rows.sparkSession, self.location(name), rows.schema)
 
     def json(self, name: str, rows: DataFrame) -> DataFrame:
