@@ -39,6 +39,7 @@ JOBS = {
     "generate-features": features.generate_features,
     "train": training.train_model,
     "tune": training.tune_model,
+    "tune-all-rows": training.tune_on_all_rows,
     "tune-neighbours": neighbours.tune_neighbours,
     "cross-validate": training.cross_validate,
     "compare": training.compare_learners,

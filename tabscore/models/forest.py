@@ -44,6 +44,14 @@ class Cut(NamedTuple):
     min_split_rows: int = 2
 
 
+class Shape(NamedTuple):
+    """The splits on the longest path, and the fewest training rows of a leaf and an inner node."""
+
+    depth: int | None = None
+    smallest_leaf: int | None = None
+    smallest_split: int | None = None
+
+
 class Forest:
     """A forest as flat arrays, in the order of tree and node number, so siblings are adjacent.
 
@@ -93,6 +101,11 @@ class Forest:
     def parts(self) -> Iterator["Forest"]:
         yield self
 
+    @property
+    def shape(self) -> Shape:
+        leaves, splits = self.n_rows[self.is_leaf], self.n_rows[~self.is_leaf]
+        return Shape(self.depth, int(leaves.min()), int(splits.min()) if len(splits) else None)
+
     def pruned(self, cut: Cut) -> "Forest":
         splits = ~self.is_leaf & (self.level < cut.max_depth) & (self.n_rows >= cut.min_split_rows)
         kept = self.node_no == 1
@@ -147,6 +160,10 @@ class LargeForest:
     def n_trees(self) -> int:
         return len(self._tree_sizes)
 
+    @cached_property
+    def depth(self) -> int:
+        return self.table.agg(F.max("node_no")).first()[0].bit_length() - 1
+
     def parts(self) -> Iterator[Forest]:
         first_nodes = dict(zip(self._tree_sizes, accumulate(self._tree_sizes.values(), initial=0)))
         for _, trees in groupby(first_nodes, lambda tree: first_nodes[tree] // NODES_IN_MEMORY):

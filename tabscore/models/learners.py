@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabscore.models.bayes import GaussianBayes
 from tabscore.models.classifier import Classifier, Examples
-from tabscore.models.forest import AnyForest, Cut, Forest, score_cuts
+from tabscore.models.forest import AnyForest, Cut, Forest, Shape, score_cuts
 from tabscore.models.linear import LinearModel, LogisticModel, SupportVectorModel
 from tabscore.models.mllib import BoostedTreesModel, NetworkModel, export_forest
 from tabscore.spec import SEED
@@ -76,6 +76,10 @@ class Learner(ABC):
         """The rows scored by each candidate that shares this fit, its place in ``candidate``."""
         return fitted.transform(rows).withColumn("candidate", F.lit(0))
 
+    def candidate_shapes(self, fitted: Classifier, candidates: Sequence[Self]) -> list[Shape]:
+        """How far each candidate that shares this fit has grown; blank unless it is one tree."""
+        return [Shape()] * len(candidates)
+
     def seeded(self, seed: int) -> Self:
         """With a job's seed, if the learner draws at random and has none of its own."""
         return replace(self, seed=seed) if getattr(self, "seed", seed) is None else self
@@ -149,17 +153,40 @@ class RandomForest(Learner):
 
 @dataclass(frozen=True)
 class DecisionTree(Learner):
+    """One tree over all rows and features, split by Gini impurity."""
+
     name = "decision_tree"
-    default_grid = {"max_depth": (5, 10, 15)}
+    default_grid = {"max_depth": (5, 10, 15), "min_split_rows": (2, 5, 10)}
 
     max_depth: int = 5
     min_leaf_rows: int = 1
     seed: int | None = None
     min_split_rows: int = 2
 
+    @property
+    def _cut(self) -> Cut:
+        return Cut(1, self.max_depth, self.min_split_rows)
+
     def _fit(self, examples: Examples) -> Classifier:
         return RandomForest(1, feature_subset="all", bootstrap=False, **vars(self)).fit(examples)
 
+    def shared_fit(self, candidates: Sequence[Self]) -> Self:
+        """A tree grows greedily, so the one that stops last holds all that stop earlier."""
+        return replace(
+            self,
+            max_depth=max(candidate.max_depth for candidate in candidates),
+            min_split_rows=min(candidate.min_split_rows for candidate in candidates),
+        )
+
+    def score_candidates(
+        self, fitted: AnyForest, candidates: Sequence[Self], rows: DataFrame
+    ) -> DataFrame:
+        return score_cuts(rows, fitted, [candidate._cut for candidate in candidates], "candidate")
+
+    def candidate_shapes(self, fitted: AnyForest, candidates: Sequence[Self]) -> list[Shape]:
+        (tree,) = fitted.parts()
+        return [tree.pruned(candidate._cut).shape for candidate in candidates]
+
 
 @dataclass(frozen=True)
 class GradientBoosting(Learner):

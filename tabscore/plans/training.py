@@ -179,25 +179,34 @@ def tune_model(
 
 
 def tune_on_all_rows(
-    spark: SparkSession, surveys: Source, output: str, tuning: Tuning, spec: TableSpec = SURVEYS
+    spark: SparkSession,
+    surveys: Source,
+    output: str,
+    tuning: Tuning = Tuning(),
+    spec: TableSpec = SURVEYS,
+    seed: int = SEED,
 ) -> DataFrame:
-    """Tune without a test set, save the best model, and return every candidate's result per fold.
+    """Tune without a test set, and save the best candidate as refitted on all rows.
 
-    If a class has fewer rows than there are folds, the folds cannot be compared: no rows.
+    Writes and returns ``fold_results``: every candidate's score per fold and, for a decision tree,
+    its depth and smallest nodes. If a class has fewer rows than there are folds, the folds cannot
+    be compared: no rows.
     """
     labelled = spec.label.apply(load_rows(spark, surveys, spec))
-    model, trials, examples = search_and_refit(labelled, spec, tuning)
+    model, trials, examples = search_and_refit(labelled, spec, tuning, seed=seed)
     model.save(spark, model_folder(output, tuning.model_type))
     comparable = min(examples.n_positive, examples.n_rows - examples.n_positive) >= tuning.n_folds
     results = [
-        (number, fold, trial.sizes[fold], score)
+        (number, fold, *trial.shapes[fold], trial.sizes[fold], score)
         for number, trial in enumerate(trials, start=1)
         for fold, score in trial.scores.items()
         if comparable
     ]
-    schema = f"candidate_no int, fold int, n_test bigint, {tuning.scoring} double"
+    schema = f"""candidate_no int, fold int, depth int, smallest_leaf bigint,
+        smallest_split bigint, n_test bigint, {tuning.scoring} double"""
     per_fold = small_table(spark, results, schema)
-    return per_fold.join(trial_table(spark, trials, tuning), "candidate_no")
+    described = per_fold.join(trial_table(spark, trials, tuning), "candidate_no")
+    return OutputFolder(output).json("fold_results", described.coalesce(1))
 
 
 def cross_validate(

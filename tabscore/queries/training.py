@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.models import learners
+from tabscore.models.forest import Shape
 from tabscore.models.model import train
 from tabscore.models.tuning import Tuning
 from tabscore.operators.neighbours import NeighbourSearch
@@ -17,6 +18,11 @@ from tabscore.sources.workspace import new_folder, stage
 from tabscore.spec import QUALIFIED, SURVEYS
 
 LOGISTIC_TUNING = Tuning(learners.LogisticRegression.name)
+TREE_TUNING = Tuning(
+    learners.DecisionTree.name,
+    grid=learners.DecisionTree.default_grid,
+    fixed={"max_depth": 5, "min_leaf_rows": 2},
+)
 QUICK_SEARCH = NeighbourSearch(reach=0.7, quick=True)
 
 
@@ -91,6 +97,13 @@ def logistic_grid_search(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def tree_tuning_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The accuracy and shape of nine decision trees, by depth and fewest rows to split, by fold."""
+    folds = training.tune_on_all_rows(spark, *_surveys_and_output(spark, tables), TREE_TUNING)
+    figures = ("n_test", "accuracy", "mean_accuracy", "is_best")
+    return folds.select(*TREE_TUNING.choices, "fold", *Shape._fields, *figures)
+
+
 def forest_cross_validation(spark: SparkSession, tables: str) -> DataFrame:
     """Each survey scored by a forest that never saw its fold."""
     return training.cross_validate(spark, *_surveys_and_output(spark, tables)).drop("score")
