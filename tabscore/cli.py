@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from tabscore.plans import (
+    audits,
     end_to_end,
     evaluation,
     explanation,
@@ -38,6 +39,8 @@ JOBS = {
     "rollup-features": ledger.build_rollup_features,
     "generate-features": features.generate_features,
     "train": training.train_model,
+    "fit": training.fit_models,
+    "fit-estimate": training.fit_estimate,
     "tune": training.tune_model,
     "tune-all-rows": training.tune_on_all_rows,
     "tune-neighbours": neighbours.tune_neighbours,
@@ -46,6 +49,9 @@ JOBS = {
     "evaluate": evaluation.evaluate_model,
     "evaluate-splits": evaluation.evaluate_splits,
     "audit": evaluation.audit_model,
+    "audit-reliance": audits.audit_reliance,
+    "audit-forest": audits.audit_forest,
+    "audit-estimate": audits.audit_estimate,
     "dashboard": evaluation.refresh_dashboard,
     "explain": explanation.explain_model,
     "score": scoring.score_applications,

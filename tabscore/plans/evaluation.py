@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tabscore.explain.contributions import add_linear_contributions, mean_absolute_contributions
 from tabscore.explain.importance import impurity_importance
 from tabscore.explain.permutation import permutation_importance
-from tabscore.functions.sql_text import quoted
+from tabscore.functions.sql_text import as_number, quoted
 from tabscore.models.classifier import Classifier
 from tabscore.models.forest import TREES_TABLE
 from tabscore.models.linear import LogisticModel
@@ -34,6 +34,12 @@ def with_actual(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.withColumn("actual", spec.label.column())
 
 
+def with_actual_amount(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that state the number behind the label, with that number as ``actual``."""
+    amount = F.expr(as_number(spec.label.source))
+    return rows.withColumn("actual", amount).where("actual IS NOT NULL")
+
+
 def logged_outcomes(log: DataFrame, surveys: DataFrame, spec: TableSpec = SURVEYS) -> DataFrame:
     """The logged predictions about known surveys, each with that survey's ``actual`` class."""
     return attach(log, with_actual(surveys, spec).select(*spec.keys, "actual"), spec.keys, "inner")

@@ -12,6 +12,7 @@ from tabscore.models.classifier import Examples
 from tabscore.models.forest import AnyForest
 from tabscore.models.learners import LEARNERS, Learner, LinearSvm, LogisticRegression, RandomForest
 from tabscore.models.model import FitFeatures, Model, prepare_examples, train
+from tabscore.models.regression import LeastSquaresModel, fit_least_squares
 from tabscore.models.tuning import (
     SCORINGS,
     Trial,
@@ -25,7 +26,7 @@ from tabscore.operators.cleaning import clean_values
 from tabscore.operators.metrics import binary_metrics, confusion_counts
 from tabscore.operators.preparation import fit_preparation
 from tabscore.operators.sampling import TEST_SHARE, stratified_folds, stratified_split
-from tabscore.plans.evaluation import quality, saved_forest_importance
+from tabscore.plans.evaluation import quality, saved_forest_importance, with_actual_amount
 from tabscore.session import concurrently
 from tabscore.sources.inputs import Source, load_rows
 from tabscore.sources.outputs import OutputFolder
@@ -117,6 +118,56 @@ def fit_weights(
     )
 
 
+def fit_models(
+    spark: SparkSession,
+    surveys: Source,
+    output: str,
+    learners: Sequence[Learner] = tuple(learner() for learner in LEARNERS.values()),
+    spec: TableSpec = SURVEYS,
+    seed: int = SEED,
+) -> list[str]:
+    """Fit the learners side by side to all rows, and return the folders of the saved models.
+
+    Without both classes there is nothing to learn, and no model is saved.
+    """
+    _require_distinct_types(learners)
+    features, examples = prepare_examples(spec.label.apply(load_rows(spark, surveys, spec)), spec)
+    if not examples.has_both_classes:
+        return []
+    examples = examples.arranged()
+
+    def fit_and_save(learner: Learner) -> str:
+        folder = model_folder(output, learner.name)
+        Model(features, learner.fit(examples), learner).save(spark, folder)
+        return folder
+
+    return concurrently(spark, [partial(fit_and_save, given.seeded(seed)) for given in learners])
+
+
+def _require_distinct_types(learners: Sequence[Learner]) -> None:
+    if len({learner.name for learner in learners}) < len(learners):
+        raise ValueError("Compare one learner of each type; tuning compares settings")
+
+
+def fit_estimate(
+    spark: SparkSession, surveys: Source, output: str, spec: TableSpec = SURVEYS
+) -> str | None:
+    """Fit a linear estimate of the number behind the label; return the saved model's folder.
+
+    The preparation is fitted on all rows, the weights on those that state the number. If none
+    does, no model is saved.
+    """
+    rows = load_rows(spark, surveys, spec)
+    features = fit_preparation(rows, spec.predictors())
+    stated = features.apply(with_actual_amount(rows, spec))
+    weights = fit_least_squares(stated, features.names, "actual")
+    if weights is None:
+        return None
+    folder = model_folder(output, LeastSquaresModel.name)
+    Model(features, weights).save(spark, folder)
+    return folder
+
+
 def search_and_refit(
     labelled: DataFrame,
     spec: TableSpec,
@@ -238,9 +289,8 @@ def compare_learners(
     seed: int = SEED,
 ) -> DataFrame:
     """Fit the learners side by side on one split; write and return their test ``comparison``."""
+    _require_distinct_types(learners)
     names = [learner.name for learner in learners]
-    if len(set(names)) < len(names):
-        raise ValueError("Compare one learner of each type; tuning compares settings")
     rows = training_table(load_rows(spark, surveys, spec), spec, test_share, seed)
     features, examples = prepare_examples(rows.where("split = 'train'"), spec)
     examples = examples.arranged()
