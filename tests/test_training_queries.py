@@ -12,7 +12,7 @@ import pytest
 
 from tabscore.models.model import Model
 from tabscore.plans.training import fit_weights
-from tabscore.queries import features, training
+from tabscore.queries import audits, features, training
 from tabscore.queries.statements import load_statements
 from tabscore.session import concurrently, session_builder
 from tabscore.sources.tables import table_path
@@ -31,12 +31,15 @@ PREDICTORS = list(SURVEYS.predictors().answers)
 # Quality floors need a thousand held-out rows, and so the larger tables.
 ON_MEDIUM_TABLES = (
     training.learner_comparison,
+    audits.learner_explanation_job,
     training.train_neural_network,
     training.train_to_score_job,
     training.model_training_job,
     training.train_boosted_trees,
     training.forest_cross_validation,
     training.train_decision_tree,
+    training.tree_tuning_job,
+    audits.deep_forest_audit_job,
 )
 ON_SMALL_TABLES = (
     training.train_linear_svm,
@@ -158,10 +161,42 @@ def test_forest_grid(result):
     assert test_accuracy >= 0.77
 
 
-def test_whole_run(result, medium_tables):
+def test_tree_grid(result):
+    folds = result(training.tree_tuning_job)
+    assert len(folds) == 27 and (folds.depth == folds.max_depth).all()
+    assert folds.smallest_leaf.min() >= 2 and (folds.smallest_split >= folds.min_split_rows).all()
+    assert folds.accuracy.min() >= 0.7 and folds[folds.max_depth == 5].accuracy.min() >= 0.75
+    leaders = folds[folds.mean_accuracy == folds.mean_accuracy.max()]
+    assert leaders.sort_values(["max_depth", "min_split_rows"]).is_best[:3].all()
+    assert folds.is_best.sum() == 3
+
+
+@pytest.fixture(scope="module")
+def labels(medium_tables) -> pd.DataFrame:
     sql = """SELECT DISTINCT application_id,
         if(daily_sales >= 5000 AND NOT isnan(daily_sales), 1, 0) AS label FROM applications"""
-    labels = run_sql(sql, medium_tables).to_pandas()
+    return run_sql(sql, medium_tables).to_pandas()
+
+
+def test_six_learners_rely_on_purchases(result):
+    found = result(audits.learner_explanation_job)
+    assert len(found) == 90 and found.application_id.nunique() == 1
+    assert found.local_weight.isna().tolist() == (found.model_name == "svm").tolist()
+    purchases = found.query("feature == 'monthly_purchases' and model_name != 'naive_bayes'")
+    assert purchases.baseline_accuracy.min() >= 0.74 and purchases.importance.min() >= 0.03
+
+
+def test_deep_forest(result, labels):
+    found = result(audits.deep_forest_audit_job)
+    totals = found.groupby("application_id").contribution.transform("sum") + found.base_value
+    assert set(found.forest_depth) == {10} and (totals - found.probability).abs().max() < 1e-9
+    assert found.groupby("feature").contribution.mean().abs().max() < 1e-9
+    purchases = found[found.feature == "monthly_purchases"].merge(labels, validate="1:1")
+    assert rank_area(purchases.label, purchases.probability) >= 0.87
+    assert purchases.feature_value.rank().corr(purchases.contribution.rank()) > 0.8
+
+
+def test_whole_run(result, labels):
     both = result(training.train_to_score_job).merge(labels, validate="1:1")
     assert len(both) == len(labels) and rank_area(both.label, both.probability) >= 0.83
 
