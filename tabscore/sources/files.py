@@ -54,7 +54,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 def read_text(spark: SparkSession, location: str) -> str | None:
     """The content of a small file, or None if there is no such file."""
     store, path = resolve(spark, location)
-    if not store.isFile(path):
+    if not (store.isDirectory(path.getParent()) and store.isFile(path)):
         return None
     with closing(store.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()

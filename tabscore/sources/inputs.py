@@ -43,7 +43,7 @@ def load_rows(spark: SparkSession, source: Source, spec: TableSpec) -> DataFrame
     """
     schema = exported_schema(spark, source) if isinstance(source, str) else None
     if schema and set(spec.keys) <= set(schema.names):
-        return stage(read_exported_csv(spark, source, schema))
+        return stage(read_exported_csv(spark, source, schema, check_headers=True))
     rows = load_table(spark, source)
     if isinstance(source, str) and not _is_parquet(spark, source):
         if spec.keys[0] not in rows.columns:

@@ -37,10 +37,17 @@ def exported_schema(spark: SparkSession, path: str) -> StructType | None:
     return StructType.fromJson(json.loads(text)) if text else None
 
 
-def read_exported_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what ``OutputFolder.csv`` wrote, telling empty text from null."""
+def read_exported_csv(
+    spark: SparkSession, path: str, schema: StructType | str, check_headers: bool = False
+) -> DataFrame:
+    """Read what ``OutputFolder.csv`` wrote, telling empty text from null.
+
+    With ``check_headers``, a file whose header departs from the schema is an error.
+    """
     reader = spark.read.schema(schema).options(**_LOSSLESS_CSV)
-    return reader.csv(path, multiLine=True, nullValue=_UNUSED_TOKEN)
+    return reader.csv(
+        path, multiLine=True, nullValue=_UNUSED_TOKEN, enforceSchema=not check_headers
+    )
 
 
 @dataclass(frozen=True)

@@ -170,6 +170,13 @@ def test_free_text_survives_export_and_split(spark, table, tmp_path):
     assert [row.remarks for row in sorted(train.union(test).collect())] == remarks
 
 
+def test_a_foreign_file_in_an_export_is_not_misread(spark, shops, tmp_path):
+    columns = ingestion.export_labelled(spark, shops, str(tmp_path), spec=SHOPS).columns
+    (tmp_path / "labelled" / "added.csv").write_text(f"{','.join(columns[::-1])}\n1,a,1,1,1,1,1\n")
+    with pytest.raises(Exception, match="added.csv"):
+        load_rows(spark, str(tmp_path / "labelled"), SHOPS)
+
+
 def test_passing_through_csv_changes_no_remark_label_or_score(spark, small_tables):
     found = export_to_evaluation_job(spark, small_tables).toArrow()
     kept = ["survey_id", "remarks", "qualified_status"]
