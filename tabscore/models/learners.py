@@ -16,7 +16,8 @@ from tabscore.models.bayes import GaussianBayes
 from tabscore.models.classifier import Classifier, Examples
 from tabscore.models.forest import AnyForest, Cut, Forest, Shape, score_cuts
 from tabscore.models.linear import LinearModel, LogisticModel, SupportVectorModel
-from tabscore.models.mllib import BoostedTreesModel, NetworkModel, export_forest
+from tabscore.models.mllib import BoostedTreesModel, export_forest
+from tabscore.models.network import Network, fit_network
 from tabscore.spec import SEED
 
 Grid = Mapping[str, Sequence]
@@ -286,7 +287,7 @@ class NaiveBayes(Learner):
 
 @dataclass(frozen=True)
 class NeuralNetwork(Learner):
-    """Sigmoid hidden layers, trained by L-BFGS to convergence or to ``max_iterations``."""
+    """Sigmoid hidden layers, trained to convergence or for ``max_iterations`` passes."""
 
     name = "neural_network"
     default_grid = {"hidden_layers": ((50,), (100,), (50, 50))}
@@ -296,14 +297,8 @@ class NeuralNetwork(Learner):
     tolerance: float = 1e-6
     seed: int | None = None
 
-    def _fit(self, examples: Examples) -> NetworkModel:
-        estimator = classification.MultilayerPerceptronClassifier(
-            layers=[len(examples.features), *self.hidden_layers, 2],
-            maxIter=self.max_iterations,
-            tol=self.tolerance,
-            seed=self.seed,
-        )
-        return NetworkModel(estimator.fit(examples.vectors()), examples.features)
+    def _fit(self, examples: Examples) -> Network:
+        return fit_network(examples, **vars(self))
 
 
 LEARNERS: dict[str, type[Learner]] = {

@@ -13,6 +13,7 @@ from tabscore.models.forest import Forest, LargeForest, load_forest
 from tabscore.models.learners import Learner, make_learner
 from tabscore.models.linear import LogisticModel, SupportVectorModel
 from tabscore.models.mllib import BoostedTreesModel, NetworkModel
+from tabscore.models.network import Network
 from tabscore.models.regression import LeastSquaresModel
 from tabscore.operators.features import FeatureList, Unseen
 from tabscore.operators.preparation import fit_preparation
@@ -33,6 +34,7 @@ FORMATS = {
     "gaussian_bayes": GaussianBayes,
     "boosted_trees": BoostedTreesModel,
     "network": NetworkModel,
+    "network_layers": Network,
     "least_squares": LeastSquaresModel,
 }
 _RECORD = "model_record"
