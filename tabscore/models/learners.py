@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tabscore.models.bagging import grow_forest
 from tabscore.models.bayes import GaussianBayes
+from tabscore.models.boosting import BoostedTrees, boost
 from tabscore.models.classifier import Classifier, Examples
 from tabscore.models.forest import AnyForest, Cut, Forest, Shape, score_cuts
 from tabscore.models.linear import LinearModel, LogisticModel, SupportVectorModel
-from tabscore.models.mllib import BoostedTreesModel, export_forest
+from tabscore.models.mllib import export_forest
 from tabscore.models.network import Network, fit_network
 from tabscore.spec import SEED
 
@@ -217,15 +218,11 @@ class GradientBoosting(Learner):
     min_leaf_rows: int = 1
     seed: int | None = None
 
-    def _fit(self, examples: Examples) -> BoostedTreesModel:
-        estimator = classification.GBTClassifier(
-            maxIter=self.n_trees,
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            seed=self.seed,
-        )
-        return BoostedTreesModel(estimator.fit(examples.vectors()), examples.features)
+    def _fit(self, examples: Examples) -> BoostedTrees:
+        _require_tree_settings(self.n_trees, self.max_depth, self.min_leaf_rows)
+        if not 0 < self.learning_rate <= 1:
+            raise ValueError("The learning rate must be above 0 and at most 1")
+        return boost(examples, **vars(self))
 
 
 @dataclass(frozen=True)

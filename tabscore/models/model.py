@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabscore.functions.sql_text import quoted
 from tabscore.models.bayes import GaussianBayes
+from tabscore.models.boosting import BoostedTrees
 from tabscore.models.classifier import Classifier, Examples
 from tabscore.models.forest import Forest, LargeForest, load_forest
 from tabscore.models.learners import Learner, make_learner
@@ -32,6 +33,7 @@ FORMATS = {
     "logistic": LogisticModel,
     "support_vectors": SupportVectorModel,
     "gaussian_bayes": GaussianBayes,
+    "boosted_steps": BoostedTrees,
     "boosted_trees": BoostedTreesModel,
     "network": NetworkModel,
     "network_layers": Network,
