@@ -16,8 +16,10 @@ def category_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``n_rows`` for each ``field_name`` and ``value``, after trimming and filling."""
     cells = ", ".join(f"string({quoted(name)})" for name in columns)
     melted = rows.selectExpr(f"posexplode(array({cells})) AS (field_no, value)")
-    counts = melted.groupBy("field_no", filled_category("value").alias("value")).count()
-    return counts.select(field_name(columns), "value", F.col("count").alias("n_rows"))
+    # Trimming costs far more than counting, so each spelling is counted first and trimmed once.
+    spellings = melted.groupBy("field_no", "value").count()
+    values = spellings.groupBy("field_no", filled_category("value").alias("value"))
+    return values.agg(F.sum("count").alias("n_rows")).select(field_name(columns), "value", "n_rows")
 
 
 def code_table(counts: DataFrame) -> DataFrame:

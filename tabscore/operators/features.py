@@ -85,10 +85,9 @@ class Feature:
             codes[""] = codes[MISSING_CATEGORY]
         if not codes:
             return "int(NULL)"
-        entries = ", ".join(f"{text_literal(value)}, {code}" for value, code in codes.items())
         cleaned = f"btrim(coalesce(string({source}), ''), {text_literal(WHITE_SPACE)})"
         # Most answers match as they stand, which spares them the trimming.
-        return f"coalesce(map({entries})[string({source})], map({entries})[{cleaned}])"
+        return f"coalesce({_looked_up(codes, f'string({source})')}, {_looked_up(codes, cleaned)})"
 
     def _code_if_unseen(self, unseen: Unseen) -> str:
         complaint = text_literal(f"{self.name} holds a value that was not seen in fitting")
@@ -99,6 +98,15 @@ class Feature:
         }[unseen]
 
 
+def _looked_up(codes: dict[str, int], text: str) -> str:
+    """SQL for the code of a text, or null.
+
+    Spark would turn a map into one branch per value, and work out the text anew for each.
+    """
+    place = f"array_position(array({', '.join(map(text_literal, codes))}), {text})"
+    return f"get(array(NULL, {', '.join(map(str, codes.values()))}), int({place}))"
+
+
 @dataclass(frozen=True)
 class FeatureList:
     """Features in a model's order. ``codes`` is the code table of its large vocabularies."""

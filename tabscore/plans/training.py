@@ -271,7 +271,11 @@ def cross_validate(
     """Write and return all ``out_of_fold`` scores; also ``fold_metrics`` and ``mean_metrics``."""
     folder, label = OutputFolder(output), spec.label.name
     labelled = spec.label.apply(load_rows(spark, surveys, spec))
-    rows = stratified_folds(labelled, label, spec.keys, n_folds)
+    predictors = spec.predictors().answers
+    require_columns(labelled, predictors)
+    folded = stratified_folds(labelled, label, spec.keys, n_folds)
+    # Stored once: with the folds' cut-offs in it, each preparation is too long for the JIT.
+    rows = stage(folded.select(*map(quoted, [*spec.keys, *predictors, label, "fold"])))
     scores = folder.parquet("out_of_fold", out_of_fold_scores(rows, spec, learner, n_folds))
     per_fold = quality(scores.withColumnRenamed(label, "actual"), ["fold"])
     per_fold = folder.json("fold_metrics", per_fold)
