@@ -1,5 +1,6 @@
 """Features from the takings that businesses recorded, per business and per district."""
 
+import math
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -14,6 +15,10 @@ from tabscore.sources.inputs import Source, load_table
 from tabscore.sources.outputs import OutputFolder
 from tabscore.spec import HIGH_VALUE, TableSpec
 
+# A task holds about 500 bytes for each entry that it rolls up. Spark would size it by the entries'
+# shuffled bytes, which are a twentieth of that.
+ENTRIES_PER_TASK = 250_000
+
 BUSINESS_ROLLUPS = (
     Rollup("n_entries", "count"),
     Rollup("amount_sum", "sum", "amount"),
@@ -58,6 +63,8 @@ def with_ledger_rollups(
     needed = dict.fromkeys(["entry_id", "business_id", *(r.column for r in rollups if r.column)])
     entries = ledger.where("business_id IS NOT NULL").select(*map(quoted, needed))
     entries = drop_redeliveries(entries, ["entry_id"])
+    if not ledger.isStreaming and (n_entries := ledger.count()) > ENTRIES_PER_TASK:
+        entries = entries.repartition(math.ceil(n_entries / ENTRIES_PER_TASK), "entry_id")
     return attach_rollups(businesses, clean_values(entries), "business_id", rollups)
 
 
