@@ -1 +1 @@
-"""Classifiers: training with MLlib, tuning, saving and scoring."""
+"""Classifiers: training, tuning, saving and scoring."""

@@ -79,7 +79,7 @@ class Examples:
     def arranged(self) -> "Examples":
         """The rows laid out by key and checkpointed.
 
-        MLlib's random draws follow the layout as well as the seed. It depends on the rows alone,
+        Random draws follow the layout as well as the seed. It depends on the rows alone,
         so a model is the same on a cluster of any size.
         """
         partitions = max(
