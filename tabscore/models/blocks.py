@@ -7,13 +7,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
 
-from tabscore.functions.sql_text import quoted
 from tabscore.models.classifier import Examples
-from tabscore.operators.arrays import as_matrix, in_tables
+from tabscore.operators.arrays import in_tables
 from tabscore.operators.sampling import ticket
 
+# The JVM holds a block as plain bytes. At a serialised level, every pass would decompress them.
+BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+
 
 class Block(NamedTuple):
     """Neighbouring rows of one partition. ``seed`` follows the first one's keys, not the task."""
@@ -34,12 +37,13 @@ def in_blocks(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in in_tables(batches, n_rows):
-            tickets, actual, *features = table.columns
-            values = encode(as_matrix(features))
+            tickets, actual, features = table.columns
+            values = encode(np.asarray(pc.list_flatten(features)).reshape(len(table), -1))
             block = (tickets[0].as_py() % 2**64, values, np.asarray(actual, np.uint8))
             yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    columns = [ticket(examples.keys, seed), "actual", *map(quoted, examples.features)]
+    # Spark measures every column of an Arrow batch after each row, so the features travel as one.
+    columns = [ticket(examples.keys, seed), "actual", examples.as_array().alias("features")]
     packed = examples.rows.select(*columns).mapInArrow(pack, "block binary")
     return packed.rdd.map(lambda row: Block(*pickle.loads(row.block)))
 
@@ -48,6 +52,6 @@ def in_blocks(
 def cached(blocks: RDD) -> Iterator[RDD]:
     """The blocks, kept by the executors until the fit ends."""
     try:
-        yield blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        yield blocks.persist(BLOCK_STORAGE)
     finally:
         blocks.unpersist()

@@ -2,23 +2,23 @@
 
 The margin is half the log-odds. The first tree is fitted to the classes as -1 and 1, and each
 later one to the loss's downhill slope, shrunk by the learning rate. A level of a tree takes one
-pass, in which tasks sum their rows into a histogram whose size depends on the tree alone.
+pass, in which tasks sum their rows into a histogram whose size depends on the tree alone. The sums
+are exact, so the larger of two siblings is not summed: it is their parent less the smaller one.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from operator import add
 from typing import Self
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.barriers import computed_once
-from tabscore.models.blocks import Block
+from tabscore.models.blocks import BLOCK_STORAGE, Block
 from tabscore.models.classifier import Examples, with_probability
 from tabscore.models.forest import Forest
 from tabscore.models.histograms import N_BINS, Tree, best_splits, binned, node_table, runs_that_fit
@@ -78,15 +78,28 @@ def boost(
     # Slopes in whole multiples of this add up without rounding, however the rows are grouped.
     grain = 2.0 ** (n_rows.bit_length() - 51)
 
+    def summed(tree: Tree, nodes: np.ndarray) -> np.ndarray:
+        histogram = partial(_histogram, trees[n_stored:], tree, nodes, n_features, grain)
+        return scored.mapPartitions(histogram).reduce(add)
+
+    def of_siblings(tree: Tree, nodes: np.ndarray, of_parents: np.ndarray) -> np.ndarray:
+        smaller = np.arange(0, len(nodes), 2) + tree.sums[nodes, 0].reshape(-1, 2).argmin(axis=1)
+        sums = np.empty((2, n_features, len(nodes), N_BINS))
+        sums[:, :, smaller] = summed(tree, nodes[smaller])
+        sums[:, :, smaller ^ 1] = of_parents - sums[:, :, smaller]
+        return sums
+
     def next_tree() -> Tree:
-        tree, newest = Tree.root(), trees[n_stored:]
+        tree, above = Tree.root(), None
         for depth in range(max(max_depth, 1)):
-            found = []
-            for nodes in runs_that_fit(tree.level(depth), n_features, _HISTOGRAM_MB):
-                sums = scored.map(partial(_histogram, newest, tree, nodes, grain)).reduce(add)
+            runs, found = runs_that_fit(tree.level(depth), n_features, _HISTOGRAM_MB), []
+            for nodes in runs:
+                can_subtract = above is not None and len(runs) == 1
+                sums = of_siblings(tree, nodes, above) if can_subtract else summed(tree, nodes)
                 columns = np.indices((n_features, len(nodes)))[0]
                 fewest_rows = min_leaf_rows if max_depth else n_rows
                 found.append(best_splits(nodes, columns, sums, fewest_rows))
+            above = sums[:, :, found[0].helps] if len(runs) == 1 else None
             if found:
                 tree = tree.grown(found)
         # Without a margin, the slope is twice the class.
@@ -96,11 +109,11 @@ def boost(
     scored = blocks.coalesce(n_tasks).map(lambda block: (block, np.zeros(len(block.actual))))
     trees, n_stored = [], 0
     try:
-        scored.persist(StorageLevel.MEMORY_AND_DISK)
+        scored.persist(BLOCK_STORAGE)
         while len(trees) < n_trees:
             if len(trees) - n_stored == _TREES_PER_UPDATE:
                 updated = scored.map(partial(_advanced, trees[n_stored:]))
-                updated.persist(StorageLevel.MEMORY_AND_DISK).count()
+                updated.persist(BLOCK_STORAGE).count()
                 scored.unpersist()
                 scored, n_stored = updated, len(trees)
             trees.append(next_tree())
@@ -119,15 +132,34 @@ def _advanced(trees: Sequence[Tree], scored: _Scored) -> _Scored:
 
 
 def _histogram(
-    newest: Sequence[Tree], tree: Tree, nodes: np.ndarray, grain: float, scored: _Scored
-) -> np.ndarray:
-    """A block's rows, and the sums of their slopes, by feature, node and bin."""
-    block, margin = _advanced(newest, scored)
-    slopes = 2 * (2.0 * block.actual - 1 - np.tanh(margin))
-    # As the two parts of a complex number, a row's count and slope are added in one step.
-    terms = 1 + 1j * grain * np.rint(slopes / grain)
-    first_cells = (tree.places_in(nodes) * N_BINS).take(tree.leaf_of(block.values))
-    sums = np.zeros((len(block.values), len(nodes) + 1, N_BINS), complex)
-    for total, bins in zip(sums, block.values):
-        np.add.at(total.ravel(), first_cells + bins, terms)
-    return np.stack([sums.real, sums.imag])[:, :, :-1]
+    newest: Sequence[Tree],
+    tree: Tree,
+    nodes: np.ndarray,
+    n_features: int,
+    grain: float,
+    share: Iterable[_Scored],
+) -> Iterator[np.ndarray]:
+    """A task's rows in the given nodes, and the sums of their slopes, by feature, node and bin."""
+    # Two features share a table of both their bins, which halves the additions per row.
+    tables = np.zeros((math.ceil(n_features / 2), len(nodes), N_BINS, N_BINS), complex)
+    places = tree.places_in(nodes)
+    node_starts = (places * N_BINS**2).astype(np.min_scalar_type(tables[0].size))
+    for block, margin in share:
+        first_cells = node_starts[0]
+        if tree.depth:
+            leaf = tree.leaf_of(block.values)
+            rows = np.flatnonzero((places < len(nodes)).take(leaf))
+            block = Block(block.seed, block.values.take(rows, axis=1), block.actual.take(rows))
+            margin, first_cells = margin.take(rows), node_starts.take(leaf.take(rows))
+        _, margin = _advanced(newest, (block, margin))
+        slopes = 2 * (2.0 * block.actual - 1 - np.tanh(margin))
+        # As the two parts of a complex number, a row's count and slope are added in one step.
+        terms = np.ones(len(slopes), complex)
+        terms.imag = grain * np.rint(slopes / grain)
+        cells = first_cells + block.values[::2] * np.uint16(N_BINS)
+        cells[: n_features // 2] += block.values[1::2]
+        for table, of_rows in zip(tables, cells):
+            np.add.at(table.ravel(), of_rows.astype(np.intp), terms)
+    by_feature = np.stack([tables.sum(axis=3), tables.sum(axis=2)], axis=1)
+    sums = by_feature.reshape(-1, len(nodes), N_BINS)[:n_features]
+    yield np.stack([sums.real, sums.imag])

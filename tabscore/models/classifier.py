@@ -1,12 +1,14 @@
 """What every fitted classifier offers, and the training rows that learners take."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tabscore.sources.workspace import checkpoint
 _ROWS_WORTH_A_PARTITION = 5_000
 _MAX_ROWS_PER_PARTITION = 500_000
 
+_VECTOR = "_feature_vector"
+
 
 class Classifier(Protocol):
     """A fitted two-class model over named feature columns."""
@@ -90,10 +94,29 @@ class Examples:
         rows = self.rows.repartition(partitions, *self.keys).sortWithinPartitions(*self.keys)
         return replace(self, rows=checkpoint(rows), known_counts=self._class_counts)
 
+    @contextmanager
+    def cached(self) -> Iterator["Examples"]:
+        """The same rows and layout with their vectors, held by column for several fits to read."""
+        rows = self._with_vectors().cache()
+        try:
+            rows.count()
+            yield replace(self, rows=rows)
+        finally:
+            rows.unpersist()
+
     def where(self, condition: Column) -> "Examples":
         return replace(self, rows=self.rows.where(condition), known_counts=None)
 
+    def as_array(self) -> Column:
+        """A row's features as one array of doubles. A gap becomes NaN, which MLlib refuses."""
+        values = (f"ifnull(double({quoted(name)}), double('NaN'))" for name in self.features)
+        return F.expr(f"array({', '.join(values)})")
+
     def vectors(self) -> DataFrame:
         """The rows as MLlib's ``features`` and ``label``."""
-        assembled = with_vector(self.rows, self.features)
-        return assembled.selectExpr("features", "double(actual) AS label")
+        return self._with_vectors().selectExpr(f"{_VECTOR} AS features", "double(actual) AS label")
+
+    def _with_vectors(self) -> DataFrame:
+        if _VECTOR in self.rows.columns:
+            return self.rows
+        return self.rows.withColumn(_VECTOR, array_to_vector(self.as_array()))

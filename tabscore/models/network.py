@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from operator import add
+from operator import itemgetter
 from typing import Self
 
 import numpy as np
@@ -22,16 +22,19 @@ from tabscore.models.blocks import Block, cached, in_blocks
 from tabscore.models.classifier import Examples, with_probability
 from tabscore.models.leaf_masks import in_chunks
 from tabscore.operators.arrays import map_rows
+from tabscore.session import full_waves
 from tabscore.sources.outputs import OutputFolder
 from tabscore.sources.tables import read_table, small_table
 
 LAYERS_TABLE = "saved_layers"
 
 _ROWS_PER_BLOCK = 600_000
+_MAX_ROWS_PER_TASK = 2_000_000
 _ROWS_PER_STEP = 256
 _MIN_STEPS = 32
 _MEAN_DECAY = 0.9
 _SQUARE_DECAY = 0.999
+_HALF = np.array(0.5, np.float32)
 
 # The step size is halved whenever the loss has fallen by less than this share for so many passes.
 _FIRST_STEP = 0.02
@@ -88,7 +91,9 @@ def fit_network(
     spread[spread == 0] = 1.0
 
     def standardised(matrix: np.ndarray) -> np.ndarray:
-        return ((matrix - center) / spread).astype(np.float32)
+        values = np.ones((len(matrix), len(columns) + 1), np.float32)
+        values[:, :-1] = (matrix - center) / spread
+        return values
 
     shapes = [(n_in + 1, n_out) for n_in, n_out in pairwise([len(columns), *hidden_layers, 1])]
     random = np.random.default_rng(seed % 2**64)
@@ -96,10 +101,16 @@ def fit_network(
     # The weights, and Adam's two running moments of their slopes.
     state = np.outer([1, 0, 0], np.concatenate(drawn))
     step_size, losses, n_stalled = _FIRST_STEP, [], 0
-    with cached(in_blocks(examples, standardised, _ROWS_PER_BLOCK, seed)) as blocks:
+    blocks = in_blocks(examples, standardised, _ROWS_PER_BLOCK, seed)
+    # Starting a task costs about as much as a block's steps, so each task takes several blocks.
+    # Their results are added in the partitions' order, which is the same on any cluster.
+    numbered = blocks.mapPartitionsWithIndex(lambda no, held: ((no, block) for block in held))
+    n_tasks = full_waves(examples.rows.sparkSession, examples.n_rows, _MAX_ROWS_PER_TASK)
+    with cached(numbered.coalesce(n_tasks)) as shares:
         for iteration in range(max_iterations):
-            sums = blocks.map(partial(_descend, shapes, state, step_size, iteration)).reduce(add)
-            means = sums / examples.n_rows
+            reached = shares.mapValues(partial(_descend, shapes, state, step_size, iteration))
+            in_order = sorted(reached.collect(), key=itemgetter(0))
+            means = sum(sums for _, sums in in_order) / examples.n_rows
             state, loss = means[:-1].reshape(state.shape), means[-1]
             n_stalled = n_stalled + 1 if loss > min(losses, default=np.inf) * (1 - _PLATEAU) else 0
             losses.append(loss)
@@ -114,8 +125,12 @@ def fit_network(
     return Network(examples.features, layers)
 
 
-def _sigmoid(sums: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * sums)
+def _sigmoid(sums: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    values = np.multiply(sums, _HALF, out)
+    np.tanh(values, values)
+    values *= _HALF
+    values += _HALF
+    return values
 
 
 def _layers(flat: np.ndarray, shapes: Sequence[tuple[int, int]]) -> list[np.ndarray]:
@@ -133,35 +148,44 @@ def _descend(
 ) -> np.ndarray:
     """The state after a block's rows in random order, times their number, and then their loss."""
     state, order = state.astype(np.float32), block.random(iteration).permutation(len(block.actual))
-    (weights, mean, square), slopes = state, np.empty_like(state[0])
+    moments, observed = state[1:], np.empty_like(state[1:])
+    (weights, mean, square), (slopes, squared_slopes) = state, observed
     layers, layer_slopes = _layers(weights, shapes), _layers(slopes, shapes)
-    values, actual = block.values.take(order, axis=0), block.actual[order, None].astype(np.float32)
+    actual = block.actual[order, None].astype(np.float32)
+    forgetting = np.float32([[1 - _MEAN_DECAY], [1 - _SQUARE_DECAY]]).repeat(len(weights), axis=1)
     log_odds, length = np.empty(actual.shape), min(len(order) // _MIN_STEPS + 1, _ROWS_PER_STEP)
     for step, start in enumerate(range(0, len(order), length), start=1):
         rows = slice(start, start + length)
-        log_odds[rows] = _backpropagate(layers, values[rows], actual[rows], layer_slopes)
+        values = block.values.take(order[rows], axis=0)
+        log_odds[rows] = _backpropagate(layers, values, actual[rows], layer_slopes)
+        np.square(slopes, squared_slopes)
+        observed -= moments
         # The moments are plain means of the very first slopes, before they begin to forget.
-        newest = 0 if iteration else 1 / step
-        mean += max(newest, 1 - _MEAN_DECAY) * (slopes - mean)
-        square += max(newest, 1 - _SQUARE_DECAY) * (slopes * slopes - square)
+        observed *= forgetting if iteration else np.maximum(forgetting, 1 / step)
+        moments += observed
         weights -= step_size * mean / (np.sqrt(square) + 1e-8)
-    loss = (np.logaddexp(0, log_odds) - actual * log_odds).sum()
+    loss = (np.maximum(log_odds, 0) + np.log1p(np.exp(-np.abs(log_odds))) - actual * log_odds).sum()
     return np.append(state.astype(np.float64) * len(order), loss)
 
 
 def _backpropagate(
     layers: Sequence[np.ndarray], values: np.ndarray, actual: np.ndarray, slopes: list[np.ndarray]
 ) -> np.ndarray:
-    """Fill ``slopes`` with the gradient of the rows' summed loss, and return their log-odds."""
-    inputs = []
-    for layer in layers:
-        inputs.append(values)
-        sums = values @ layer[:-1] + layer[-1]
-        values = _sigmoid(sums)
-    errors = values - actual
-    for number in reversed(range(len(layers))):
-        values = inputs[number]
-        slopes[number][:-1], slopes[number][-1] = values.T @ errors, errors.sum(axis=0)
-        if number:
-            errors = np.dot(errors, layers[number][:-1].T) * (values - values * values)
+    """Fill ``slopes`` with the gradient of the rows' summed loss, and return their log-odds.
+
+    ``values`` ends in a column of ones, so the first layer's products cover its biases too.
+    """
+    sums, hidden = values.dot(layers[0]), []
+    for layer in layers[1:]:
+        hidden.append(_sigmoid(sums, out=sums))
+        sums = hidden[-1].dot(layer[:-1])
+        sums += layer[-1]
+    errors = _sigmoid(sums) - actual
+    for units, layer, slope in zip(hidden[::-1], layers[::-1], slopes[::-1]):
+        units.T.dot(errors, out=slope[:-1])
+        np.add.reduce(errors, out=slope[-1])
+        units -= units * units
+        units *= errors.dot(layer[:-1].T)
+        errors = units
+    values.T.dot(errors, out=slopes[0])
     return sums

@@ -1,6 +1,7 @@
 """Jobs that train, tune and compare models. Each saves its model as ``<model type>_model``."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from functools import partial
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabscore.functions.sql_text import quoted
-from tabscore.models.classifier import Examples
+from tabscore.models.classifier import Classifier, Examples
 from tabscore.models.forest import AnyForest
 from tabscore.models.learners import LEARNERS, Learner, LinearSvm, LogisticRegression, RandomForest
 from tabscore.models.model import FitFeatures, Model, prepare_examples, train
@@ -134,14 +135,24 @@ def fit_models(
     features, examples = prepare_examples(spec.label.apply(load_rows(spark, surveys, spec)), spec)
     if not examples.has_both_classes:
         return []
-    examples = examples.arranged()
+    seeded = [learner.seeded(seed) for learner in learners]
 
-    def fit_and_save(learner: Learner) -> str:
+    def save(learner: Learner, classifier: Classifier) -> str:
         folder = model_folder(output, learner.name)
-        Model(features, learner.fit(examples), learner).save(spark, folder)
+        Model(features, classifier, learner).save(spark, folder)
         return folder
 
-    return concurrently(spark, [partial(fit_and_save, given.seeded(seed)) for given in learners])
+    fitted = zip(seeded, _fit_each(spark, seeded, examples))
+    return concurrently(spark, [partial(save, *pair) for pair in fitted])
+
+
+def _fit_each(
+    spark: SparkSession, learners: Sequence[Learner], examples: Examples
+) -> list[Classifier]:
+    """Fit the learners side by side. Several share one cached copy of the rows and vectors."""
+    arranged = examples.arranged()
+    with arranged.cached() if len(learners) > 1 else nullcontext(arranged) as shared:
+        return concurrently(spark, [partial(learner.fit, shared) for learner in learners])
 
 
 def _require_distinct_types(learners: Sequence[Learner]) -> None:
@@ -297,9 +308,7 @@ def compare_learners(
     names = [learner.name for learner in learners]
     rows = training_table(load_rows(spark, surveys, spec), spec, test_share, seed)
     features, examples = prepare_examples(rows.where("split = 'train'"), spec)
-    examples = examples.arranged()
-    fits = [partial(learner.seeded(seed).fit, examples) for learner in learners]
-    fitted = concurrently(spark, fits)
+    fitted = _fit_each(spark, [learner.seeded(seed) for learner in learners], examples)
     prepared = features.apply(_test_rows(rows, spec), unseen="extra")
     test = checkpoint(prepared.select("actual", *map(quoted, features.names)))
     scored = score_with_each(test, dict(zip(names, fitted)), "model_name")

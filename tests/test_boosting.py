@@ -1,7 +1,10 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from tabscore.models import boosting
 from tabscore.models.learners import GradientBoosting
 from tabscore.models.mllib import BoostedTreesModel
 from tabscore.models.model import Model, prepare_examples
@@ -33,3 +36,26 @@ def test_blocks_and_stored_margins_do_not_change_the_trees(prepared, monkeypatch
     monkeypatch.setattr("tabscore.models.histograms._ROWS_PER_BLOCK", 200)
     monkeypatch.setattr("tabscore.models.boosting._TREES_PER_UPDATE", 2)
     assert GradientBoosting(n_trees=5).fit(prepared[1]).steps.nodes() == expected
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_summed(spark, prepared, monkeypatch):
+    n_summed, histogram = spark.sparkContext.accumulator(0), boosting._histogram
+
+    def counted(*arguments):
+        for sums in histogram(*arguments):
+            n_summed.add(int(sums[0, 0].sum()))
+            yield sums
+
+    monkeypatch.setattr(boosting, "_histogram", counted)
+    steps = GradientBoosting(n_trees=1, max_depth=3).fit(prepared[1]).steps
+    assert steps.depth == 3 and steps.n_rows[steps.is_leaf].sum() == 1500
+    assert 1500 < n_summed.value <= 1500 + 750 + 750
+
+
+@pytest.mark.parametrize("n_features", [1, 4, 5])
+def test_subtracting_siblings_gives_the_trees_of_summing_each(prepared, monkeypatch, n_features):
+    examples = replace(prepared[1], features=prepared[1].features[:n_features])
+    learner = GradientBoosting(n_trees=2, max_depth=4, min_leaf_rows=100)
+    expected = learner.fit(examples).steps.nodes()
+    monkeypatch.setattr(boosting, "_HISTOGRAM_MB", 0)
+    assert learner.fit(examples).steps.nodes() == expected

@@ -1,5 +1,8 @@
-from tabscore.models.learners import NaiveBayes, NeuralNetwork
-from tabscore.plans.training import compare_learners
+import pytest
+
+from tabscore.models.classifier import Examples
+from tabscore.models.learners import DecisionTree, LogisticRegression, NaiveBayes, NeuralNetwork
+from tabscore.plans.training import compare_learners, fit_models
 from tests.builders import SHOP_SCHEMA, SHOPS, shop_rows
 from tests.work import count_jobs
 
@@ -15,3 +18,19 @@ def test_a_comparison_does_not_wait_for_hundreds_of_network_passes(spark, table,
     assert 0 < count_jobs(spark, compare) < 300
     areas = {row.model_name: row.roc_auc for row in results}
     assert areas["neural_network"] > 0.98 > areas["naive_bayes"]
+
+
+@pytest.mark.parametrize("job", [compare_learners, fit_models])
+def test_learners_share_their_vectors_and_release_them(spark, table, tmp_path, monkeypatch, job):
+    read, vectors = [], Examples.vectors
+
+    def recorded(examples: Examples):
+        read.append((examples.rows, examples.rows.storageLevel.useMemory))
+        return vectors(examples)
+
+    monkeypatch.setattr(Examples, "vectors", recorded)
+    pair = [LogisticRegression(), DecisionTree()]
+    job(spark, table(SHOP_SCHEMA, shop_rows(300)), str(tmp_path), pair, SHOPS)
+    assert [was_cached for _, was_cached in read] == [True, True]
+    for rows, _ in read:
+        assert "vector" in dict(rows.dtypes).values() and not rows.storageLevel.useMemory

@@ -1,8 +1,10 @@
 import numpy as np
+import pytest
 
 from tabscore.models.classifier import Examples
 from tabscore.models.learners import NeuralNetwork
-from tabscore.models.network import Network
+from tabscore.models.network import Network, _backpropagate
+from tests.work import count_tasks
 
 
 def test_a_few_passes_learn_a_curved_boundary_across_partitions(table):
@@ -21,3 +23,37 @@ def test_a_row_scores_alike_wherever_it_stands():
     row = random.normal(size=15)
     scores = np.hstack([network.log_odds(np.tile(row, (n, 1))) for n in (1, 2, 7, 257, 1000)])
     assert len(set(scores)) == 1
+
+
+def test_a_pass_takes_a_task_per_core_and_the_weights_stay_the_same(spark, monkeypatch):
+    columns = ("id", "sin(id) AS a", "cos(3 * id) AS b", "int(sin(id) > cos(3 * id)) AS actual")
+    rows = spark.range(4000, numPartitions=20).selectExpr(*columns)
+    examples, weights, n_tasks = Examples(rows, ("id",), ("a", "b")), [], {}
+
+    def fit() -> None:
+        layers = NeuralNetwork(max_iterations=10).fit(examples).layers
+        weights.append([layer.tolist() for layer in layers])
+
+    for n_cores in (20, 3):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        n_tasks[n_cores] = count_tasks(spark, fit)
+    assert 0 < n_tasks[3] < 60 < n_tasks[20]
+    assert weights[0] == weights[1]
+
+
+@pytest.mark.parametrize("shapes", [[(4, 1)], [(4, 5), (6, 1)], [(4, 5), (6, 2), (3, 1)]])
+def test_the_slopes_are_those_of_the_loss(shapes):
+    random = np.random.default_rng(0)
+    layers, slopes = [random.normal(size=s) for s in shapes], [np.empty(s) for s in shapes]
+    values, actual = random.normal(size=(9, 3)), random.integers(2, size=9)
+    _backpropagate(layers, np.c_[values, np.ones(9)], actual[:, None], slopes)
+
+    def loss() -> float:
+        log_odds = Network((), layers).log_odds(values)
+        return (np.logaddexp(0, log_odds) - actual * log_odds).sum()
+
+    for layer, slope in zip(layers, slopes):
+        for place in np.ndindex(layer.shape):
+            before = loss()
+            layer[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(slope[place], abs=1e-4)

@@ -6,11 +6,21 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
-def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+def _jobs_of(spark: SparkSession, action: Callable[[], object]) -> list[int]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         action()
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    return len(_jobs_of(spark, action))
+
+
+def count_tasks(spark: SparkSession, action: Callable[[], object]) -> int:
+    tracker = spark.sparkContext.statusTracker()
+    stages = {no for job in _jobs_of(spark, action) for no in tracker.getJobInfo(job).stageIds}
+    return sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
